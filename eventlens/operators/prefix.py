@@ -28,7 +28,7 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 _KINDS = ("count", "sum", "min", "max", "first")
 
 
-def bucket_width_for(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+def bucket_width_for(df: DataFrame, order: str, rows_per_bucket: int | None = None) -> int:
     """Order-range width giving about ``rows_per_bucket`` rows per bucket.
 
     Runs one small aggregate (count, min and max of a single column).
@@ -36,7 +36,7 @@ def bucket_width_for(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_
     row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     if row is None or not row["n"] or row["lo"] is None:
         return DEFAULT_BUCKET_WIDTH
-    buckets = max(1, math.ceil(row["n"] / rows_per_bucket))
+    buckets = max(1, math.ceil(row["n"] / (rows_per_bucket or ROWS_PER_BUCKET)))
     return max(1, math.ceil((int(row["hi"]) - int(row["lo"]) + 1) / buckets))
 
 

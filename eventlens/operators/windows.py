@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.prefix import prefix_aggregate
 
+# Width of the time buckets that sessions are first found in (see ``sessionize``).
+SESSION_BUCKET_MS = 60_000
+
 
 def _interval(ms: int) -> str:
     return f"{int(ms)} milliseconds"
@@ -50,7 +53,7 @@ def sessionize(
     ts: str,
     gap_ms: int,
     *,
-    bucket_ms: int = 60_000,
+    bucket_ms: int | None = None,
     name: str = "session_start",
 ) -> DataFrame:
     """Label each row with the start of its session.
@@ -66,7 +69,7 @@ def sessionize(
     """
     keys = list(keys)
     b = "__sbucket"
-    staged = df.withColumn(b, F.floor(F.col(ts) / F.lit(bucket_ms)).cast("long"))
+    staged = df.withColumn(b, F.floor(F.col(ts) / F.lit(bucket_ms or SESSION_BUCKET_MS)).cast("long"))
     w = Window.partitionBy(*keys, b).orderBy(F.col(ts))
     prev = F.lag(F.col(ts)).over(w)
     staged = staged.withColumn("__new", prev.isNull() | (F.col(ts) - prev > F.lit(gap_ms)))
@@ -108,7 +111,7 @@ def session_summary(
     extra_aggs: Sequence[Column] = (),
     *,
     count_name: str = "cnt",
-    bucket_ms: int = 60_000,
+    bucket_ms: int | None = None,
 ) -> DataFrame:
     """One row per session: ``session_start`` (first time), ``session_end`` (last time
     plus the gap), the row count and any ``extra_aggs``."""
