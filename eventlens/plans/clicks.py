@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators import hooks as stateful_hooks
 from eventlens.operators import running, stateful, transform
 from eventlens.operators.prefix import arrival_watermark, bucket_width_for, prefix_aggregate
 from eventlens.operators.topn import window_top_n, window_top_n_report
@@ -349,3 +350,47 @@ WITH c AS (SELECT ts - (ts % 86400000) AS day_start, url, count(*) AS views FROM
 d AS (SELECT *, sum(views) OVER (PARTITION BY day_start) AS n FROM c)
 SELECT day_start, url, views FROM d WHERE views >= 0.01 * n
 """
+
+
+class IdleAfterBurst(stateful_hooks.KeyedProcessor):
+    """Keyed-process logic with state and an event-time timer: after every click the
+    user's timer is (re)armed ``idle_ms`` later; when it fires and no click came in
+    between, the burst of clicks since the last alert is reported."""
+
+    def __init__(self, idle_ms: int):
+        self.idle_ms = idle_ms
+
+    def process(self, key, row, ctx):
+        st = ctx.state
+        if st.get("clicks", 0) == 0:
+            st["start"] = row.ts
+        st["clicks"] = st.get("clicks", 0) + 1
+        st["last"] = row.ts
+        ctx.register_timer(row.ts + self.idle_ms)
+        return ()
+
+    def on_timer(self, key, timestamp, ctx):
+        st = ctx.state
+        if st.get("clicks", 0) and st["last"] + self.idle_ms == timestamp:
+            out = [(key[0], st["start"], timestamp, st["clicks"])]
+            st["clicks"] = 0
+            return out
+        return ()
+
+
+def custom_keyed_process(spark: SparkSession, folder: str, idle_ms: int = 10_000) -> DataFrame:
+    """Per-user processing with state and event-time timers: one row per burst of
+    clicks, emitted when the user has been idle for ``idle_ms``. (The two-input form of
+    the same hook drives ``payment_reconciliation_sequential``.)"""
+    pv = page_views(spark, folder).select("user_name", "ts", "seq")
+    return stateful_hooks.keyed_process(pv, ["user_name"], "ts", ["seq"], lambda: IdleAfterBurst(idle_ms),
+                                        "user_name string, burst_start long, idle_at long, clicks long")
+
+
+CUSTOM_KEYED_PROCESS_SQL = """
+WITH g AS (SELECT user_name, ts,
+                  CASE WHEN ts - lag(ts) OVER (PARTITION BY user_name ORDER BY ts) <= 10000 THEN 0 ELSE 1 END AS nw
+           FROM page_views),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_name, min(ts) AS burst_start, max(ts) + 10000 AS idle_at, count(*) AS clicks FROM s GROUP BY user_name, sid
+"""

@@ -108,4 +108,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder for files of that name only.
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory on its (possibly remote) file system."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
