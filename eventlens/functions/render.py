@@ -11,13 +11,12 @@ EVENT_PATTERN = (
     r"^Event\{user='(.*?)', url='(.*)', "
     r"timestamp=([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,3})\}$"
 )
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_wall_clock(ts_ms: Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP_NTZ holding the UTC wall-clock time; formatting
     it does not depend on the session time zone."""
-    return F.timestamp_add("MILLISECOND", ts_ms, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ts_ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def event_time_text(ts_ms: Column) -> Column:
