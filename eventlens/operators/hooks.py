@@ -33,7 +33,8 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
                  fn: Callable[..., pd.DataFrame], schema: str, slide_ms: int | None = None) -> DataFrame:
     """Call ``fn(*key_values, window_start, window_end, rows)`` once per key and window
     with all its rows as a pandas DataFrame; ``fn`` returns any number of rows of
-    ``schema``, which are prefixed with the keys and window bounds."""
+    ``schema`` (a DataFrame or a dict of equal-length arrays), which are prefixed with
+    the keys and window bounds."""
     keys = list(keys)
     w = assign_windows(df, ts, size_ms, slide_ms)
     in_schema = w.schema
@@ -51,9 +52,11 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
         heads, parts = [], []
         for head, pdf in iter_sorted_groups(batches, group_cols):
             res = fn(*head, pdf)
-            if len(res):
-                heads.append((head, len(res)))
-                parts.append(res[value_names])
+            cols = {c: np.asarray(res[c]) for c in value_names}
+            n = len(cols[value_names[0]]) if value_names else 0
+            if n:
+                heads.append((head, n))
+                parts.append(cols)
             if len(parts) >= 4096:
                 yield _stack(heads, parts, group_cols, names)
                 heads, parts = [], []
@@ -70,13 +73,24 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
 
 
 def _stack(heads, parts, group_cols, names) -> pd.DataFrame:
-    out = pd.concat(parts, ignore_index=True)
+    value_names = names[len(group_cols):]
+    out = pd.DataFrame({c: np.concatenate([p[c] for p in parts]) for c in value_names})
     counts = [n for _, n in heads]
     for i, c in enumerate(group_cols):
         out[c] = np.repeat(np.array([h[i] for h, _ in heads], dtype=object), counts)
     return out[names]
 
 
+def group_starts(pdf: pd.DataFrame, group_cols: Sequence[str]) -> np.ndarray:
+    """Row positions where a new group begins in a frame sorted by ``group_cols``."""
+    if pdf.empty:
+        return np.zeros(0, dtype=np.int64)
+    keys = pdf[list(group_cols)]
+    changed = (keys != keys.shift()).any(axis=1).to_numpy()
+    changed[0] = True
+    return np.flatnonzero(changed)
+
+
 def iter_sorted_groups(batches: Iterable[pd.DataFrame], group_cols: Sequence[str]):
     """Yield ``(group values, rows)`` for each group of batches sorted by ``group_cols``;
     a group that spans batches is joined before it is yielded."""
@@ -86,13 +100,15 @@ def iter_sorted_groups(batches: Iterable[pd.DataFrame], group_cols: Sequence[str
             continue
         if pending is not None:
             pdf = pd.concat([pending, pdf], ignore_index=True)
-        gid = list(zip(*[pdf[c] for c in group_cols]))
-        cuts = [0] + [i for i in range(1, len(gid)) if gid[i] != gid[i - 1]] + [len(gid)]
-        for s, e in zip(cuts[:-2], cuts[1:-1]):
-            yield gid[s], pdf.iloc[s:e].reset_index(drop=True)
-        pending = pdf.iloc[cuts[-2]:].reset_index(drop=True)
+        starts = group_starts(pdf, group_cols)
+        bounds = np.r_[starts, len(pdf)]
+        heads = pdf[list(group_cols)].iloc[starts].itertuples(index=False, name=None)
+        head_list = list(heads)
+        for i in range(len(starts) - 1):
+            yield head_list[i], pdf.iloc[bounds[i]:bounds[i + 1]]
+        pending = pdf.iloc[bounds[-2]:].reset_index(drop=True)
     if pending is not None and len(pending):
-        yield tuple(pending.iloc[0][c] for c in group_cols), pending
+        yield tuple(pending[c].iloc[0] for c in group_cols), pending
 
 
 class ProcessContext:

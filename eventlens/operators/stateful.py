@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.operators.hooks import group_starts
 from eventlens.operators.windows import sessionize
 
 
@@ -54,13 +55,13 @@ def periodic_reports(df: DataFrame, keys: Sequence[str], ts: str, period_ms: int
         for pdf in batches:
             if pdf.empty:
                 continue
-            gid = list(zip(*[pdf[c] for c in group_cols]))
+            starts = group_starts(pdf, group_cols)
+            heads = list(pdf[group_cols].iloc[starts].itertuples(index=False, name=None))
             t = pdf[ts].to_numpy(dtype=np.int64)
-            bounds = [0] + [i for i in range(1, len(gid)) if gid[i] != gid[i - 1]] + [len(gid)]
+            bounds = np.r_[starts, len(pdf)]
             rows = []
-            for s, e in zip(bounds[:-1], bounds[1:]):
-                g = gid[s]
-                part = t[s:e]
+            for gi, g in enumerate(heads):
+                part = t[bounds[gi]:bounds[gi + 1]]
                 if state is not None and state[0] != g:
                     rows.append((*state[0], state[1], state[2]))
                     state = None

@@ -7,7 +7,6 @@ Only valid lines count (see ``parse_metric_line``); arrival order is ``line_id``
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -359,7 +358,7 @@ def custom_window_apply(spark: SparkSession, folder: str, size_ms: int = 5_000)
         keep = v > np.median(v)
         v, ids = v[keep], ids[keep]
         o = np.lexsort((ids, -v.astype("int64")))
-        return pd.DataFrame({"line_id": ids[o], "value": v[o], "rank": np.arange(1, len(o) + 1, dtype="int32")})
+        return {"line_id": ids[o], "value": v[o], "rank": np.arange(1, len(o) + 1, dtype="int32")}
 
     return hooks.window_apply(rows, ["key"], "ts", size_ms, above_median,
                               "line_id long, value int, rank int")
