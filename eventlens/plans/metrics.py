@@ -158,6 +158,24 @@ FROM r GROUP BY 1, 2 HAVING count(*) = 3
 """
 
 
+def metric_every_n_avg_stream(spark: SparkSession, folder: str, n: int = 3, run=None) -> DataFrame:
+    """``metric_every_n_avg`` as a stream over the raw lines: partial groups wait in the
+    state store, so a stopped and restarted job completes them. Returns the written
+    output."""
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.processors import EveryNMean
+    from eventlens.streaming.runner import StreamRun, run_to_completion
+
+    raw = stream_table(spark, folder, "metric_lines")
+    rows = raw.select("line_id", parse_metric_line(F.col("line")).alias("p")).where("p.valid").select(
+        "line_id", "p.key", "p.value")
+    out = rows.groupBy("key").transformWithStateInPandas(
+        EveryNMean(n, ["line_id"], "value", "key"), "key string, group_no long, avg_value long", "Append", "None")
+    run = run or StreamRun(spark, "metric-every-n")
+    run_to_completion(out, run)
+    return spark.read.schema(out.schema).parquet(run.output)
+
+
 def _classified_late_rows(spark: SparkSession, folder: str, size_ms: int, delay_ms: int, lateness_ms: int):
     w = _windowed(spark, folder, size_ms, None, delay_ms)
     wm, end = F.col("watermark"), F.col("window_end")

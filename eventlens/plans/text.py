@@ -57,3 +57,21 @@ STREAMING_WORD_COUNT_SQL = _TOKENS + """
 SELECT line_id, CAST(position AS INTEGER) AS position, word,
        count(*) OVER (PARTITION BY word ORDER BY line_id, position ROWS UNBOUNDED PRECEDING) AS running_count FROM k
 """
+
+
+def streaming_word_count_stream(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """The running word count computed as a stream over the text lines: per-word counts
+    are kept in the state store, so a restarted job continues the counts. Returns the
+    written output."""
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.processors import RunningCount
+    from eventlens.streaming.runner import StreamRun, run_to_completion
+
+    occ = word_occurrences(stream_table(spark, folder, "text_lines"))
+    counted = occ.groupBy("word").transformWithStateInPandas(
+        RunningCount(["line_id", "position"], ["line_id", "position", "word"]),
+        "line_id long, position int, word string, running_count long", "Append", "None",
+    )
+    run = run or StreamRun(spark, "streaming-word-count")
+    run_to_completion(counted, run)
+    return spark.read.schema(counted.schema).parquet(run.output)

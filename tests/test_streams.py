@@ -48,3 +48,30 @@ def test_text_export_round_trip(spark, sf_small):
     from oracle import assert_same
 
     assert_same(exports.click_text_file_export(spark, sf_small), sf_small, exports.CLICK_TEXT_FILE_EXPORT_SQL)
+
+
+def _two_runs(spark, sf_small, tmp_path, name, job):
+    src = tmp_path / "src"
+    _, parts = _split_table(sf_small, str(src), name, 3)
+    run = StreamRun(spark, f"{name}-restart", root=str(tmp_path / "run"))
+    pq.write_table(parts[0][1], parts[0][0])
+    job(spark, str(src), run=run)
+    for path, piece in parts[1:]:
+        pq.write_table(piece, path)
+    return job(spark, str(src), run=run)
+
+
+def test_word_count_state_survives_restart(spark, sf_small, tmp_path):
+    from eventlens.plans import text
+    from oracle import assert_same
+
+    out = _two_runs(spark, sf_small, tmp_path, "text_lines", text.streaming_word_count_stream)
+    assert_same(out, sf_small, text.STREAMING_WORD_COUNT_SQL)
+
+
+def test_every_n_partial_groups_survive_restart(spark, sf_small, tmp_path):
+    from eventlens.plans import metrics
+    from oracle import assert_same
+
+    out = _two_runs(spark, sf_small, tmp_path, "metric_lines", metrics.metric_every_n_avg_stream)
+    assert_same(out, sf_small, metrics.METRIC_EVERY_N_AVG_SQL)
