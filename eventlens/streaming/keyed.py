@@ -1,0 +1,110 @@
+"""Event-time keyed processing on streams, running the same ``KeyedProcessor`` logic as
+the batch ``keyed_process``.
+
+Rows are buffered per key in the state store until the watermark passes them, then
+processed in event-time order with the processor's own timers interleaved: a timer at
+``T`` fires after every row with ``ts <= T`` and before any later row. Processor state,
+pending timers and buffered rows are checkpointed, so a restarted query carries on. Rows
+that arrive behind the watermark are dropped by Spark before they reach the processor;
+choose the watermark delay to cover the disorder of the input.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections import namedtuple
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from eventlens.operators.hooks import KeyedProcessor, ProcessContext
+
+
+class _BufferedEventTime(StatefulProcessor):
+    def __init__(self, factory: Callable[[], KeyedProcessor], columns: Sequence[str], ts: str,
+                 order: Sequence[str], out_names: Sequence[str]):
+        self.factory = factory
+        self.columns = list(columns)
+        self.ts = ts
+        self.order = list(order)
+        self.out_names = list(out_names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.blob = handle.getValueState("blob", T.StructType([T.StructField("b", T.BinaryType())]))
+        self.proc = self.factory()
+        self.Row = namedtuple("Row", self.columns)
+
+    def _load(self):
+        if self.blob.exists():
+            state, timers, rows = pickle.loads(self.blob.get()[0])
+        else:
+            state, timers, rows = {}, [], []
+        ctx = ProcessContext()
+        ctx.state = state
+        for t in timers:
+            ctx.register_timer(t)
+        return ctx, rows
+
+    def _save(self, ctx: ProcessContext, rows) -> None:
+        self.blob.update((pickle.dumps((ctx.state, sorted(ctx._set), rows)),))
+
+    def handleInputRows(self, key, rows, timerValues):
+        ctx, buffered = self._load()
+        for pdf in rows:
+            for r in pdf[self.columns].itertuples(index=False, name=None):
+                buffered.append(r)
+                self.handle.registerTimer(int(r[self.columns.index(self.ts)]))
+        self._save(ctx, buffered)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        wm = timerValues.getCurrentWatermarkInMs()
+        ctx, buffered = self._load()
+        ti = self.columns.index(self.ts)
+        sort_idx = [ti] + [self.columns.index(c) for c in self.order]
+        buffered.sort(key=lambda r: tuple(r[i] for i in sort_idx))
+        ready = [r for r in buffered if r[ti] <= wm]
+        rest = [r for r in buffered if r[ti] > wm]
+        out = []
+        k = tuple(key)
+        before = set(ctx._set)
+        for r in ready:
+            row = self.Row(*r)
+            for due in ctx._due(r[ti]):
+                ctx.timestamp = due
+                out.extend(self.proc.on_timer(k, due, ctx))
+            ctx.timestamp = r[ti]
+            out.extend(self.proc.process(k, row, ctx))
+        for due in ctx._due(wm + 1):
+            ctx.timestamp = due
+            out.extend(self.proc.on_timer(k, due, ctx))
+        for t in ctx._set - before:
+            self.handle.registerTimer(int(t))
+        self._save(ctx, rest)
+        if out:
+            yield pd.DataFrame(out, columns=self.out_names)
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_process_stream(stream: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
+                         processor_factory: Callable[[], KeyedProcessor], schema: str,
+                         delay_ms: int) -> DataFrame:
+    """Run a ``KeyedProcessor`` over a stream per key in event time.
+
+    ``ts`` is epoch milliseconds; the watermark trails the highest time seen by
+    ``delay_ms`` (plus 1 ms, so that rows at the watermark itself are still accepted).
+    """
+    keys = list(keys)
+    timed = stream.withColumn("__event_time", F.timestamp_millis(F.col(ts))).withWatermark(
+        "__event_time", f"{int(delay_ms) + 1} milliseconds")
+    columns = [c for c in stream.columns]
+    out_names = [f.name for f in T._parse_datatype_string(schema).fields]
+    proc = _BufferedEventTime(processor_factory, columns, ts, order, out_names)
+    return timed.groupBy(*keys).transformWithStateInPandas(proc, schema, "Append", "EventTime")

@@ -1,0 +1,64 @@
+"""The stream form of keyed processing gives the batch form's rows, also when the
+query is stopped and restarted between files."""
+
+import os
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from eventlens.operators.hooks import keyed_process
+from eventlens.operators.joins import RECONCILE_SCHEMA, SequentialReconciler
+from eventlens.plans.clicks import IdleAfterBurst
+from eventlens.streaming.keyed import keyed_process_stream
+from eventlens.streaming.runner import StreamRun, run_to_completion
+
+END = 10**12
+# order, ts, side (0 app, 1 provider), seq; arrival order is slightly disordered.
+PAYMENTS = [("x", 1000, 0, 1), ("y", 1000, 0, 3), ("x", 2000, 0, 2), ("y", 2000, 1, 2), ("x", 3000, 1, 1),
+            ("y", 5000, 0, 4), ("y", 7000, 1, 3), ("z", 6000, 1, 9), ("z", 20000, 0, 8)]
+
+
+def _write(folder, name, rows, columns):
+    os.makedirs(folder, exist_ok=True)
+    pd.DataFrame(rows, columns=columns).to_parquet(os.path.join(folder, name))
+
+
+def _stream_rows(spark, tmp_path, parts, columns, factory, keys, order, schema, delay):
+    src = str(tmp_path / "src")
+    run = StreamRun(spark, "keyed", root=str(tmp_path / "run"))
+    _write(src, "part-000.parquet", parts[0], columns)
+    stream = spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(src)
+    out = keyed_process_stream(stream, keys, "ts", order, factory, schema, delay)
+    run_to_completion(out, run)
+    for i, p in enumerate(parts[1:], start=1):
+        _write(src, f"part-{i:03d}.parquet", p, columns)
+    run_to_completion(out, run)
+    return spark.read.schema(out.schema).parquet(run.output)
+
+
+def test_sequential_reconciliation_stream(spark, tmp_path):
+    cols = ["order_id", "ts", "side", "seq"]
+    end = [("~end", END, 0, 0)]
+    parts = [PAYMENTS[:4], PAYMENTS[4:], end]
+    got = _stream_rows(spark, tmp_path, parts, cols, lambda: SequentialReconciler(5000), ["order_id"],
+                       ["side", "seq"], RECONCILE_SCHEMA, 3000)
+    got = sorted((tuple(r) for r in got.where(F.col("order_id") != "~end").collect()), key=str)
+    batch_in = spark.createDataFrame(PAYMENTS, "order_id string, ts long, side int, seq long")
+    want = keyed_process(batch_in, ["order_id"], "ts", ["side", "seq"], lambda: SequentialReconciler(5000),
+                         RECONCILE_SCHEMA)
+    assert got == sorted((tuple(r) for r in want.collect()), key=str)
+    assert ("y", "third_party_only", None, 3, None, 7000, 10000) in got
+
+
+def test_idle_bursts_stream(spark, tmp_path):
+    clicks = [("u", 1000, 1), ("v", 1500, 2), ("u", 4000, 3), ("u", 30000, 4), ("v", 12000, 5), ("u", 31000, 6)]
+    cols = ["user_name", "ts", "seq"]
+    schema = "user_name string, burst_start long, idle_at long, clicks long"
+    parts = [clicks[:3], clicks[3:], [("~end", END, 0)]]
+    got = _stream_rows(spark, tmp_path, parts, cols, lambda: IdleAfterBurst(10_000), ["user_name"], ["seq"],
+                       schema, 2000)
+    got = sorted(tuple(r) for r in got.where(F.col("user_name") != "~end").collect())
+    assert got == [("u", 1000, 14000, 2), ("u", 30000, 41000, 2), ("v", 1500, 11500, 1), ("v", 12000, 22000, 1)]
+    batch_in = spark.createDataFrame(clicks, "user_name string, ts long, seq long")
+    want = keyed_process(batch_in, ["user_name"], "ts", ["seq"], lambda: IdleAfterBurst(10_000), schema)
+    assert got == sorted(tuple(r) for r in want.collect())
