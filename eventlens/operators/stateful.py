@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.hooks import group_starts
+from eventlens.operators.hooks import KeyedProcessor, group_starts
 from eventlens.operators.windows import sessionize
 
 
@@ -91,3 +91,27 @@ def periodic_reports(df: DataFrame, keys: Sequence[str], ts: str, period_ms: int
     seg_sizes = seg_sizes.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     out = reports.join(seg_sizes.select(*group_cols, "__before"), on=group_cols, how="inner")
     return out.select(*keys, "report_ts", (F.col("__before") + F.col("__local")).alias(count_name))
+
+
+class PeriodicReport(KeyedProcessor):
+    """Keyed-process form of ``periodic_reports`` for streams: count every event, and
+    when no report is pending schedule one ``period_ms`` later carrying the cumulative
+    count at that time."""
+
+    def __init__(self, period_ms: int):
+        self.period_ms = period_ms
+
+    def process(self, key, row, ctx):
+        st = ctx.state
+        st["count"] = st.get("count", 0) + 1
+        if st.get("pending") is None:
+            st["pending"] = row.ts + self.period_ms
+            ctx.register_timer(st["pending"])
+        return ()
+
+    def on_timer(self, key, timestamp, ctx):
+        st = ctx.state
+        if st.get("pending") == timestamp:
+            st["pending"] = None
+            return [(*key, timestamp, st["count"])]
+        return ()

@@ -256,19 +256,31 @@ FROM t WHERE length(u) > 0 AND length(r) > 0 AND regexp_full_match(t, '-?[0-9]+'
 
 
 def click_csv_table_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert url and user name of every valid click line into an output CSV table
-    (fields exactly as between the commas), quarantine the rest, and read the output
-    table back through its declared schema."""
+    """Copy url and user name of every valid click line into an output CSV table.
+
+    The lines are read as headerless CSV fields (exactly as between the commas, leading
+    spaces kept) and declared as a table ``user_name STRING, url STRING, ts BIGINT``;
+    the output is declared as a CSV table and filled with ``INSERT INTO ... SELECT``.
+    Invalid lines go to a quarantine table with file name, line number and text. Returns
+    the output table.
+    """
     raw = read_table(spark, folder, "click_lines")
     parsed = raw.select("file_name", "line_no", "line", parse_click_csv_fields(F.col("line")).alias("p"))
-    root = job_folder(spark, "click-csv-copy")
     files.write_table(parsed.where(~F.col("p.valid")).select("file_name", "line_no", "line"), spark,
                       "click-csv-quarantine")
-    out_path = os.path.join(root, "out")
-    files.csv_insert(parsed.where("p.valid").select(F.col("p.url").alias("url"),
-                                                    F.col("p.user_name").alias("user_name")), out_path)
-    schema = T.StructType([T.StructField("url", T.StringType()), T.StructField("user_name", T.StringType())])
-    return files.read_csv_table(spark, out_path, schema)
+    tag = uuid.uuid4().hex[:8]
+    click_table, out_table = f"click_table_{tag}", f"out_table_{tag}"
+    clicks_df = parsed.where("p.valid").select("p.user_name", "p.url", "p.ts")
+    files.conform(clicks_df, CLICK_CSV_SCHEMA).createOrReplaceTempView(click_table)
+    out_path = os.path.join(job_folder(spark, "click-csv-copy"), "out")
+    files.declare_csv_output_table(spark, out_table, out_path, CLICK_CSV_OUT_SCHEMA)
+    spark.sql(f"INSERT INTO {out_table} SELECT url, user_name FROM {click_table}")
+    return spark.table(out_table)
+
+
+CLICK_CSV_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("url", T.StringType()),
+                                 T.StructField("ts", T.LongType())])
+CLICK_CSV_OUT_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("user_name", T.StringType())])
 
 
 CLICK_CSV_TABLE_COPY_SQL = r"""

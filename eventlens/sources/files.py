@@ -41,6 +41,19 @@ def declare_csv_table(spark: SparkSession, name: str, path: str, schema: T.Struc
     return spark.table(name)
 
 
+def declare_csv_output_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
+    """Declare a headerless CSV table at ``path`` that ``INSERT INTO`` appends to; values
+    keep their leading and trailing spaces."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({cols}) USING csv "
+        f"OPTIONS (path '{path}', header 'false', "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
+    )
+    return spark.table(name)
+
+
 def csv_insert(df: DataFrame, path: str) -> None:
     """Append rows to a headerless CSV table folder, keeping leading and trailing spaces."""
     (

@@ -243,3 +243,20 @@ def test_chunk_numbers(spark):
         for pos, (_, chunk, complete) in enumerate(rows):
             assert chunk == pos // 4 + 1
             assert complete == ((pos // 4 + 1) * 4 <= n)
+
+
+def test_click_csv_copy_keeps_spaces(spark, tmp_path):
+    from eventlens.plans.exports import CLICK_CSV_OUT_SCHEMA
+    from eventlens.sources.files import declare_csv_output_table
+
+    rows = [("Mary", "./home", 1000), ("Alice", "./cart", 2000), ("Bob", "./prod?id=100", 3000),
+            ("Bob", "./cart", 4000), ("Bob", "./home", 5000), ("Mary", "./home", 6000), ("Bob", "./home", 7000),
+            ("Bob", "./home", 8000), ("Bob", "./prod?id=10", 9000), ("Mary", "./home", 11000),
+            ("Bob", "./cart", 13000), ("Bob", "./cart", 15000)]
+    lines = spark.createDataFrame([(f"{u}, {url}, {ts}",) for u, url, ts in rows], "line string")
+    parsed = lines.select(parse_click_csv_fields(F.col("line")).alias("p")).where("p.valid")
+    parsed.select("p.user_name", "p.url").createOrReplaceTempView("click_fixture")
+    declare_csv_output_table(spark, "out_fixture", str(tmp_path / "out"), CLICK_CSV_OUT_SCHEMA)
+    spark.sql("INSERT INTO out_fixture SELECT url, user_name FROM click_fixture")
+    got = sorted(tuple(r) for r in spark.table("out_fixture").collect())
+    assert got == sorted((" " + url, u) for u, url, _ in rows)

@@ -62,3 +62,18 @@ def test_idle_bursts_stream(spark, tmp_path):
     batch_in = spark.createDataFrame(clicks, "user_name string, ts long, seq long")
     want = keyed_process(batch_in, ["user_name"], "ts", ["seq"], lambda: IdleAfterBurst(10_000), schema)
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_periodic_reports_stream(spark, tmp_path):
+    from eventlens.operators.stateful import PeriodicReport, periodic_reports
+
+    clicks = [("Alice", 1000, 1), ("Bob", 1000, 2), ("Alice", 5000, 3), ("Cary", 60000, 4), ("Bob", 90000, 5),
+              ("Alice", 105000, 6)]
+    schema = "user_name string, report_ts long, views long"
+    parts = [clicks[:3], clicks[3:], [("~end", END, 0)]]
+    got = _stream_rows(spark, tmp_path, parts, ["user_name", "ts", "seq"], lambda: PeriodicReport(10_000),
+                       ["user_name"], ["seq"], schema, 1000)
+    got = sorted(tuple(r) for r in got.where(F.col("user_name") != "~end").collect())
+    batch = spark.createDataFrame(clicks, "user_name string, ts long, seq long").select("user_name", "ts")
+    want = sorted(tuple(r) for r in periodic_reports(batch, ["user_name"], "ts", 10_000).collect())
+    assert got == want
