@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,8 +27,9 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], item: str, share: float, c
     total is the sum of those counts, so no row is read twice.
     """
     counts = df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy(*keys))
-    return counts.withColumn("__n", total).where(F.col(count_name) >= F.lit(share) * F.col("__n")).drop("__n")
+    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    joined = counts.join(totals, on=list(keys), how="inner")
+    return joined.where(F.col(count_name) >= F.lit(share) * F.col("__n")).drop("__n")
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str, qs: Sequence[float], names: Sequence[str],

@@ -40,6 +40,20 @@ def bucket_width_for(df: DataFrame, order: str, rows_per_bucket: int | None = No
     return max(1, math.ceil((int(row["hi"]) - int(row["lo"]) + 1) / buckets))
 
 
+def bucket_width_column(df: DataFrame, order: str, bucket_width: int | None = None) -> Column:
+    """The order-range width as a Column: a literal when given, else a scalar subquery
+    over ``df`` (count, min and max of one column) giving about ``ROWS_PER_BUCKET`` rows
+    per bucket. The subquery runs inside the same action, so plans stay lazy."""
+    if bucket_width:
+        return F.lit(int(bucket_width))
+    if df.isStreaming:
+        return F.lit(DEFAULT_BUCKET_WIDTH)
+    n = F.count(F.lit(1))
+    buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(ROWS_PER_BUCKET)))
+    width = F.greatest(F.lit(1), F.ceil((F.max(order) - F.min(order) + 1) / buckets))
+    return df.agg(F.coalesce(width, F.lit(DEFAULT_BUCKET_WIDTH)).cast("long").alias("w")).scalar()
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -52,6 +66,7 @@ def prefix_aggregate(
     *,
     inclusive: bool = True,
     bucket_width: int | None = None,
+    key_total: str | None = None,
 ) -> DataFrame:
     """Add one running aggregate column per entry of ``specs``.
 
@@ -63,16 +78,19 @@ def prefix_aggregate(
     taken in an arbitrary but fixed order). ``inclusive=False`` aggregates rows whose first
     order column is strictly smaller, so rows that share an order value (copies of one
     delivery) get the same result; that form needs an integral order column.
+
+    ``key_total`` names an extra column with the key's row count over all its rows,
+    taken from the small per-bucket table, so no join on the bare key is needed.
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = list(keys)
-    width = bucket_width or DEFAULT_BUCKET_WIDTH
+    width = bucket_width_column(df, order[0], bucket_width)
     for kind, _ in specs.values():
         if kind not in _KINDS:
             raise ValueError(f"unsupported running aggregate {kind!r}")
 
     b = "__bucket"
-    staged = df.withColumn(b, F.floor(F.col(order[0]) / F.lit(width)).cast("long"))
+    staged = df.withColumn(b, F.floor(F.col(order[0]) / width).cast("long"))
     # first-by-order is a min over (order, value) structs, which is associative.
     order_struct = [F.col(c) for c in order]
 
@@ -115,10 +133,14 @@ def prefix_aggregate(
         else:
             e = F.min(t)
         carry_exprs.append(e.over(carry_w).alias(carry_names[name]))
+    if key_total:
+        rows = staged.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__rows"))
+        totals = totals.join(rows, on=[*keys, b], how="inner")
+        carry_exprs.append(F.sum("__rows").over(Window.partitionBy(*keys)).alias(key_total))
     carry = totals.select(*keys, b, *carry_exprs)
 
     joined = staged.join(carry, on=[*keys, b], how="left")
-    out_cols = []
+    out_cols = [F.col(key_total)] if key_total else []
     for name, (kind, _) in specs.items():
         lo, ca = F.col(local_names[name]), F.col(carry_names[name])
         if kind == "count":
@@ -135,7 +157,8 @@ def prefix_aggregate(
             e = F.least(ca, lo).getField("v")
         out_cols.append(e.alias(name))
     drop = [b, *local_names.values(), *carry_names.values()]
-    return joined.select(*[c for c in joined.columns if c not in drop], *out_cols)
+    keep = [c for c in joined.columns if c not in drop and c != key_total]
+    return joined.select(*keep, *out_cols)
 
 
 def arrival_watermark(

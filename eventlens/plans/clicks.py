@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import hooks as stateful_hooks
 from eventlens.operators import running, stateful, transform
-from eventlens.operators.prefix import arrival_watermark, bucket_width_for, prefix_aggregate
+from eventlens.operators.prefix import arrival_watermark, prefix_aggregate
 from eventlens.operators.topn import window_top_n, window_top_n_report
 from eventlens.operators.windows import assign_windows, not_late, session_summary, window_of_ms
 from eventlens.sources.tables import read_table
@@ -35,7 +35,7 @@ def top_urls_sliding_window(spark: SparkSession, folder: str, size_ms: int = 30_
                             n: int = 2) -> DataFrame:
     """The two most viewed URLs of each 30 s window sliding by 20 s (zero disorder)."""
     clicks = _clicks_with_url(spark, folder)
-    return window_top_n(clicks, "url", "ts", "seq", size_ms, slide_ms, n, bucket_width=bucket_width_for(clicks, "seq"))
+    return window_top_n(clicks, "url", "ts", "seq", size_ms, slide_ms, n)
 
 
 TOP_URLS_SLIDING_WINDOW_SQL = """
@@ -53,8 +53,7 @@ def top_urls_window_report(spark: SparkSession, folder: str, size_ms: int = 30_0
                            n: int = 2) -> DataFrame:
     """One row per sliding window with its ranked (url, views) list."""
     clicks = _clicks_with_url(spark, folder)
-    return window_top_n_report(clicks, "url", "ts", "seq", size_ms, slide_ms, n,
-                               bucket_width=bucket_width_for(clicks, "seq"))
+    return window_top_n_report(clicks, "url", "ts", "seq", size_ms, slide_ms, n)
 
 
 TOP_URLS_WINDOW_REPORT_SQL = """
@@ -77,7 +76,7 @@ def tumbling_view_counts(spark: SparkSession, folder: str, size_ms: int = 10_000
     with their window, so that callers can report how much data lateness cost.
     """
     pv = page_views(spark, folder).select("seq", "user_name", "ts")
-    marked = arrival_watermark(pv, "seq", "ts", delay_ms, bucket_width=bucket_width_for(pv, "seq"))
+    marked = arrival_watermark(pv, "seq", "ts", delay_ms)
     windows = assign_windows(marked, "ts", size_ms)
     kept = windows.where(not_late())
     counts = kept.groupBy("user_name", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
@@ -116,7 +115,7 @@ FROM w WHERE NOT (wm IS NULL OR wm < ws + 10000 - 1) GROUP BY ws
 def url_window_page_views(spark: SparkSession, folder: str, size_ms: int = 10_000) -> DataFrame:
     """Views per URL and 10 s tumbling window, closed when event time passes the end."""
     clicks = _clicks_with_url(spark, folder)
-    marked = arrival_watermark(clicks, "seq", "ts", 0, bucket_width=bucket_width_for(clicks, "seq"))
+    marked = arrival_watermark(clicks, "seq", "ts", 0)
     windows = assign_windows(marked, "ts", size_ms).where(not_late())
     return windows.groupBy("url", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
 
@@ -200,8 +199,7 @@ def feed_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: rows, rows behind the feed's own watermark, and the worst lateness."""
     pv = page_views(spark, folder).select("seq", "feed", "ts")
     delay = F.coalesce(*[F.when(F.col("feed") == f, F.lit(d)) for f, d in FEED_DELAYS.items()], F.lit(0))
-    marked = prefix_aggregate(pv, ["feed"], ["seq"], {"__max": ("max", "ts")}, inclusive=False,
-                              bucket_width=bucket_width_for(pv, "seq"))
+    marked = prefix_aggregate(pv, ["feed"], ["seq"], {"__max": ("max", "ts")}, inclusive=False)
     wm = F.col("__max") - delay - 1
     late = wm.isNotNull() & (wm >= F.col("ts"))
     return marked.groupBy("feed").agg(
@@ -226,7 +224,7 @@ def feed_union(spark: SparkSession, folder: str) -> DataFrame:
     of the two feeds' watermarks, null while either feed has none."""
     pv = page_views(spark, folder)
     specs = {f"__max_{f}": ("max", F.when(F.col("feed") == f, F.col("ts"))) for f in FEED_DELAYS}
-    marked = prefix_aggregate(pv, [], ["seq"], specs, inclusive=False, bucket_width=bucket_width_for(pv, "seq"))
+    marked = prefix_aggregate(pv, [], ["seq"], specs, inclusive=False)
     wms = [F.col(f"__max_{f}") - F.lit(d + 1) for f, d in FEED_DELAYS.items()]
     any_null = F.lit(False)
     for w in wms:
@@ -292,8 +290,7 @@ CLICK_TIMESTAMPS_TASK_MAP_SQL = "SELECT seq, ts FROM page_views"
 def user_running_view_count(spark: SparkSession, folder: str) -> DataFrame:
     """For each click, how many clicks its user has made so far in arrival order."""
     pv = page_views(spark, folder).select("seq", "user_name")
-    return running.running_count(pv, ["user_name"], ["seq"], "running_count",
-                                 bucket_width=bucket_width_for(pv, "seq")).select("seq", "user_name", "running_count")
+    return running.running_count(pv, ["user_name"], ["seq"], "running_count").select("seq", "user_name", "running_count")
 
 
 USER_RUNNING_VIEW_COUNT_SQL = """
@@ -305,7 +302,7 @@ FROM page_views
 def user_click_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user counts of clicks with a URL, as +I / -U / +U changes in arrival order."""
     pv = page_views(spark, folder).select("seq", "user_name", "url")
-    return running.count_changelog(pv, ["user_name"], ["seq"], "url", bucket_width=bucket_width_for(pv, "seq"))
+    return running.count_changelog(pv, ["user_name"], ["seq"], "url")
 
 
 USER_CLICK_CHANGELOG_SQL = """

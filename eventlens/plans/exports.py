@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from eventlens.functions.parsing import parse_click_csv_fields, parse_click_line, utc_date_of_ms
 from eventlens.functions.render import render_event
 from eventlens.operators import running
-from eventlens.operators.prefix import bucket_width_for
 from eventlens.plans.clicks import FILTER_USER, page_views, user_click_changelog
 from eventlens.session import job_folder
 from eventlens.sources import files
@@ -155,7 +154,7 @@ def buffered_chunk_sink(spark: SparkSession, folder: str, n: int = 10) -> DataFr
     """Clicks cut per feed, in arrival order, into chunks of ``n`` rows; only a feed's
     last chunk can be incomplete."""
     pv = page_views(spark, folder).select("seq", "feed")
-    chunks = running.chunk_numbers(pv, ["feed"], ["seq"], n, bucket_width=bucket_width_for(pv, "seq"))
+    chunks = running.chunk_numbers(pv, ["feed"], ["seq"], n)
     return chunks.select("feed", "chunk_no", "seq", "complete")
 
 

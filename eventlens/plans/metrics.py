@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import parse_metric_line
 from eventlens.operators import hooks, running
-from eventlens.operators.prefix import arrival_watermark, bucket_width_for, prefix_aggregate
+from eventlens.operators.prefix import arrival_watermark, prefix_aggregate
 from eventlens.operators.windows import assign_windows, not_late, session_summary
 from eventlens.sources.files import write_table
 from eventlens.sources.tables import read_table
@@ -57,7 +57,7 @@ METRIC_LINE_INGEST_SQL = _VALID + "SELECT line_id, received_at, key, ts, value F
 def _windowed(spark: SparkSession, folder: str, size_ms: int, slide_ms: int | None = None,
               delay_ms: int = 0) -> DataFrame:
     rows = metrics(spark, folder).select("line_id", "key", "ts", "value")
-    marked = arrival_watermark(rows, "line_id", "ts", delay_ms, bucket_width=bucket_width_for(rows, "line_id"))
+    marked = arrival_watermark(rows, "line_id", "ts", delay_ms)
     return assign_windows(marked, "ts", size_ms, slide_ms)
 
 
@@ -132,8 +132,7 @@ SELECT min(ts) AS session_start, max(ts) + 3000 AS session_end, count(*) AS cnt
 def metric_count_window_sum(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """Sum of each two consecutive rows of a key in arrival order; a lone tail is held."""
     rows = metrics(spark, folder).select("line_id", "key", "value")
-    out = running.count_windows(rows, ["key"], ["line_id"], n, [F.sum(F.col("value").cast("long")).alias("total")],
-                                bucket_width=bucket_width_for(rows, "line_id"))
+    out = running.count_windows(rows, ["key"], ["line_id"], n, [F.sum(F.col("value").cast("long")).alias("total")])
     return out.select("key", "window_no", "total")
 
 
@@ -146,8 +145,7 @@ SELECT key, window_no::BIGINT AS window_no, sum(value)::BIGINT AS total FROM r G
 def metric_every_n_avg(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Truncated integer mean of every three consecutive rows of a key."""
     rows = metrics(spark, folder).select("line_id", "key", "value")
-    out = running.count_windows(rows, ["key"], ["line_id"], n, [F.sum(F.col("value").cast("long")).alias("__s")],
-                                bucket_width=bucket_width_for(rows, "line_id"))
+    out = running.count_windows(rows, ["key"], ["line_id"], n, [F.sum(F.col("value").cast("long")).alias("__s")])
     return out.select("key", F.col("window_no").alias("group_no"), F.expr(f"__s div {n}").alias("avg_value"))
 
 
@@ -247,7 +245,7 @@ LATE_METRIC_WINDOW_DROPS_SQL = _LATE + "SELECT key, count(*) AS dropped_rows FRO
 def watermark_audit(spark: SparkSession, folder: str, delay_ms: int = 3_000) -> DataFrame:
     """For every measurement, the watermark it met on arrival and how far behind it was."""
     rows = metrics(spark, folder).select("line_id", "key", "ts")
-    marked = arrival_watermark(rows, "line_id", "ts", delay_ms, bucket_width=bucket_width_for(rows, "line_id"))
+    marked = arrival_watermark(rows, "line_id", "ts", delay_ms)
     wm = F.col("watermark")
     lateness = F.when(wm.isNotNull() & (wm > F.col("ts")), wm - F.col("ts")).otherwise(F.lit(0).cast("long"))
     return marked.select("line_id", "key", "ts", "watermark", lateness.alias("lateness_ms"))
@@ -276,7 +274,7 @@ FROM metric_lines GROUP BY 1, 2, 3
 def metric_running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the sum of values so far in arrival order, for every row."""
     rows = metrics(spark, folder).select("line_id", "key", "value")
-    out = running.running_sum(rows, ["key"], ["line_id"], "value", bucket_width=bucket_width_for(rows, "line_id"))
+    out = running.running_sum(rows, ["key"], ["line_id"], "value")
     return out.select("line_id", "key", "running_total")
 
 
@@ -289,8 +287,7 @@ FROM v
 def metric_running_min_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the smallest and largest value so far; ``first_ts`` is the key's first time."""
     rows = metrics(spark, folder).select("line_id", "key", "ts", "value")
-    out = running.running_min_max(rows, ["key"], ["line_id"], "value", first_fields=["ts"],
-                                  bucket_width=bucket_width_for(rows, "line_id"))
+    out = running.running_min_max(rows, ["key"], ["line_id"], "value", first_fields=["ts"])
     return out.select("line_id", "key", "first_ts", "running_min", "running_max")
 
 
@@ -305,8 +302,7 @@ FROM v
 def metric_running_extreme_row(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the rows holding the largest and smallest value so far (earliest on ties)."""
     rows = metrics(spark, folder).select("line_id", "key", "ts", "value")
-    out = running.running_extreme_rows(rows, ["key"], "line_id", "value", ["line_id", "ts", "value"],
-                                       bucket_width=bucket_width_for(rows, "line_id"))
+    out = running.running_extreme_rows(rows, ["key"], "line_id", "value", ["line_id", "ts", "value"])
     return out.select("line_id", "key", "max_line_id", "max_ts", "max_value", "min_line_id", "min_ts", "min_value")
 
 
@@ -325,8 +321,7 @@ def metric_running_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, values folded in arrival order with a user function (here addition, the
     fold of the original job); each row carries the accumulated value after it."""
     rows = metrics(spark, folder).select("line_id", "key", "ts", F.col("value").cast("long").alias("value"))
-    out = running.running_reduce(rows, ["key"], "line_id", "value", np.add, "reduced",
-                                 bucket_width=bucket_width_for(rows, "line_id"))
+    out = running.running_reduce(rows, ["key"], "line_id", "value", np.add, "reduced")
     return out.select("line_id", "key", "ts", "value", "reduced")
 
 

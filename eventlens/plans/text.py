@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.tokens import line_tokens
-from eventlens.operators.prefix import bucket_width_for, prefix_aggregate
+from eventlens.operators.prefix import prefix_aggregate
 from eventlens.sources.tables import read_table
 
 
@@ -48,8 +48,7 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     occurred so far. Frequent words are spread over ranges of lines."""
     lines = text_lines(spark, folder)
     occ = word_occurrences(lines)
-    out = prefix_aggregate(occ, ["word"], ["line_id", "position"], {"running_count": ("count", F.lit(1))},
-                           bucket_width=bucket_width_for(lines, "line_id"))
+    out = prefix_aggregate(occ, ["word"], ["line_id", "position"], {"running_count": ("count", F.lit(1))})
     return out.select("line_id", "position", "word", "running_count")
 
 

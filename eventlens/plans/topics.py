@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import strict_integer
 from eventlens.functions.render import parse_event
+from eventlens.operators.prefix import prefix_aggregate
 from eventlens.operators.windows import window_of_ms
 from eventlens.sources import topics
 from eventlens.sources.tables import read_table
@@ -104,13 +105,13 @@ def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: records, offset and time range, and records stamped earlier
     than some record at a smaller offset.
 
-    The out-of-order test needs the running maximum timestamp by offset; it runs as a
-    window per partition on its own rows. A topic partition is an ordered log already,
-    so its rows are one unit of work.
+    The out-of-order test needs the largest timestamp among smaller offsets; it is a
+    running maximum split into offset ranges, so a busy partition still spreads over
+    many tasks.
     """
     rec = topic_records(spark, folder).select("topic", "partition", "offset", "timestamp")
-    w = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    marked = rec.withColumn("__prev_max", F.max("timestamp").over(w))
+    marked = prefix_aggregate(rec, ["topic", "partition"], ["offset"], {"__prev_max": ("max", "timestamp")},
+                              inclusive=False)
     return marked.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"),
