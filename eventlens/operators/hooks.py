@@ -145,6 +145,10 @@ class KeyedProcessor:
     def on_timer(self, key: tuple, timestamp: int, ctx: ProcessContext) -> Iterable[tuple]:
         return ()
 
+    def finish(self, key: tuple, ctx: ProcessContext) -> Iterable[tuple]:
+        """Called once per key at the end of a bounded input, after its last timers."""
+        return ()
+
 
 def keyed_process(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
                   processor_factory: Callable[[], KeyedProcessor], schema: str) -> DataFrame:
@@ -168,6 +172,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[s
             for t in c._due(None):
                 c.timestamp = t
                 out.extend(proc.on_timer(key, t, c))
+            out.extend(proc.finish(key, c))
             return out
 
         for pdf in batches:

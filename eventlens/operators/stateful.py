@@ -115,3 +115,62 @@ class PeriodicReport(KeyedProcessor):
             st["pending"] = None
             return [(*key, timestamp, st["count"])]
         return ()
+
+
+class FollowupTimer(KeyedProcessor):
+    """Keyed-process form of ``delayed_followups``: one timer ``delay_ms`` after every
+    event; timers for the same instant collapse, so each fires once."""
+
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def process(self, key, row, ctx):
+        ctx.register_timer(row.ts + self.delay_ms)
+        return ()
+
+    def on_timer(self, key, timestamp, ctx):
+        return [(*key, timestamp)]
+
+
+class DeadlineAlert(KeyedProcessor):
+    """Keyed-process form of ``deadline_alerts``: the first event of a key arms one timer
+    at the deadline; it fires once, whatever arrives later."""
+
+    def __init__(self, deadline_ms: int):
+        self.deadline_ms = deadline_ms
+
+    def process(self, key, row, ctx):
+        if not ctx.state.get("armed"):
+            ctx.state["armed"] = True
+            ctx.register_timer(self.deadline_ms)
+        return ()
+
+    def on_timer(self, key, timestamp, ctx):
+        return [(*key, timestamp)]
+
+
+class ChunkBuffer(KeyedProcessor):
+    """Keyed-process form of the chunked sink: rows collect per shard until ``n`` are
+    buffered, then leave as one complete chunk; ``finish`` flushes the tail at the end of
+    a bounded input, marked incomplete. Emits ``(shard, chunk_no, seq, complete)``."""
+
+    def __init__(self, n: int, seq: str = "seq"):
+        self.n = n
+        self.seq = seq
+
+    def process(self, key, row, ctx):
+        st = ctx.state
+        buf = st.setdefault("buf", [])
+        buf.append(getattr(row, self.seq))
+        if len(buf) < self.n:
+            return ()
+        st["chunks"] = st.get("chunks", 0) + 1
+        st["buf"] = []
+        return [(*key, st["chunks"], s, True) for s in buf]
+
+    def finish(self, key, ctx):
+        buf = ctx.state.get("buf") or []
+        if not buf:
+            return ()
+        chunk = ctx.state.get("chunks", 0) + 1
+        return [(*key, chunk, s, False) for s in buf]

@@ -383,3 +383,21 @@ SELECT key, ws AS window_start, ws + 5000 AS window_end, line_id, value,
        CAST(row_number() OVER (PARTITION BY key, ws ORDER BY value DESC, line_id) AS INTEGER) AS rank
 FROM w WHERE value > med
 """
+
+
+def metric_running_sum_stream(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """``metric_running_sum`` as a stream over the raw lines, the per-key sum kept in the
+    state store. Returns the written output."""
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.processors import RunningFold
+    from eventlens.streaming.runner import StreamRun, run_to_completion
+
+    raw = stream_table(spark, folder, "metric_lines")
+    rows = raw.select("line_id", parse_metric_line(F.col("line")).alias("p")).where("p.valid").select(
+        "line_id", "p.key", F.col("p.value").cast("long").alias("value"))
+    out = rows.groupBy("key").transformWithStateInPandas(
+        RunningFold(["line_id"], "value", np.add, ["line_id", "key"], "running_total"),
+        "line_id long, key string, running_total long", "Append", "None")
+    run = run or StreamRun(spark, "metric-running-sum")
+    run_to_completion(out, run)
+    return spark.read.schema(out.schema).parquet(run.output)

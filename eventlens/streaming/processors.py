@@ -52,6 +52,38 @@ class RunningCount(StatefulProcessor):
         pass
 
 
+class RunningFold(StatefulProcessor):
+    """Per key, a running fold of ``value`` in ``order`` with a NumPy ufunc (``np.add``
+    for sums, ``np.minimum`` / ``np.maximum`` for extremes); the accumulator is kept in
+    the state store."""
+
+    def __init__(self, order: Sequence[str], value: str, ufunc: np.ufunc, out_cols: Sequence[str],
+                 name: str = "running"):
+        self.order = list(order)
+        self.value = value
+        self.ufunc = ufunc
+        self.out_cols = list(out_cols)
+        self.name = name
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", T.StructType([T.StructField("v", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(self.order, kind="stable")
+        folded = self.ufunc.accumulate(pdf[self.value].to_numpy(dtype=np.int64))
+        if self.acc.exists():
+            folded = self.ufunc(self.acc.get()[0], folded)
+        pdf[self.name] = folded
+        self.acc.update((int(folded[-1]),))
+        yield pdf[self.out_cols + [self.name]]
+
+    def close(self) -> None:
+        pass
+
+
 class EveryNMean(StatefulProcessor):
     """Per key, after every ``n`` rows in ``order`` emit their truncated integer mean
     (``group_no`` from 1) and start over; a partial group waits in state."""

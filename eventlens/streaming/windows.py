@@ -73,3 +73,26 @@ def sql_over_stream(spark, sql: str, **views: DataFrame) -> DataFrame:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def processing_time_counts_stream(df: DataFrame, keys: Sequence[str], size: str = "60 seconds",
+                                  name: str = "arrival_time") -> DataFrame:
+    """Rows per key and wall-clock window of arrival, for ``update`` mode: each
+    micro-batch emits the changed counts of the open windows."""
+    timed = df.withColumn(name, F.current_timestamp())
+    out = timed.groupBy(F.window(name, size).alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
+
+
+def late_window_sums_stream(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int, delay_ms: int,
+                            lateness_ms: int, value: str) -> DataFrame:
+    """Window sums that keep accepting late rows for ``lateness_ms`` after the window
+    closed, for ``update`` mode: every micro-batch that changes a window re-emits its
+    full sum. Spark keeps a window's state until the watermark (trailing by
+    ``delay_ms + lateness_ms``) passes its end, so this also emits early partial sums
+    and drops a row one micro-batch later than a per-row watermark would."""
+    timed = with_event_time(df, ts_ms, delay_ms + lateness_ms)
+    w = F.window("event_time", f"{size_ms} milliseconds")
+    out = timed.groupBy(w.alias("w"), *keys).agg(F.sum(F.col(value).cast("long")).alias("total"))
+    return out.select(*keys, F.unix_millis(F.col("w.start")).alias("window_start"),
+                      F.unix_millis(F.col("w.end")).alias("window_end"), "total")

@@ -260,3 +260,21 @@ def test_click_csv_copy_keeps_spaces(spark, tmp_path):
     spark.sql("INSERT INTO out_fixture SELECT url, user_name FROM click_fixture")
     got = sorted(tuple(r) for r in spark.table("out_fixture").collect())
     assert got == sorted((" " + url, u) for u, url, _ in rows)
+
+
+def test_processors_agree_with_plans(spark, sf_small):
+    from eventlens.operators.hooks import keyed_process
+    from eventlens.operators.stateful import ChunkBuffer, DeadlineAlert, FollowupTimer
+    from eventlens.plans import clicks, exports
+
+    pv = clicks.page_views(spark, sf_small)
+    follow = keyed_process(pv, ["user_name"], "ts", ["seq"], lambda: FollowupTimer(10_000),
+                           "user_name string, followup_ts long")
+    assert sorted(follow.collect()) == sorted(clicks.delayed_view_followups(spark, sf_small).collect())
+    alerts = keyed_process(pv, ["user_name"], "ts", ["seq"], lambda: DeadlineAlert(clicks.DEFAULT_DEADLINE_MS),
+                           "user_name string, alert_ts long")
+    assert sorted(alerts.collect()) == sorted(clicks.deadline_alerts(spark, sf_small).collect())
+    # Chunks follow arrival order (seq), not event time, so the rows are fed in seq order.
+    chunks = keyed_process(pv.withColumn("ts", F.col("seq")), ["feed"], "ts", [], lambda: ChunkBuffer(10),
+                           "feed string, chunk_no long, seq long, complete boolean")
+    assert sorted(chunks.collect()) == sorted(exports.buffered_chunk_sink(spark, sf_small).collect())

@@ -75,3 +75,40 @@ def test_every_n_partial_groups_survive_restart(spark, sf_small, tmp_path):
 
     out = _two_runs(spark, sf_small, tmp_path, "metric_lines", metrics.metric_every_n_avg_stream)
     assert_same(out, sf_small, metrics.METRIC_EVERY_N_AVG_SQL)
+
+
+def test_running_sum_state_survives_restart(spark, sf_small, tmp_path):
+    from eventlens.plans import metrics
+    from oracle import assert_same
+
+    out = _two_runs(spark, sf_small, tmp_path, "metric_lines", metrics.metric_running_sum_stream)
+    assert_same(out, sf_small, metrics.METRIC_RUNNING_SUM_SQL)
+
+
+def test_processing_time_and_late_sums_streams(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.runner import run_to_completion
+    from eventlens.streaming.windows import late_window_sums_stream, processing_time_counts_stream
+
+    stream = stream_table(spark, sf_small, "metric_lines")
+    run = StreamRun(spark, "proc-time", root=str(tmp_path / "pt"))
+    counts = processing_time_counts_stream(stream, ["line"])
+    q = counts.writeStream.outputMode("update").format("memory").queryName("pt_counts") \
+        .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    total = spark.table("pt_counts").agg(F.sum("cnt")).first()[0]
+    assert total == spark.read.parquet(os.path.join(sf_small, "metric_lines.parquet")).count()
+
+    rows = spark.createDataFrame([("k", t, 1) for t in (1000, 2000, 6000, 7000, 12000)], "key string, ts long, v int")
+    src = tmp_path / "late"
+    rows.write.parquet(str(src))
+    late_stream = spark.readStream.schema(rows.schema).parquet(str(src))
+    run2 = StreamRun(spark, "late", root=str(tmp_path / "late-run"))
+    sums = late_window_sums_stream(late_stream, ["key"], "ts", 5000, 3000, 2000, "v")
+    q = sums.writeStream.outputMode("update").format("memory").queryName("late_sums") \
+        .option("checkpointLocation", run2.checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = {r.window_start: r.total for r in spark.table("late_sums").collect()}
+    assert got == {0: 2, 5000: 2, 10000: 1}
