@@ -47,8 +47,9 @@ def split_routes(routed: DataFrame, names: Sequence[str], col: str = "route") ->
 
 
 def write_routes(routed: DataFrame, path: str, col: str = "route", fmt: str = "parquet") -> None:
-    """Write all routes in one pass, one sub-folder per route."""
-    routed.write.mode("overwrite").partitionBy(col).format(fmt).save(path)
+    """Write all routes in one pass, one sub-folder per route (``route=<name>``); read
+    them back with the routed schema so route names stay text."""
+    routed.write.mode("errorifexists").partitionBy(col).format(fmt).save(path)
 
 
 def partition_by_key(df: DataFrame, keys: Sequence[str], n: int | None = None) -> DataFrame:

@@ -256,10 +256,18 @@ SELECT seq, 1 AS field, url AS value FROM page_views
 
 
 def view_routing(spark: SparkSession, folder: str, users: tuple[str, str] = ROUTE_USERS) -> DataFrame:
-    """Each click with its route: ``<user>-pv`` for the two watched users, else ``main``."""
+    """Route each click to ``<user>-pv`` for the two watched users, else ``main``; every
+    route is written to its own output folder in one pass, and the outputs are read
+    back with their route."""
+    from eventlens.session import job_folder
+
     pv = page_views(spark, folder).select("seq", "user_name", "url", "ts")
     rules = [(F.col("user_name") == u, f"{u}-pv") for u in users]
-    return transform.route(pv, rules, "main").select("route", "seq", "user_name", "url", "ts")
+    routed = transform.route(pv, rules, "main")
+    path = job_folder(spark, "view-routes")
+    transform.write_routes(routed, path)
+    back = spark.read.schema(routed.schema).parquet(path)
+    return back.select("route", "seq", "user_name", "url", "ts")
 
 
 VIEW_ROUTING_SQL = """

@@ -89,3 +89,12 @@ def topic_write(df: DataFrame, servers: str, topic: str, value: Column, key: Col
         return out.writeStream.format("kafka").options(**opts).option("checkpointLocation", checkpoint).start()
     out.write.format("kafka").options(**opts).save()
     return None
+
+
+def topic_relay_stream(spark: SparkSession, servers: str, source: str, target: str, checkpoint: str,
+                       extra: Mapping[str, str] | None = None):
+    """Consume ``source`` from its earliest offsets and republish every value unchanged
+    to ``target``. The checkpoint records the consumed offsets, so a restarted relay
+    resumes after the last committed micro-batch (values may repeat, never vanish)."""
+    records = topic_read(spark, servers, [source], "earliest", streaming=True, extra=extra)
+    return topic_write(records, servers, target, F.col("value"), checkpoint=checkpoint)
