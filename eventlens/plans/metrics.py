@@ -170,7 +170,7 @@ def metric_every_n_avg_stream(spark: SparkSession, folder: str, n: int = 3, run=
     out = rows.groupBy("key").transformWithStateInPandas(
         EveryNMean(n, ["line_id"], "value", "key"), "key string, group_no long, avg_value long", "Append", "None")
     run = run or StreamRun(spark, "metric-every-n")
-    run_to_completion(out, run)
+    run_to_completion(out, run, stateful=True)
     return spark.read.schema(out.schema).parquet(run.output)
 
 
@@ -399,5 +399,5 @@ def metric_running_sum_stream(spark: SparkSession, folder: str, run=None) -> Dat
         RunningFold(["line_id"], "value", np.add, ["line_id", "key"], "running_total"),
         "line_id long, key string, running_total long", "Append", "None")
     run = run or StreamRun(spark, "metric-running-sum")
-    run_to_completion(out, run)
+    run_to_completion(out, run, stateful=True)
     return spark.read.schema(out.schema).parquet(run.output)

@@ -72,5 +72,5 @@ def streaming_word_count_stream(spark: SparkSession, folder: str, run=None) -> D
         "line_id long, position int, word string, running_count long", "Append", "None",
     )
     run = run or StreamRun(spark, "streaming-word-count")
-    run_to_completion(counted, run)
+    run_to_completion(counted, run, stateful=True)
     return spark.read.schema(counted.schema).parquet(run.output)

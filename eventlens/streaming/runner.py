@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,29 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.session import job_folder
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession, needed: bool = True):
+    """Start queries inside this block with the RocksDB state store, which stateful
+    processors (several state variables per key) require. The provider is recorded in
+    each query's checkpoint, so the session setting is restored right after start."""
+    if not needed:
+        yield
+        return
+    old = spark.conf.get(_PROVIDER_CONF, None)
+    spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(_PROVIDER_CONF)
+        else:
+            spark.conf.set(_PROVIDER_CONF, old)
+
+
 class StreamRun:
     """Folders of one streaming job: ``output`` for the results and ``checkpoint`` for
     progress and state. Reusing a ``StreamRun`` resumes the job."""
@@ -29,15 +53,17 @@ class StreamRun:
 
 def start(stream: DataFrame, run: StreamRun, *, fmt: str = "parquet", mode: str = "append",
           trigger: dict | None = None, options: dict | None = None,
-          partition_by: list[str] | None = None) -> StreamingQuery:
-    """Start writing ``stream`` to ``run.output`` in ``fmt`` with ``run.checkpoint``."""
+          partition_by: list[str] | None = None, stateful: bool = False) -> StreamingQuery:
+    """Start writing ``stream`` to ``run.output`` in ``fmt`` with ``run.checkpoint``.
+    ``stateful`` marks queries with stateful processors (RocksDB state store)."""
     w = stream.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", run.checkpoint)
     for k, v in (options or {}).items():
         w = w.option(k, v)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start(run.output)
+    with rocksdb_state(stream.sparkSession, stateful):
+        return w.start(run.output)
 
 
 def run_to_completion(stream: DataFrame, run: StreamRun, **kw) -> StreamingQuery:

@@ -29,10 +29,10 @@ def _stream_rows(spark, tmp_path, parts, columns, factory, keys, order, schema,
     _write(src, "part-000.parquet", parts[0], columns)
     stream = spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(src)
     out = keyed_process_stream(stream, keys, "ts", order, factory, schema, delay)
-    run_to_completion(out, run)
+    run_to_completion(out, run, stateful=True)
     for i, p in enumerate(parts[1:], start=1):
         _write(src, f"part-{i:03d}.parquet", p, columns)
-    run_to_completion(out, run)
+    run_to_completion(out, run, stateful=True)
     return spark.read.schema(out.schema).parquet(run.output)
 
 
