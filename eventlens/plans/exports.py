@@ -288,3 +288,17 @@ SELECT f[2] AS url, f[1] AS user_name FROM s
 WHERE len(f) = 3 AND regexp_full_match(regexp_replace(f[3], '^[ \t\r]+|[ \t\r]+$', '', 'g'), '-?[0-9]+')
   AND TRY_CAST(regexp_replace(f[3], '^[ \t\r]+|[ \t\r]+$', '', 'g') AS BIGINT) IS NOT NULL
 """
+
+
+def click_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The click CSV lines rejected by the validated ingest, with file name, line number
+    and text, for inspection and repair."""
+    raw = read_table(spark, folder, "click_lines")
+    parsed = raw.select("line_id", "file_name", "line_no", "line", parse_click_line(F.col("line")).alias("p"))
+    return parsed.where(~F.col("p.valid")).select("line_id", "file_name", "line_no", "line")
+
+
+CLICK_LINE_QUARANTINE_SQL = """
+SELECT line_id, file_name, line_no, line FROM click_lines
+WHERE line_id NOT IN (SELECT line_id FROM (""" + CLICK_LINE_VALIDATED_INGEST_SQL + """))
+"""

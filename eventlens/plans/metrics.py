@@ -401,3 +401,16 @@ def metric_running_sum_stream(spark: SparkSession, folder: str, run=None) -> Dat
     run = run or StreamRun(spark, "metric-running-sum")
     run_to_completion(out, run, stateful=True)
     return spark.read.schema(out.schema).parquet(run.output)
+
+
+def metric_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw socket lines that do not parse as ``key,ts,value``, with their receive
+    order and time, for inspection and replay. Together with the typed rows they make up
+    every input line."""
+    parsed = parsed_metric_lines(spark, folder)
+    return parsed.where(~F.col("valid")).select("line_id", "received_at", "line")
+
+
+METRIC_LINE_QUARANTINE_SQL = _VALID + """
+SELECT line_id, received_at, line FROM metric_lines WHERE line_id NOT IN (SELECT line_id FROM v)
+"""
