@@ -15,7 +15,8 @@ EDGE_BLANK_PATTERN = r"^[ \t\r]+|[ \t\r]+$"
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:
-    """All fields of a line, keeping empty ones (``split`` with limit -1)."""
+    """All fields of a line, keeping empty ones (``split`` with limit -1). Read fields
+    with ``F.get``, which gives null past the end instead of failing."""
     return F.split(line, sep, -1)
 
 
@@ -42,7 +43,7 @@ def parse_metric_line(line: Column) -> Column:
     ``value``, each number being an optional '-' and digits.
     """
     parts = split_fields(line)
-    key, ts_txt, val_txt = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    key, ts_txt, val_txt = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     three = F.size(parts) == 3
     ts = F.when(three, strict_integer(ts_txt, "bigint"))
     value = F.when(three, strict_integer(val_txt, "int"))
@@ -61,9 +62,9 @@ def parse_click_line(line: Column) -> Column:
     and a BIGINT ``ts``."""
     parts = split_fields(line)
     three = F.size(parts) == 3
-    user = trim_controls(parts.getItem(0))
-    url = trim_controls(parts.getItem(1))
-    ts = F.when(three, strict_integer(trim_controls(parts.getItem(2)), "bigint"))
+    user = trim_controls(F.get(parts, 0))
+    url = trim_controls(F.get(parts, 1))
+    ts = F.when(three, strict_integer(trim_controls(F.get(parts, 2)), "bigint"))
     valid = three & (F.length(user) > 0) & (F.length(url) > 0) & ts.isNotNull()
     return F.struct(
         F.coalesce(valid, F.lit(False)).alias("valid"),
@@ -79,12 +80,12 @@ def parse_click_csv_fields(line: Column) -> Column:
     A struct of (valid, user_name, url, ts)."""
     parts = split_fields(line)
     three = F.size(parts) == 3
-    ts = F.when(three, strict_integer(trim_blanks(parts.getItem(2)), "bigint"))
+    ts = F.when(three, strict_integer(trim_blanks(F.get(parts, 2)), "bigint"))
     valid = three & ts.isNotNull()
     return F.struct(
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, parts.getItem(0)).alias("user_name"),
-        F.when(valid, parts.getItem(1)).alias("url"),
+        F.when(valid, F.get(parts, 0)).alias("user_name"),
+        F.when(valid, F.get(parts, 1)).alias("url"),
         F.when(valid, ts).alias("ts"),
     )
 

@@ -43,9 +43,9 @@ def parse_event(text: Column) -> Column:
     def g(i: int) -> Column:
         return F.regexp_extract(text, EVENT_PATTERN, i)
 
-    day_ms = F.unix_date(F.to_date(g(3), "yyyy-MM-dd")).cast("long") * 86_400_000
-    clock_ms = g(4).cast("long") * 3_600_000 + g(5).cast("long") * 60_000 + g(6).cast("long") * 1000
-    frac_ms = F.rpad(g(7), 3, "0").cast("long")
+    day_ms = F.unix_date(F.try_to_date(g(3), "yyyy-MM-dd")).cast("long") * 86_400_000
+    clock_ms = g(4).try_cast("long") * 3_600_000 + g(5).try_cast("long") * 60_000 + g(6).try_cast("long") * 1000
+    frac_ms = F.rpad(g(7), 3, "0").try_cast("long")
     return F.struct(
         F.when(ok, g(1)).alias("user_name"),
         F.when(ok, g(2)).alias("url"),

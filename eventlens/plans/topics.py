@@ -68,11 +68,11 @@ def decoded_clicks(spark: SparkSession, folder: str) -> DataFrame:
     rec = topic_records(spark, folder).where(F.col("topic").isin(*CLICK_TOPICS))
     text = F.decode("value", "UTF-8")
     parts = F.split(text, ", ", -1)
-    app_ts = strict_integer(parts.getItem(2), "bigint")
+    app_ts = strict_integer(F.get(parts, 2), "bigint")
     ev = parse_event(text)
     decoded = rec.select(
         F.when(F.col("topic") == "clicks", ev["user_name"])
-        .when(F.size(parts) == 3, parts.getItem(0)).alias("user_name"),
+        .when(F.size(parts) == 3, F.get(parts, 0)).alias("user_name"),
         F.when(F.col("topic") == "clicks", ev["ts"]).when(F.size(parts) == 3, app_ts).alias("ts"),
     )
     return decoded.where(F.col("user_name").isNotNull() & F.col("ts").isNotNull())

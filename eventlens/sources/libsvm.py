@@ -17,9 +17,11 @@ def parse_libsvm(lines: DataFrame, num_features: int, line: str = "line", keep:
     tokens = F.split(text, " +")
     pairs = F.transform(
         F.slice(tokens, 2, 1 << 20),
-        lambda t: F.struct(F.split(t, ":")[0].cast("int").alias("i"), F.split(t, ":")[1].cast("double").alias("v")),
+        lambda t: F.struct(F.get(F.split(t, ":"), 0).try_cast("int").alias("i"),
+                           F.get(F.split(t, ":"), 1).try_cast("double").alias("v")),
     )
-    staged = data.select(*keep, tokens[0].cast("double").alias("label"), F.map_from_entries(pairs).alias("__kv"))
+    staged = data.select(*keep, F.get(tokens, 0).try_cast("double").alias("label"),
+                         F.map_from_entries(F.filter(pairs, lambda e: e["i"].isNotNull())).alias("__kv"))
     cols = [F.coalesce(F.col("__kv")[i], F.lit(0.0)).alias(f"__f{i}") for i in range(1, num_features + 1)]
     wide = staged.select(*keep, "label", *cols)
     assembler = VectorAssembler(inputCols=[f"__f{i}" for i in range(1, num_features + 1)], outputCol="features")
