@@ -3,7 +3,7 @@ bad lines can be quarantined instead of failing the job or turning into silent n
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by ASCII digits, nothing else.
@@ -36,58 +36,55 @@ def trim_blanks(text: Column) -> Column:
     return F.regexp_replace(text, EDGE_BLANK_PATTERN, "")
 
 
-def parse_metric_line(line: Column) -> Column:
-    """``key,ts,value`` with nothing trimmed: a struct of (valid, key, ts, value).
-
-    Valid means exactly three fields, a non-empty key, a BIGINT ``ts`` and an INT
-    ``value``, each number being an optional '-' and digits.
-    """
-    parts = split_fields(line)
-    key, ts_txt, val_txt = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    three = F.size(parts) == 3
-    ts = F.when(three, strict_integer(ts_txt, "bigint"))
-    value = F.when(three, strict_integer(val_txt, "int"))
-    valid = three & (F.length(key) > 0) & ts.isNotNull() & value.isNotNull()
-    return F.struct(
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, key).alias("key"),
-        F.when(valid, ts).alias("ts"),
-        F.when(valid, value).alias("value"),
-    )
-
-
-def parse_click_line(line: Column) -> Column:
-    """``user_name, url, ts`` with every field trimmed of U+0000 to U+0020: a struct of
-    (valid, user_name, url, ts). Valid means exactly three fields, non-empty user and URL
-    and a BIGINT ``ts``."""
-    parts = split_fields(line)
-    three = F.size(parts) == 3
-    user = trim_controls(F.get(parts, 0))
-    url = trim_controls(F.get(parts, 1))
-    ts = F.when(three, strict_integer(trim_controls(F.get(parts, 2)), "bigint"))
-    valid = three & (F.length(user) > 0) & (F.length(url) > 0) & ts.isNotNull()
-    return F.struct(
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, user).alias("user_name"),
-        F.when(valid, url).alias("url"),
-        F.when(valid, ts).alias("ts"),
-    )
-
-
-def parse_click_csv_fields(line: Column) -> Column:
-    """The raw CSV reading of a click line: fields exactly as between the commas (leading
-    spaces kept) and the ``ts`` field as an integer after removing blanks at its ends.
-    A struct of (valid, user_name, url, ts)."""
-    parts = split_fields(line)
-    three = F.size(parts) == 3
-    ts = F.when(three, strict_integer(trim_blanks(F.get(parts, 2)), "bigint"))
-    valid = three & ts.isNotNull()
-    return F.struct(
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, F.get(parts, 0)).alias("user_name"),
-        F.when(valid, F.get(parts, 1)).alias("url"),
-        F.when(valid, ts).alias("ts"),
-    )
+def _split_once(df: DataFrame, line: str, n: int, sep: str = ",") -> DataFrame:
+    """Split ``line`` once into its own column, then take the first ``n`` fields and the
+    field count; later expressions read these columns instead of splitting again."""
+    staged = df.withColumn("__fields", split_fields(F.col(line), sep))
+    cols = [F.size("__fields").alias("__n")] + [F.get("__fields", i).alias(f"__f{i}") for i in range(n)]
+    return staged.select("*", *cols).drop("__fields")
+
+
+def _finish(df: DataFrame, valid: Column, out: dict[str, Column], n: int) -> DataFrame:
+    valid = F.coalesce(valid, F.lit(False))
+    staged = df.withColumn("valid", valid)
+    cols = [F.when(F.col("valid"), c).alias(name) for name, c in out.items()]
+    return staged.select("*", *cols).drop("__n", *[f"__f{i}" for i in range(n)])
+
+
+def with_metric_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``valid``, ``key``, ``ts`` and ``value`` parsed from ``key,ts,value`` lines,
+    nothing trimmed. Valid means exactly three fields, a non-empty key, a BIGINT ``ts``
+    and an INT ``value``, each number an optional '-' and digits; the parsed columns
+    are null on invalid lines."""
+    s = _split_once(df, line, 3)
+    s = s.withColumn("__ts", strict_integer(F.col("__f1"), "bigint")).withColumn(
+        "__value", strict_integer(F.col("__f2"), "int"))
+    valid = (F.col("__n") == 3) & (F.length("__f0") > 0) & F.col("__ts").isNotNull() & F.col("__value").isNotNull()
+    out = _finish(s, valid, {"key": F.col("__f0"), "ts": F.col("__ts"), "value": F.col("__value")}, 3)
+    return out.drop("__ts", "__value")
+
+
+def with_click_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``valid``, ``user_name``, ``url`` and ``ts`` parsed from ``user_name, url, ts``
+    lines with every field trimmed of U+0000 to U+0020. Valid means exactly three
+    fields, a non-empty user and URL and a BIGINT ``ts``."""
+    s = _split_once(df, line, 3)
+    s = s.select("*", trim_controls(F.col("__f0")).alias("__user"), trim_controls(F.col("__f1")).alias("__url"),
+                 strict_integer(trim_controls(F.col("__f2")), "bigint").alias("__ts"))
+    valid = (F.col("__n") == 3) & (F.length("__user") > 0) & (F.length("__url") > 0) & F.col("__ts").isNotNull()
+    out = _finish(s, valid, {"user_name": F.col("__user"), "url": F.col("__url"), "ts": F.col("__ts")}, 3)
+    return out.drop("__user", "__url", "__ts")
+
+
+def with_click_csv_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add the raw CSV reading of click lines: ``user_name`` and ``url`` exactly as
+    between the commas (leading spaces kept) and ``ts`` as an integer after removing
+    blanks at its ends; ``valid`` means three fields and a BIGINT ``ts``."""
+    s = _split_once(df, line, 3)
+    s = s.withColumn("__ts", strict_integer(trim_blanks(F.col("__f2")), "bigint"))
+    valid = (F.col("__n") == 3) & F.col("__ts").isNotNull()
+    out = _finish(s, valid, {"user_name": F.col("__f0"), "url": F.col("__f1"), "ts": F.col("__ts")}, 3)
+    return out.drop("__ts")
 
 
 def utc_date_of_ms(ts: Column) -> Column:

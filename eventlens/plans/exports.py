@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.parsing import parse_click_csv_fields, parse_click_line, utc_date_of_ms
+from eventlens.functions.parsing import utc_date_of_ms, with_click_csv_fields, with_click_fields
 from eventlens.functions.render import render_event
 from eventlens.operators import running
 from eventlens.plans.clicks import FILTER_USER, page_views, user_click_changelog
@@ -235,11 +235,11 @@ def click_line_validated_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, trimmed clicks from CSV lines, written as Parquet partitioned by event date;
     bad lines go to a quarantine table with file name, line number and text."""
     raw = read_table(spark, folder, "click_lines")
-    parsed = raw.select("line_id", "file_name", "line_no", "line", parse_click_line(F.col("line")).alias("p"))
-    files.write_table(parsed.where(~F.col("p.valid")).select("file_name", "line_no", "line"), spark,
+    parsed = with_click_fields(raw.select("line_id", "file_name", "line_no", "line"))
+    files.write_table(parsed.where(~F.col("valid")).select("file_name", "line_no", "line"), spark,
                       "click-quarantine")
-    good = parsed.where("p.valid").select("line_id", "p.user_name", "p.url", "p.ts",
-                                          utc_date_of_ms(F.col("p.ts")).alias("event_date"))
+    good = parsed.where("valid").select("line_id", "user_name", "url", "ts",
+                                        utc_date_of_ms(F.col("ts")).alias("event_date"))
     out = files.write_table(good, spark, "clicks-by-date", partition_by=["event_date"])
     return out.select("line_id", "user_name", "url", "ts", "event_date")
 
@@ -264,12 +264,12 @@ def click_csv_table_copy(spark: SparkSession, folder: str) -> DataFrame:
     the output table.
     """
     raw = read_table(spark, folder, "click_lines")
-    parsed = raw.select("file_name", "line_no", "line", parse_click_csv_fields(F.col("line")).alias("p"))
-    files.write_table(parsed.where(~F.col("p.valid")).select("file_name", "line_no", "line"), spark,
+    parsed = with_click_csv_fields(raw.select("file_name", "line_no", "line"))
+    files.write_table(parsed.where(~F.col("valid")).select("file_name", "line_no", "line"), spark,
                       "click-csv-quarantine")
     tag = uuid.uuid4().hex[:8]
     click_table, out_table = f"click_table_{tag}", f"out_table_{tag}"
-    clicks_df = parsed.where("p.valid").select("p.user_name", "p.url", "p.ts")
+    clicks_df = parsed.where("valid").select("user_name", "url", "ts")
     files.conform(clicks_df, CLICK_CSV_SCHEMA).createOrReplaceTempView(click_table)
     out_path = os.path.join(job_folder(spark, "click-csv-copy"), "out")
     files.declare_csv_output_table(spark, out_table, out_path, CLICK_CSV_OUT_SCHEMA)
@@ -294,8 +294,8 @@ def click_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The click CSV lines rejected by the validated ingest, with file name, line number
     and text, for inspection and repair."""
     raw = read_table(spark, folder, "click_lines")
-    parsed = raw.select("line_id", "file_name", "line_no", "line", parse_click_line(F.col("line")).alias("p"))
-    return parsed.where(~F.col("p.valid")).select("line_id", "file_name", "line_no", "line")
+    parsed = with_click_fields(raw.select("line_id", "file_name", "line_no", "line"))
+    return parsed.where(~F.col("valid")).select("line_id", "file_name", "line_no", "line")
 
 
 CLICK_LINE_QUARANTINE_SQL = """

@@ -1,7 +1,7 @@
 """Jobs over ``metric_lines``: raw socket lines ``key,ts,value`` with their receive
 order (``line_id``) and receive time.
 
-Only valid lines count (see ``parse_metric_line``); arrival order is ``line_id``.
+Only valid lines count (see ``with_metric_fields``); arrival order is ``line_id``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.parsing import parse_metric_line
+from eventlens.functions.parsing import with_metric_fields
 from eventlens.operators import hooks, running
 from eventlens.operators.prefix import arrival_watermark, prefix_aggregate
 from eventlens.operators.windows import assign_windows, not_late, session_summary
@@ -21,9 +21,7 @@ from eventlens.sources.tables import read_table
 def parsed_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line with its parse result (``valid``, ``key``, ``ts``, ``value``)."""
     raw = read_table(spark, folder, "metric_lines")
-    return raw.select("line_id", "received_at", "line", parse_metric_line(F.col("line")).alias("p")).select(
-        "line_id", "received_at", "line", "p.*"
-    )
+    return with_metric_fields(raw.select("line_id", "received_at", "line"))
 
 
 def metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,8 +163,7 @@ def metric_every_n_avg_stream(spark: SparkSession, folder: str, n: int = 3, run=
     from eventlens.streaming.runner import StreamRun, run_to_completion
 
     raw = stream_table(spark, folder, "metric_lines")
-    rows = raw.select("line_id", parse_metric_line(F.col("line")).alias("p")).where("p.valid").select(
-        "line_id", "p.key", "p.value")
+    rows = with_metric_fields(raw.select("line_id", "line")).where("valid").select("line_id", "key", "value")
     out = rows.groupBy("key").transformWithStateInPandas(
         EveryNMean(n, ["line_id"], "value", "key"), "key string, group_no long, avg_value long", "Append", "None")
     run = run or StreamRun(spark, "metric-every-n")
@@ -393,8 +390,8 @@ def metric_running_sum_stream(spark: SparkSession, folder: str, run=None) -> Dat
     from eventlens.streaming.runner import StreamRun, run_to_completion
 
     raw = stream_table(spark, folder, "metric_lines")
-    rows = raw.select("line_id", parse_metric_line(F.col("line")).alias("p")).where("p.valid").select(
-        "line_id", "p.key", F.col("p.value").cast("long").alias("value"))
+    rows = with_metric_fields(raw.select("line_id", "line")).where("valid").select(
+        "line_id", "key", F.col("value").cast("long").alias("value"))
     out = rows.groupBy("key").transformWithStateInPandas(
         RunningFold(["line_id"], "value", np.add, ["line_id", "key"], "running_total"),
         "line_id long, key string, running_total long", "Append", "None")

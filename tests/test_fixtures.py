@@ -4,7 +4,7 @@ lateness classes and timer edge cases."""
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventlens.functions.parsing import parse_click_csv_fields, parse_click_line, parse_metric_line
+from eventlens.functions.parsing import with_click_csv_fields, with_click_fields, with_metric_fields
 from eventlens.functions.render import parse_event, render_event
 from eventlens.functions.tokens import line_tokens
 from eventlens.operators import joins, running, stateful, transform
@@ -218,16 +218,16 @@ def test_line_parsers(spark):
     # Made-up raw lines for the parsers, with deliberate defects.
     lines = ["orion,1000,5", "orion,1000, 5", "orion,1000,n/a", ",1,2", "a,1,99999999999", "a,1,2,3", "LYRA,-5,-7"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    got = [tuple(r.p) for r in df.select(parse_metric_line(F.col("line")).alias("p")).collect()]
+    got = [(r.valid, r.key, r.ts, r.value) for r in with_metric_fields(df).collect()]
     assert got == [(True, "orion", 1000, 5), (False, None, None, None), (False, None, None, None),
                    (False, None, None, None), (False, None, None, None), (False, None, None, None),
                    (True, "LYRA", -5, -7)]
     clines = ["Mary, ./home, 1000", "Bob,./cart,\t2000\r", " , ./x, 1", "a, b, 1e3", "a, b"]
     df = spark.createDataFrame([(x,) for x in clines], "line string")
-    got = [tuple(r.p) for r in df.select(parse_click_line(F.col("line")).alias("p")).collect()]
+    got = [(r.valid, r.user_name, r.url, r.ts) for r in with_click_fields(df).collect()]
     assert got == [(True, "Mary", "./home", 1000), (True, "Bob", "./cart", 2000), (False, None, None, None),
                    (False, None, None, None), (False, None, None, None)]
-    raw = [tuple(r.p) for r in df.select(parse_click_csv_fields(F.col("line")).alias("p")).collect()]
+    raw = [(r.valid, r.user_name, r.url, r.ts) for r in with_click_csv_fields(df).collect()]
     assert raw[0] == (True, "Mary", " ./home", 1000) and raw[2] == (True, " ", " ./x", 1)
 
 
@@ -254,8 +254,8 @@ def test_click_csv_copy_keeps_spaces(spark, tmp_path):
             ("Bob", "./home", 8000), ("Bob", "./prod?id=10", 9000), ("Mary", "./home", 11000),
             ("Bob", "./cart", 13000), ("Bob", "./cart", 15000)]
     lines = spark.createDataFrame([(f"{u}, {url}, {ts}",) for u, url, ts in rows], "line string")
-    parsed = lines.select(parse_click_csv_fields(F.col("line")).alias("p")).where("p.valid")
-    parsed.select("p.user_name", "p.url").createOrReplaceTempView("click_fixture")
+    parsed = with_click_csv_fields(lines).where("valid")
+    parsed.select("user_name", "url").createOrReplaceTempView("click_fixture")
     declare_csv_output_table(spark, "out_fixture", str(tmp_path / "out"), CLICK_CSV_OUT_SCHEMA)
     spark.sql("INSERT INTO out_fixture SELECT url, user_name FROM click_fixture")
     got = sorted(tuple(r) for r in spark.table("out_fixture").collect())
