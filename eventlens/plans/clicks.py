@@ -399,3 +399,19 @@ WITH g AS (SELECT user_name, ts,
 s AS (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT user_name, min(ts) AS burst_start, max(ts) + 10000 AS idle_at, count(*) AS clicks FROM s GROUP BY user_name, sid
 """
+
+
+def user_click_changelog_stream(spark: SparkSession, folder: str, run=None) -> DataFrame:
+    """``user_click_changelog`` computed as a stream over the click feed, per-user counts
+    and change numbers kept in the state store. Returns the written changes."""
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.processors import CountChangelog
+    from eventlens.streaming.runner import StreamRun, run_to_completion
+
+    stream = stream_table(spark, folder, "page_views").select("seq", "user_name", "url")
+    changes = stream.groupBy("user_name").transformWithStateInPandas(
+        CountChangelog(["seq"], "url", "user_name"), "user_name string, change_no long, op string, cnt long",
+        "Append", "None")
+    run = run or StreamRun(spark, "user-click-changelog")
+    run_to_completion(changes, run, stateful=True)
+    return spark.read.schema(changes.schema).parquet(run.output)

@@ -84,6 +84,47 @@ class RunningFold(StatefulProcessor):
         pass
 
 
+class CountChangelog(StatefulProcessor):
+    """Per key, the running count of non-null ``col`` as changes: ``+I`` for the key's
+    first row, then ``-U`` (old count) and ``+U`` (new count) for every row that changes
+    it. ``change_no`` numbers the key's changes; count and number live in state."""
+
+    def __init__(self, order: Sequence[str], col: str, key_col: str):
+        self.order = list(order)
+        self.col = col
+        self.key_col = key_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = T.StructType([T.StructField("cnt", T.LongType()), T.StructField("changes", T.LongType())])
+        self.state = handle.getValueState("log", schema)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _rows(rows)
+        if pdf.empty:
+            return
+        has = pdf.sort_values(self.order, kind="stable")[self.col].notna().to_numpy()
+        cnt, changes = self.state.get() if self.state.exists() else (None, 0)
+        out_no, out_op, out_cnt = [], [], []
+        for present in has:
+            if cnt is None:
+                cnt = int(present)
+                changes += 1
+                out_no.append(changes), out_op.append("+I"), out_cnt.append(cnt)
+            elif present:
+                out_no += [changes + 1, changes + 2]
+                out_op += ["-U", "+U"]
+                out_cnt += [cnt, cnt + 1]
+                cnt += 1
+                changes += 2
+        self.state.update((cnt, changes))
+        if out_no:
+            yield pd.DataFrame({self.key_col: [key[0]] * len(out_no), "change_no": np.array(out_no, dtype=np.int64),
+                                "op": out_op, "cnt": np.array(out_cnt, dtype=np.int64)})
+
+    def close(self) -> None:
+        pass
+
+
 class EveryNMean(StatefulProcessor):
     """Per key, after every ``n`` rows in ``order`` emit their truncated integer mean
     (``group_no`` from 1) and start over; a partial group waits in state."""

@@ -112,3 +112,11 @@ def test_processing_time_and_late_sums_streams(spark, sf_small, tmp_path):
     q.awaitTermination()
     got = {r.window_start: r.total for r in spark.table("late_sums").collect()}
     assert got == {0: 2, 5000: 2, 10000: 1}
+
+
+def test_changelog_stream_survives_restart(spark, sf_small, tmp_path):
+    from eventlens.plans import clicks
+    from oracle import assert_same
+
+    out = _two_runs(spark, sf_small, tmp_path, "page_views", clicks.user_click_changelog_stream)
+    assert_same(out, sf_small, clicks.USER_CLICK_CHANGELOG_SQL)
