@@ -32,12 +32,14 @@ def band_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str,
     plus the band check, and every pair is found exactly once. Hot keys are spread over
     their time buckets. Column names are prefixed ``l_`` and ``r_``.
     """
+    # Any width of at least ``within_ms`` keeps partners in adjacent buckets.
+    width = F.lit(max(int(within_ms), 1))
     lb = left.select(*keys, *[F.col(c).alias(f"l_{c}") for c in left.columns if c not in keys])
-    lb = lb.withColumn("__b", F.floor(F.col(f"l_{ts}") / F.lit(within_ms)).cast("long"))
+    lb = lb.withColumn("__b", F.floor(F.col(f"l_{ts}") / width).cast("long"))
     rb = right.select(*keys, *[F.col(c).alias(f"r_{c}") for c in right.columns if c not in keys])
     rb = rb.withColumn("__b", F.explode(F.sequence(
-        F.floor(F.col(f"r_{ts}") / F.lit(within_ms)).cast("long") - 1,
-        F.floor(F.col(f"r_{ts}") / F.lit(within_ms)).cast("long") + 1,
+        F.floor(F.col(f"r_{ts}") / width).cast("long") - 1,
+        F.floor(F.col(f"r_{ts}") / width).cast("long") + 1,
     )))
     pairs = lb.join(rb, on=[*keys, "__b"], how="inner")
     return pairs.where(F.abs(F.col(f"r_{ts}") - F.col(f"l_{ts}")) <= within_ms).drop("__b")

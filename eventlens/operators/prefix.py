@@ -5,9 +5,11 @@ so one key holding a third of the data stalls the job. Here the order column is
 ranges ("buckets"):
 
 1. inside each (key, bucket) a window computes the local running value;
-2. the same partitioning yields one total per (key, bucket) without another shuffle;
+2. a map-side combined aggregate gives one total per (key, bucket), a table far
+   smaller than the input;
 3. a window over that small table gives, per bucket, the total of all earlier buckets;
-4. a join on (key, bucket) adds that carry-in to every row.
+4. a join on (key, bucket) adds that carry-in to every row (adaptive execution
+   broadcasts the small side when its measured size allows).
 
 Only associative aggregates are allowed (count, sum, min, max, first by order), so the
 result equals the single-window definition exactly.
@@ -115,8 +117,8 @@ def prefix_aggregate(
     for name, (kind, c) in specs.items():
         staged = staged.withColumn(local_names[name], local_expr(kind, _col(c)).over(w))
 
-    # Per-bucket totals come from the windowed rows, which are already partitioned by
-    # (keys, bucket), so this aggregate needs no exchange of the large side.
+    # Per-bucket totals: a partial (map-side) aggregate, so only one row per
+    # (key, bucket) and task is shuffled.
     total_names = {name: f"__total_{i}" for i, name in enumerate(specs)}
     totals = staged.groupBy(*keys, b).agg(
         *[local_expr(kind, _col(c)).alias(total_names[name]) for name, (kind, c) in specs.items()]

@@ -52,13 +52,21 @@ def session_counts_stream(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms
                       F.unix_millis(F.col("s.end")).alias("session_end"), "cnt")
 
 
-def top_n_per_window_stream(counts: DataFrame, item: str, n: int, count: str = "cnt") -> DataFrame:
+def top_n_per_window_stream(counts: DataFrame, item: str, n: int, count: str = "cnt",
+                             buckets: int = 64) -> DataFrame:
     """The ``n`` most counted items of each closed window, from a stream of windowed
-    counts made with ``keep_window=True`` in append mode. Only (count, item) pairs are
-    gathered per window and the result is cut to ``n`` before it is exploded."""
-    ranked = counts.groupBy("window").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col(count)).alias("neg"), F.col(item).alias("item")))),
-                1, n).alias("top")
+    counts made with ``keep_window=True`` in append mode.
+
+    Items are first ranked within ``buckets`` hash buckets per window, so no single group
+    gathers all items of a busy window; the final ranking per window sees at most
+    ``buckets * n`` entries. Ties go to the smaller item.
+    """
+    ranked_entry = F.struct((-F.col(count)).alias("neg"), F.col(item).alias("item"))
+    pre = counts.groupBy("window", F.pmod(F.xxhash64(item), F.lit(buckets)).alias("__b")).agg(
+        F.slice(F.sort_array(F.collect_list(ranked_entry)), 1, n).alias("top")
+    )
+    ranked = pre.groupBy("window").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, n).alias("top")
     )
     exploded = ranked.select(F.unix_millis(F.col("window.start")).alias("window_start"),
                              F.unix_millis(F.col("window.end")).alias("window_end"),
