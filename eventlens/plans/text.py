@@ -59,18 +59,36 @@ SELECT line_id, CAST(position AS INTEGER) AS position, word,
 
 
 def streaming_word_count_stream(spark: SparkSession, folder: str, run=None) -> DataFrame:
-    """The running word count computed as a stream over the text lines: per-word counts
-    are kept in the state store, so a restarted job continues the counts. Returns the
-    written output."""
+    """The running word count computed as a stream over the text lines.
+
+    Each micro-batch counts its own occurrences with the parallel running-count plan and
+    adds, per word, the count of all earlier micro-batches, read from a versioned table
+    of word counts; the batch's rows and the new counts are written under the batch id,
+    so a replayed batch rewrites the same files and a restarted job continues the
+    counts. Returns the written output.
+    """
+    import os
+
     from eventlens.sources.tables import stream_table
-    from eventlens.streaming.processors import RunningCount
-    from eventlens.streaming.runner import StreamRun, run_to_completion
+    from eventlens.streaming.runner import KeyedSnapshotTable, StreamRun, run_batches
 
-    occ = word_occurrences(stream_table(spark, folder, "text_lines"))
-    counted = occ.groupBy("word").transformWithStateInPandas(
-        RunningCount(["line_id", "position"], ["line_id", "position", "word"]),
-        "line_id long, position int, word string, running_count long", "Append", "None",
-    )
     run = run or StreamRun(spark, "streaming-word-count")
-    run_to_completion(counted, run, stateful=True)
-    return spark.read.schema(counted.schema).parquet(run.output)
+    counts = KeyedSnapshotTable(spark, os.path.join(run.root, "word-counts"), ["word"])
+    schema = "line_id long, position int, word string, running_count long"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        occ = word_occurrences(batch)
+        counted = prefix_aggregate(occ, ["word"], ["line_id", "position"], {"__n": ("count", F.lit(1))})
+        prev = counts.before(batch_id)
+        running = F.col("__n")
+        if prev is not None:
+            counted = counted.join(prev.withColumnRenamed("cnt", "__prev"), on="word", how="left")
+            running = running + F.coalesce(F.col("__prev"), F.lit(0))
+        path = os.path.join(run.output, f"batch={batch_id}")
+        counted.select("line_id", "position", "word", running.alias("running_count")).write.mode(
+            "overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        counts.apply(written.groupBy("word").agg(F.max("running_count").alias("cnt")), None, batch_id)
+
+    run_batches(stream_table(spark, folder, "text_lines"), run, apply)
+    return spark.read.schema(schema).parquet(run.output).select("line_id", "position", "word", "running_count")

@@ -135,13 +135,19 @@ class KeyedSnapshotTable:
             return None
         return self.spark.read.parquet(os.path.join(self.path, f"v{done[-1]:012d}"))
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The latest snapshot written by an earlier micro-batch, if any."""
+        earlier = [v for v in self._done() if v < batch_id]
+        if not earlier:
+            return None
+        return self.spark.read.parquet(os.path.join(self.path, f"v{earlier[-1]:012d}"))
+
     def apply(self, upserts: DataFrame, deletes: DataFrame | None, batch_id: int) -> None:
         """Write snapshot ``batch_id``: the latest earlier snapshot minus the keys in
         ``deletes`` and ``upserts``, plus ``upserts``."""
-        prev_versions = [v for v in self._done() if v < batch_id]
+        prev = self.before(batch_id)
         new = upserts
-        if prev_versions:
-            prev = self.spark.read.parquet(os.path.join(self.path, f"v{prev_versions[-1]:012d}"))
+        if prev is not None:
             gone = upserts.select(*self.keys)
             if deletes is not None:
                 gone = gone.unionByName(deletes.select(*self.keys))
