@@ -155,20 +155,56 @@ FROM r GROUP BY 1, 2 HAVING count(*) = 3
 
 
 def metric_every_n_avg_stream(spark: SparkSession, folder: str, n: int = 3, run=None) -> DataFrame:
-    """``metric_every_n_avg`` as a stream over the raw lines: partial groups wait in the
-    state store, so a stopped and restarted job completes them. Returns the written
-    output."""
+    """``metric_every_n_avg`` as a stream over the raw lines.
+
+    Per key, the state is the number of groups already emitted and the count and sum of
+    the rows of the unfinished group, kept in a versioned table. Each micro-batch
+    numbers its rows per key with the parallel running-count plan, continues the
+    groups from that state, emits the completed ones and writes the new state under the
+    batch id, so replays are idempotent and a restart completes the waiting groups.
+    Returns the written output.
+    """
+    import os
+
     from eventlens.sources.tables import stream_table
-    from eventlens.streaming.processors import EveryNMean
-    from eventlens.streaming.runner import StreamRun, run_to_completion
+    from eventlens.streaming.runner import KeyedSnapshotTable, StreamRun, run_batches
 
-    raw = stream_table(spark, folder, "metric_lines")
-    rows = with_metric_fields(raw.select("line_id", "line")).where("valid").select("line_id", "key", "value")
-    out = rows.groupBy("key").transformWithStateInPandas(
-        EveryNMean(n, ["line_id"], "value", "key"), "key string, group_no long, avg_value long", "Append", "None")
     run = run or StreamRun(spark, "metric-every-n")
-    run_to_completion(out, run, stateful=True)
-    return spark.read.schema(out.schema).parquet(run.output)
+    state = KeyedSnapshotTable(spark, os.path.join(run.root, "partial-groups"), ["key"])
+    schema = "key string, group_no long, avg_value long"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = with_metric_fields(batch.select("line_id", "line")).where("valid").select(
+            "line_id", "key", F.col("value").cast("long").alias("value"))
+        numbered = running.running_count(rows, ["key"], ["line_id"], "__rn")
+        prev = state.before(batch_id)
+        if prev is not None:
+            numbered = numbered.join(prev, on="key", how="left")
+        else:
+            numbered = numbered.select("*", *[F.lit(None).cast("long").alias(c) for c in ("done", "pn", "ps")])
+        done, pn, ps = (F.coalesce(F.col(c), F.lit(0)) for c in ("done", "pn", "ps"))
+        numbered = numbered.withColumn("group_no", done + F.floor((pn + F.col("__rn") - 1) / n).cast("long") + 1)
+        first_open = F.col("group_no") == done + 1
+        grouped = numbered.groupBy("key", "group_no").agg(
+            (F.count(F.lit(1)) + F.max(F.when(first_open, pn).otherwise(0))).alias("cnt"),
+            (F.sum("value") + F.max(F.when(first_open, ps).otherwise(0))).alias("total"),
+        )
+        path = os.path.join(run.output, f"batch={batch_id}")
+        grouped.write.mode("overwrite").parquet(os.path.join(run.root, "groups", f"batch={batch_id}"))
+        groups = spark.read.parquet(os.path.join(run.root, "groups", f"batch={batch_id}"))
+        groups.where(F.col("cnt") == n).select("key", "group_no", F.expr(f"total div {n}").alias("avg_value")).write.mode(
+            "overwrite").parquet(path)
+        last = groups.groupBy("key").agg(F.max_by(F.struct("group_no", "cnt", "total"), "group_no").alias("g"))
+        full = F.col("g.cnt") == n
+        state.apply(last.select(
+            "key",
+            F.when(full, F.col("g.group_no")).otherwise(F.col("g.group_no") - 1).alias("done"),
+            F.when(full, F.lit(0)).otherwise(F.col("g.cnt")).cast("long").alias("pn"),
+            F.when(full, F.lit(0)).otherwise(F.col("g.total")).cast("long").alias("ps"),
+        ), None, batch_id)
+
+    run_batches(stream_table(spark, folder, "metric_lines"), run, apply)
+    return spark.read.schema(schema).parquet(run.output).select("key", "group_no", "avg_value")
 
 
 def _classified_late_rows(spark: SparkSession, folder: str, size_ms: int, delay_ms: int, lateness_ms: int):

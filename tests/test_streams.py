@@ -120,3 +120,30 @@ def test_changelog_stream_survives_restart(spark, sf_small, tmp_path):
 
     out = _two_runs(spark, sf_small, tmp_path, "page_views", clicks.user_click_changelog_stream)
     assert_same(out, sf_small, clicks.USER_CLICK_CHANGELOG_SQL)
+
+
+def test_state_store_processors(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventlens.functions.parsing import with_metric_fields
+    from eventlens.plans import metrics, text
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.processors import EveryNMean, RunningCount
+    from eventlens.streaming.runner import run_to_completion
+    from oracle import assert_same
+
+    occ = text.word_occurrences(stream_table(spark, sf_small, "text_lines"))
+    counted = occ.groupBy("word").transformWithStateInPandas(
+        RunningCount(["line_id", "position"], ["line_id", "position", "word"]),
+        "line_id long, position int, word string, running_count long", "Append", "None")
+    run = StreamRun(spark, "tws-count", root=str(tmp_path / "count"))
+    run_to_completion(counted, run, stateful=True)
+    assert_same(spark.read.schema(counted.schema).parquet(run.output), sf_small, text.STREAMING_WORD_COUNT_SQL)
+
+    rows = with_metric_fields(stream_table(spark, sf_small, "metric_lines")).where("valid").select(
+        "line_id", "key", F.col("value").cast("long").alias("value"))
+    means = rows.groupBy("key").transformWithStateInPandas(
+        EveryNMean(3, ["line_id"], "value", "key"), "key string, group_no long, avg_value long", "Append", "None")
+    run = StreamRun(spark, "tws-every-n", root=str(tmp_path / "every"))
+    run_to_completion(means, run, stateful=True)
+    assert_same(spark.read.schema(means.schema).parquet(run.output), sf_small, metrics.METRIC_EVERY_N_AVG_SQL)
