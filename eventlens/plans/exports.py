@@ -274,7 +274,7 @@ def click_csv_table_copy(spark: SparkSession, folder: str) -> DataFrame:
     out_path = os.path.join(job_folder(spark, "click-csv-copy"), "out")
     files.declare_csv_output_table(spark, out_table, out_path, CLICK_CSV_OUT_SCHEMA)
     spark.sql(f"INSERT INTO {out_table} SELECT url, user_name FROM {click_table}")
-    return spark.table(out_table)
+    return files.read_csv_table(spark, out_path, CLICK_CSV_OUT_SCHEMA)
 
 
 CLICK_CSV_SCHEMA = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("url", T.StringType()),

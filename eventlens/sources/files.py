@@ -66,12 +66,15 @@ def csv_insert(df: DataFrame, path: str) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV table folder written by ``csv_insert``."""
+    """Read a CSV table folder written by ``csv_insert`` or ``INSERT INTO`` a declared
+    CSV table: an empty unquoted field is null and a quoted empty field (``""``) is the
+    empty string, so both round-trip."""
     return (
         spark.read.schema(schema)
         .option("header", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\u0000")
         .csv(path)
     )
 

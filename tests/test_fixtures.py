@@ -247,7 +247,7 @@ def test_chunk_numbers(spark):
 
 def test_click_csv_copy_keeps_spaces(spark, tmp_path):
     from eventlens.plans.exports import CLICK_CSV_OUT_SCHEMA
-    from eventlens.sources.files import declare_csv_output_table
+    from eventlens.sources.files import declare_csv_output_table, read_csv_table
 
     rows = [("Mary", "./home", 1000), ("Alice", "./cart", 2000), ("Bob", "./prod?id=100", 3000),
             ("Bob", "./cart", 4000), ("Bob", "./home", 5000), ("Mary", "./home", 6000), ("Bob", "./home", 7000),
@@ -258,7 +258,7 @@ def test_click_csv_copy_keeps_spaces(spark, tmp_path):
     parsed.select("user_name", "url").createOrReplaceTempView("click_fixture")
     declare_csv_output_table(spark, "out_fixture", str(tmp_path / "out"), CLICK_CSV_OUT_SCHEMA)
     spark.sql("INSERT INTO out_fixture SELECT url, user_name FROM click_fixture")
-    got = sorted(tuple(r) for r in spark.table("out_fixture").collect())
+    got = sorted(tuple(r) for r in read_csv_table(spark, str(tmp_path / "out"), CLICK_CSV_OUT_SCHEMA).collect())
     assert got == sorted((" " + url, u) for u, url, _ in rows)
 
 
