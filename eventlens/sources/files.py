@@ -15,6 +15,24 @@ def text_scan(spark: SparkSession, path: str, streaming: bool = False) -> DataFr
     return spark.readStream.text(path) if streaming else spark.read.text(path)
 
 
+def csv_table_scan(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                   streaming: bool = False) -> DataFrame:
+    """Headerless, unquoted CSV files under ``path`` as view ``name`` with an explicit
+    schema; as a stream, every new file is read once. Fields keep their spaces."""
+    if not streaming:
+        return declare_csv_table(spark, name, path, schema)
+    df = (
+        spark.readStream.schema(schema)
+        .option("header", "false")
+        .option("quote", "\u0000")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the checkpoint root and return the
     written table. This cuts the lineage: later stages and retries read the files."""

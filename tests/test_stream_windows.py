@@ -84,3 +84,31 @@ def test_generator_is_seeded(spark):
     assert sorted(a) == sorted(b)
     assert {r.user_name for r in a} <= {"Mary", "Alice", "Bob", "Cary"}
     assert assign_windows(generate_events(spark, 10), "ts", 5000).count() == 10
+
+
+def test_reconcile_and_window_join_streams(spark, tmp_path):
+    from eventlens.operators.joins import reconcile, window_join
+    from eventlens.streaming.joins import reconcile_stream, window_join_stream
+
+    app = [("o1", 1, 1000), ("o2", 2, 2000), ("o4", 3, 1000), ("o5", 4, 1000), ("o6", 5, 9000)]
+    psp = [("o1", 1, 3000), ("o3", 2, 4000), ("o4", 3, 6000), ("o5", 4, 6001), ("o6", 5, 9500)]
+    cols = ["order_id", "seq", "ts"]
+    a_stream = _replay(spark, tmp_path / "a", app, cols, parts=2)
+    p_stream = _replay(spark, tmp_path / "p", psp, cols, parts=2)
+    out = _collect(spark, tmp_path, reconcile_stream(a_stream, p_stream, "order_id", "ts", 5000, 1000), "rec")
+    got = sorted((r.order_id, r.result, r.l_seq, r.r_seq, r.alert_ts) for r in out.where(
+        F.coalesce(F.col("l_ts"), F.col("r_ts")) < FAR_FUTURE).collect())
+    a = spark.createDataFrame(app, "order_id string, seq long, ts long")
+    p = spark.createDataFrame(psp, "order_id string, seq long, ts long")
+    want = sorted((r.order_id, r.result, r.l_seq, r.r_seq, r.alert_ts)
+                  for r in reconcile(a, p, "order_id", "ts", "seq", 5000).collect())
+    assert got == want
+
+    a_stream = _replay(spark, tmp_path / "a2", app, cols, parts=2)
+    p_stream = _replay(spark, tmp_path / "p2", psp, cols, parts=2)
+    out = _collect(spark, tmp_path, window_join_stream(a_stream, p_stream, ["order_id"], "ts", 5000, 1000), "wj")
+    got = sorted((r.l_order_id, r.window_start, r.l_seq, r.r_seq) for r in out.where(F.col("l_ts") < FAR_FUTURE)
+                 .collect())
+    batch = window_join(a, p, ["order_id"], "ts", 5000, ["seq"], ["seq"])
+    want = sorted((r.order_id, r.window_start, r.l_seq, r.r_seq) for r in batch.collect())
+    assert got == want
