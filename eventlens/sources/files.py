@@ -41,7 +41,8 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The written schema is known; giving it also reads back an empty result.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def declare_csv_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
