@@ -30,11 +30,15 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
-                 fn: Callable[..., pd.DataFrame], schema: str, slide_ms: int | None = None) -> DataFrame:
+                 fn: Callable[..., pd.DataFrame], schema: str, slide_ms: int | None = None,
+                 rows_as: str = "pandas") -> DataFrame:
     """Call ``fn(*key_values, window_start, window_end, rows)`` once per key and window
-    with all its rows as a pandas DataFrame; ``fn`` returns any number of rows of
-    ``schema`` (a DataFrame or a dict of equal-length arrays), which are prefixed with
-    the keys and window bounds."""
+    with all its rows; ``fn`` returns any number of rows of ``schema`` (a DataFrame or a
+    dict of equal-length arrays), which are prefixed with the keys and window bounds.
+
+    ``rows`` is a pandas DataFrame, or with ``rows_as="numpy"`` a dict of NumPy column
+    arrays (views, no copy), which costs far less per window when windows are small and
+    numerous."""
     keys = list(keys)
     w = assign_windows(df, ts, size_ms, slide_ms)
     in_schema = w.schema
@@ -48,9 +52,11 @@ def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
 
     value_names = names[len(group_cols):]
 
+    iterate = iter_sorted_group_arrays if rows_as == "numpy" else iter_sorted_groups
+
     def run(batches):
         heads, parts = [], []
-        for head, pdf in iter_sorted_groups(batches, group_cols):
+        for head, pdf in iterate(batches, group_cols):
             res = fn(*head, pdf)
             cols = {c: np.asarray(res[c]) for c in value_names}
             n = len(cols[value_names[0]]) if value_names else 0
@@ -91,6 +97,32 @@ def group_starts(pdf: pd.DataFrame, group_cols: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def iter_sorted_group_arrays(batches: Iterable[pd.DataFrame], group_cols: Sequence[str]):
+    """Like ``iter_sorted_groups`` but each group's rows come as a dict of NumPy column
+    views, without building a DataFrame per group."""
+    pending: dict[str, np.ndarray] | None = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        cols = {c: pdf[c].to_numpy() for c in pdf.columns}
+        if pending is not None:
+            cols = {c: np.concatenate([pending[c], cols[c]]) for c in cols}
+        n = len(next(iter(cols.values())))
+        changed = np.zeros(n, dtype=bool)
+        changed[0] = True
+        for c in group_cols:
+            v = cols[c]
+            changed[1:] |= v[1:] != v[:-1]
+        starts = np.flatnonzero(changed)
+        bounds = np.r_[starts, n]
+        for i in range(len(starts) - 1):
+            s, e = bounds[i], bounds[i + 1]
+            yield tuple(cols[c][s] for c in group_cols), {c: v[s:e] for c, v in cols.items()}
+        pending = {c: v[bounds[-2]:] for c, v in cols.items()}
+    if pending is not None and len(next(iter(pending.values()))):
+        yield tuple(pending[c][0] for c in group_cols), pending
+
+
 def iter_sorted_groups(batches: Iterable[pd.DataFrame], group_cols: Sequence[str]):
     """Yield ``(group values, rows)`` for each group of batches sorted by ``group_cols``;
     a group that spans batches is joined before it is yielded."""

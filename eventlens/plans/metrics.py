@@ -399,15 +399,15 @@ def custom_window_apply(spark: SparkSession, folder: str, size_ms: int = 5_000)
     rows: here the rows whose value is above the window's median, with their rank."""
     rows = metrics(spark, folder).select("line_id", "key", "ts", "value")
 
-    def above_median(key, window_start, window_end, pdf):
-        v, ids = pdf["value"].to_numpy(), pdf["line_id"].to_numpy()
+    def above_median(key, window_start, window_end, rows):
+        v, ids = rows["value"], rows["line_id"]
         keep = v > np.median(v)
         v, ids = v[keep], ids[keep]
         o = np.lexsort((ids, -v.astype("int64")))
         return {"line_id": ids[o], "value": v[o], "rank": np.arange(1, len(o) + 1, dtype="int32")}
 
     return hooks.window_apply(rows, ["key"], "ts", size_ms, above_median,
-                              "line_id long, value int, rank int")
+                              "line_id long, value int, rank int", rows_as="numpy")
 
 
 CUSTOM_WINDOW_APPLY_SQL = _VALID + """,
