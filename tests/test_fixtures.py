@@ -278,3 +278,16 @@ def test_processors_agree_with_plans(spark, sf_small):
     chunks = keyed_process(pv.withColumn("ts", F.col("seq")), ["feed"], "ts", [], lambda: ChunkBuffer(10),
                            "feed string, chunk_no long, seq long, complete boolean")
     assert sorted(chunks.collect()) == sorted(exports.buffered_chunk_sink(spark, sf_small).collect())
+
+
+def test_sorted_group_iterators_join_groups_across_batches():
+    import pandas as pd
+
+    from eventlens.operators.hooks import iter_sorted_group_arrays, iter_sorted_groups
+
+    pdf = pd.DataFrame({"k": ["a", "a", "a", "b", "b", "c"], "w": [0, 0, 5, 5, 5, 0], "v": [1, 2, 3, 4, 5, 6]})
+    batches = [pdf.iloc[0:2], pdf.iloc[2:4], pdf.iloc[4:5], pdf.iloc[5:6]]
+    frames = [(h, list(g["v"])) for h, g in iter_sorted_groups([b.reset_index(drop=True) for b in batches],
+                                                                ["k", "w"])]
+    arrays = [(h, list(g["v"])) for h, g in iter_sorted_group_arrays(batches, ["k", "w"])]
+    assert frames == arrays == [(("a", 0), [1, 2]), (("a", 5), [3]), (("b", 5), [4, 5]), (("c", 0), [6])]
