@@ -51,9 +51,8 @@ def declare_csv_table(spark: SparkSession, name: str, path: str, schema: T.Struc
     Fields keep leading and trailing spaces; numbers that do not parse become null.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING csv "
+        f"CREATE OR REPLACE TEMPORARY VIEW {name} ({cols}) USING csv "
         f"OPTIONS (path '{path}', header 'false', quote '\\u0000', escape '\\u0000', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
     )
@@ -62,17 +61,24 @@ def declare_csv_table(spark: SparkSession, name: str, path: str, schema: T.Struc
 
 def declare_csv_output_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
     """Declare a headerless CSV table at ``path`` that ``INSERT INTO`` appends to; values
-    keep their leading and trailing spaces."""
+    keep their leading and trailing spaces. The declaration is session-scoped (a
+    temporary view over the folder), so nothing is added to a shared catalog."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _make_folder(spark, path)
     spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING csv "
+        f"CREATE OR REPLACE TEMPORARY VIEW {name} ({cols}) USING csv "
         f"OPTIONS (path '{path}', header 'false', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
     )
     return spark.table(name)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if it does not exist yet."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def csv_insert(df: DataFrame, path: str) -> None:
     """Append rows to a headerless CSV table folder, keeping leading and trailing spaces."""
     (
