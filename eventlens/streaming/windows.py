@@ -44,10 +44,17 @@ def windowed_counts_stream(df: DataFrame, keys: Sequence[str], ts_ms: str, size_
 
 
 def session_counts_stream(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, delay_ms: int = 0) -> DataFrame:
-    """Sessions per key (``session_window``), emitted when the watermark closes them."""
+    """Sessions per key (``session_window``), emitted when the watermark closes them.
+
+    With no keys, sessions span all rows; a stream can only merge sessions per key, so a
+    constant key is used and the merging runs in one task per micro-batch (the batch
+    plan ``operators.windows.session_summary`` stays parallel)."""
+    if not keys:
+        df = df.withColumn("__all", F.lit(0))
     timed = with_event_time(df, ts_ms, delay_ms)
     s = F.session_window("event_time", f"{gap_ms} milliseconds")
-    out = timed.groupBy(s.alias("s"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    group = list(keys) or ["__all"]
+    out = timed.groupBy(s.alias("s"), *group).agg(F.count(F.lit(1)).alias("cnt"))
     return out.select(*keys, F.unix_millis(F.col("s.start")).alias("session_start"),
                       F.unix_millis(F.col("s.end")).alias("session_end"), "cnt")
 

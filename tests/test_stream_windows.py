@@ -57,6 +57,10 @@ def test_sessions_stream(spark, tmp_path):
     got = sorted(tuple(r) for r in out.where(F.col("session_start") < FAR_FUTURE).collect())
     assert got == [("java", 2000, 13000, 4), ("java", 15000, 18000, 1), ("python", 1000, 4000, 1),
                    ("python", 5000, 8000, 1), ("python", 11000, 14000, 1), ("python", 16000, 19000, 1)]
+    stream = _replay(spark, tmp_path / "all", rows, ["key", "ts"])
+    out = _collect(spark, tmp_path, session_counts_stream(stream, [], "ts", 3000), "sessions-all")
+    got = sorted(tuple(r) for r in out.where(F.col("session_start") < FAR_FUTURE).collect())
+    assert got == [(1000, 14000, 7), (15000, 19000, 2)]
 
 
 def test_top_n_stream_equals_batch(spark, tmp_path):
