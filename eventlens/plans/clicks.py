@@ -185,7 +185,7 @@ USER_SESSION_SUMMARY_SQL = """
 WITH g AS (SELECT user_name, url, ts,
                   CASE WHEN ts - lag(ts) OVER (PARTITION BY user_name ORDER BY ts) <= 3000 THEN 0 ELSE 1 END AS nw
            FROM page_views),
-s AS (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+s AS (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts RANGE UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT user_name, min(ts) AS session_start, max(ts) + 3000 AS session_end, count(*) AS views,
        count(DISTINCT url) AS distinct_urls
 FROM s GROUP BY user_name, sid
@@ -396,7 +396,7 @@ CUSTOM_KEYED_PROCESS_SQL = """
 WITH g AS (SELECT user_name, ts,
                   CASE WHEN ts - lag(ts) OVER (PARTITION BY user_name ORDER BY ts) <= 10000 THEN 0 ELSE 1 END AS nw
            FROM page_views),
-s AS (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+s AS (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts RANGE UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT user_name, min(ts) AS burst_start, max(ts) + 10000 AS idle_at, count(*) AS clicks FROM s GROUP BY user_name, sid
 """
 

@@ -109,7 +109,7 @@ def metric_session_count(spark: SparkSession, folder: str, gap_ms: int = 3_000)
 
 METRIC_SESSION_COUNT_SQL = _VALID + """,
 g AS (SELECT key, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY key ORDER BY ts) <= 3000 THEN 0 ELSE 1 END AS nw FROM v),
-s AS (SELECT *, sum(nw) OVER (PARTITION BY key ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+s AS (SELECT *, sum(nw) OVER (PARTITION BY key ORDER BY ts RANGE UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT key, min(ts) AS session_start, max(ts) + 3000 AS session_end, count(*) AS cnt FROM s GROUP BY key, sid
 """
 
@@ -122,7 +122,7 @@ def global_metric_session_count(spark: SparkSession, folder: str, gap_ms: int =
 
 GLOBAL_METRIC_SESSION_COUNT_SQL = _VALID + """,
 g AS (SELECT ts, CASE WHEN ts - lag(ts) OVER (ORDER BY ts) <= 3000 THEN 0 ELSE 1 END AS nw FROM v),
-s AS (SELECT *, sum(nw) OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+s AS (SELECT *, sum(nw) OVER (ORDER BY ts RANGE UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT min(ts) AS session_start, max(ts) + 3000 AS session_end, count(*) AS cnt FROM s GROUP BY sid
 """
 
