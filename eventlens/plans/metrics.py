@@ -298,8 +298,9 @@ def line_processing_time_count(spark: SparkSession, folder: str, size: str = "60
 
 
 LINE_PROCESSING_TIME_COUNT_SQL = """
-SELECT line, time_bucket(INTERVAL 60 SECOND, received_at::TIMESTAMP) AS window_start,
-       time_bucket(INTERVAL 60 SECOND, received_at::TIMESTAMP) + INTERVAL 60 SECOND AS window_end, count(*) AS cnt
+SELECT line, time_bucket(INTERVAL 60 SECOND, timezone('UTC', received_at)) AS window_start,
+       time_bucket(INTERVAL 60 SECOND, timezone('UTC', received_at)) + INTERVAL 60 SECOND AS window_end,
+       count(*) AS cnt
 FROM metric_lines GROUP BY 1, 2, 3
 """
 
