@@ -84,7 +84,8 @@ def user_view_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
 USER_VIEW_COUNT_UPSERT_SQL = USER_CLICK_COUNT_SQL
 
 
-def view_dedup_stream(spark: SparkSession, folder: str, horizon: str = "1 hour") -> DataFrame:
+def view_dedup_stream(spark: SparkSession, folder: str, horizon: str = "1 hour",
+                      run: StreamRun | None = None) -> DataFrame:
     """The click stream without redelivered copies, written to a table.
 
     Copies share ``seq`` and ``arrived_at``; deduplication state is kept for ``horizon``
@@ -92,7 +93,7 @@ def view_dedup_stream(spark: SparkSession, folder: str, horizon: str = "1 hour")
     """
     stream = stream_table(spark, folder, "page_views")
     distinct = stream.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["seq"])
-    run = StreamRun(spark, "view-dedup")
+    run = run or StreamRun(spark, "view-dedup")
     run_to_completion(distinct, run)
     return _read_output(spark, run, PAGE_VIEWS)
 

@@ -147,3 +147,22 @@ def test_state_store_processors(spark, sf_small, tmp_path):
     run = StreamRun(spark, "tws-every-n", root=str(tmp_path / "every"))
     run_to_completion(means, run, stateful=True)
     assert_same(spark.read.schema(means.schema).parquet(run.output), sf_small, metrics.METRIC_EVERY_N_AVG_SQL)
+
+
+def test_dedup_state_survives_restart(spark, sf_small, tmp_path):
+    from eventlens.plans import exports
+    from oracle import assert_same
+
+    src = tmp_path / "src"
+    table, parts = _split_table(sf_small, str(src), "page_views", 2)
+    # Put a copy of the first file's last delivery into the second file as well.
+    first, second = parts
+    dup = first[1].slice(first[1].num_rows - 1, 1)
+    run = StreamRun(spark, "dedup-restart", root=str(tmp_path / "run"))
+    pq.write_table(first[1], first[0])
+    exports.view_dedup_stream(spark, str(src), run=run)
+    import pyarrow as pa
+
+    pq.write_table(pa.concat_tables([second[1], dup]), second[0])
+    out = exports.view_dedup_stream(spark, str(src), run=run)
+    assert_same(out, sf_small, exports.VIEW_DEDUP_STREAM_SQL)
