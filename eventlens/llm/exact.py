@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import LOWER, UPPER, documents, key_filter, without_rows
+from eventlens.llm.common import LOWER, UPPER, documents, key_filter, utf8, without_rows
 from eventlens.sources.files import write_table
 
 PREFIX_CHARS = 64
 
 
-@F.pandas_udf("string")
-def normalised_sha256(texts: pd.Series) -> pd.Series:
+@F.arrow_udf("string")
+def normalised_sha256(texts: pa.Array) -> pa.Array:
     """SHA-256, in lower-case hex, of each text in UTF-8 with A-Z in lower case."""
-    return texts.map(lambda text: hashlib.sha256((text or "").encode().lower()).hexdigest())
+    return pa.array([hashlib.sha256(text.lower()).hexdigest() for text in utf8(texts)], pa.string())
 
 
 def duplicate_groups(spark: SparkSession, docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:

@@ -7,7 +7,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -161,15 +160,16 @@ def pack(spark: SparkSession, pieces: DataFrame, max_tokens: int = MAX_TOKENS) -
             first[length] += many * each
             offset += length * each
         sequence += many
-    lengths, starts, eachs, sequences, offsets = np.array(sorted(places), dtype=np.int64).reshape(-1, 5).T
-    keys = lengths * 2**50 + starts
+    sizes, starts, eachs, sequences, offsets = np.array(sorted(places), dtype=np.int64).reshape(-1, 5).T
+    keys = sizes * 2**50 + starts
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        length, rank = length.to_numpy(np.int64), rank.to_numpy(np.int64)
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths_: pa.Array, ranks: pa.Array) -> pa.Array:
+        length, rank = lengths_.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
         at = np.searchsorted(keys, length * 2**50 + rank, side="right") - 1
         bin_, turn = np.divmod(rank - starts[at], eachs[at])
-        return pd.DataFrame({"sequence_id": sequences[at] + bin_, "offset": offsets[at] + turn * length})
+        found = [pa.array(sequences[at] + bin_), pa.array(offsets[at] + turn * length)]
+        return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
     parts = max(1, -(-max(counts.values(), default=0) // RANKED_ROWS))
     spread = pieces.withColumn("__part", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(parts)))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import documents, held_out
+from eventlens.llm.common import documents, held_out, utf8
 from eventlens.sources.tables import table_path
 
 FOLDS = 3
@@ -171,9 +171,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, samp
 def quality(net: ByteNetwork, text: Column) -> Column:
     """The probability that a text is good; null counts as empty. The whole text is read."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(net.score([(t or "").encode() for t in texts]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(net.score(utf8(texts)), pa.float64())
 
     return score(text.cast("string"))
 

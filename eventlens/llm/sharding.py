@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -82,18 +82,19 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     shard_sizes = each + (np.arange(shards) < longer)
     sizes = np.concatenate([n // blocks + (np.arange(blocks) < n % blocks) for n in shard_sizes])
 
-    @F.pandas_udf("int")
-    def block_of(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("int")
+    def block_of(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         order, own = None, None
-        for sources, places in parts:
-            if own is None and len(sources):
-                own = int(sources.iloc[0])
+        for sources, numbers in parts:
+            places = numbers.to_numpy(zero_copy_only=False)
+            if own is None and len(places):
+                own = sources[0].as_py()
                 if own < len(counts):
                     order = np.repeat(np.arange(len(sizes), dtype=np.int32), source_row(counts, sizes, own, seed))
                     np.random.default_rng([seed, own]).shuffle(order)
-            if len(places) and (order is None or places.iloc[-1] >= len(order)):
+            if len(places) and (order is None or places[-1] >= len(order)):
                 raise ValueError(f"input partition {own} has other rows than when they were counted")
-            yield pd.Series(order[places.to_numpy()] if len(places) else [], dtype="int32")
+            yield pa.array(order[places] if len(places) else [], pa.int32())
 
     kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
     dealt = rows.select(kept.alias("row"), source.alias("source"), place.alias("place")).withColumn("block", block_of("source", "place"))
