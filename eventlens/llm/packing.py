@@ -148,9 +148,14 @@ def pack(spark: SparkSession, pieces: DataFrame, max_tokens: int = MAX_TOKENS) -
     (``max_tokens`` numbers) is gathered and packed. Each piece then finds its place from
     its rank among those of its length; ranks are counted in parts of about
     ``RANKED_ROWS`` rows, so a frequent length is spread over many tasks. Which of two
-    equal-length pieces goes where is arbitrary. An empty table gives an empty result.
+    equal-length pieces goes where is arbitrary. Pieces of ``max_tokens`` fill a sequence
+    each and are not moved at all; their sequences have negative ids. An empty table gives
+    an empty result.
     ``pieces`` has to be a written table: it is read twice.
     """
+    alone = F.col("length") == max_tokens
+    full = pieces.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")).where(alone)
+    pieces = pieces.where(~alone)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places, first, sequence = [], dict.fromkeys(counts, 0), 0
     for many, held in pack_lengths(counts, max_tokens):
@@ -180,7 +185,7 @@ def pack(spark: SparkSession, pieces: DataFrame, max_tokens: int = MAX_TOKENS) -
     )
     ranked = spread.withColumn("__rank", F.row_number().over(Window.partitionBy("length", "__part").orderBy("doc_id", "piece")) - 1)
     placed = ranked.join(before, ["length", "__part"]).withColumn("__place", place("length", F.col("__rank") + F.col("__before")))
-    return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset")
+    return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset").union(full)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
