@@ -7,6 +7,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventlens.llm.common import LOWER, UPPER, documents, key_filter, utf8, without_rows
 from eventlens.sources.files import write_table
@@ -14,7 +15,7 @@ from eventlens.sources.files import write_table
 PREFIX_CHARS = 64
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def normalised_sha256(texts: pa.Array) -> pa.Array:
     """SHA-256, in lower-case hex, of each text in UTF-8 with A-Z in lower case."""
     return pa.array([hashlib.sha256(text.lower()).hexdigest() for text in utf8(texts)], pa.string())

@@ -120,7 +120,8 @@ def found_in_context(
     share of known identifiers among everything that follows it anywhere in ``docs``, an
     identifier's is that at least one of its patterns is right. In each of ``rounds``
     steps, identifiers of enough confidence become known and lend weight to their
-    patterns. Common words such as "of the" precede far too much else to count.
+    patterns. Common words such as "of the" precede far too much else to count: a pattern
+    has to be reliable in the documents that hold seeds before it is counted in all others.
 
     Returns ``row``, ``kind``, ``start`` and ``end`` like ``known_forms``.
     """
@@ -132,19 +133,25 @@ def found_in_context(
         .select("kind", F.xxhash64("first", "second").alias("pattern"))
     )
     patterns = write_table(patterns, spark, "personal-patterns")
-    wanted = key_filter(patterns, "pattern")
     empty = seeds.select("row", "kind", "start", "end").limit(0)
+
+    def reliable(candidates: DataFrame, after: DataFrame) -> DataFrame:
+        """The candidates that something like an identifier mostly follows."""
+        like = F.count(F.when(F.col("next").rlike("[0-9]"), 1))
+        share = after.groupBy("pattern").agg(F.count("*").alias("times"), like.alias("like"))
+        able = candidates.join(share, "pattern").where(F.col("like") >= min_confidence * F.col("times"))
+        return write_table(able.select("kind", "pattern", "times"), spark, "personal-contexts")
+
+    wanted = key_filter(patterns, "pattern")
     if wanted.empty:
         return empty
-
-    # How often each pattern occurs, and how often something like an identifier follows.
-    after = _followers(docs, wanted)
-    share = after.groupBy("pattern").agg(F.count("*").alias("times"), F.count(F.when(F.col("next").rlike("[0-9]"), 1)).alias("like"))
-    able = write_table(
-        patterns.join(share, "pattern").where(F.col("like") >= min_confidence * F.col("times")).select("kind", "pattern", "times"),
-        spark,
-        "personal-contexts",
-    )
+    holders = seeds.select("row").distinct()
+    near = docs.where(key_filter(holders, "row").may_hold(F.col("row")))
+    patterns = reliable(patterns, _followers(near, wanted).join(holders, "row", "left_semi")).drop("times")
+    wanted = key_filter(patterns, "pattern")
+    if wanted.empty:
+        return empty
+    able = reliable(patterns, _followers(docs, wanted))
     wanted = key_filter(able, "pattern")
     if wanted.empty:
         return empty
