@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by ASCII digits, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # Characters U+0000 to U+0020 at either end of a field.
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # Spaces, tabs and carriage returns at either end of a field.
-EDGE_BLANK_PATTERN = r"^[ \t\r]+|[ \t\r]+$"
+EDGE_BLANK_PATTERN = r"\A[ \t\r]+|[ \t\r]+\z"
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:

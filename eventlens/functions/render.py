@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # The rendered click: Event{user='U', url='X', timestamp=yyyy-MM-dd HH:mm:ss.f} (UTC,
 # milliseconds without trailing zeros, ".0" when whole).
 EVENT_PATTERN = (
-    r"^Event\{user='(.*?)', url='(.*)', "
-    r"timestamp=([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,3})\}$"
+    r"\AEvent\{user='(.*?)', url='(.*)', "
+    r"timestamp=([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,3})\}\z"
 )
 
 
@@ -38,11 +38,12 @@ def render_event(user: Column, url: Column, ts_ms: Column) -> Column:
 def parse_event(text: Column) -> Column:
     """The inverse of ``render_event`` for quoted URLs: a struct (user_name, url, ts) with
     ``ts`` in epoch ms, or nulls when the text is not a rendered event."""
-    ok = text.rlike(EVENT_PATTERN)
-
     def g(i: int) -> Column:
         return F.regexp_extract(text, EVENT_PATTERN, i)
 
+    on_clock = (g(4).try_cast("int") < 24) & (g(5).try_cast("int") < 60) & (g(6).try_cast("int") < 60)
+    ok = text.rlike(EVENT_PATTERN) & on_clock
+
     day_ms = F.unix_date(F.try_to_date(g(3), "yyyy-MM-dd")).cast("long") * 86_400_000
     clock_ms = g(4).try_cast("long") * 3_600_000 + g(5).try_cast("long") * 60_000 + g(6).try_cast("long") * 1000
     frac_ms = F.rpad(g(7), 3, "0").try_cast("long")

@@ -19,21 +19,20 @@ from eventlens.operators.prefix import prefix_aggregate
 SESSION_BUCKET_MS = 60_000
 
 
-def _interval(ms: int) -> str:
-    return f"{int(ms)} milliseconds"
-
-
 def assign_windows(df: DataFrame, ts: str, size_ms: int, slide_ms: int | None = None) -> DataFrame:
     """One row per (input row, window it falls in), with ``window_start`` and
-    ``window_end`` in epoch ms. Tumbling when ``slide_ms`` is omitted."""
+    ``window_end`` in epoch ms. Tumbling when ``slide_ms`` is omitted. Plain integer
+    arithmetic, so any time is accepted; rows without a time fall in no window."""
     slide = slide_ms or size_ms
-    w = F.window(F.timestamp_millis(F.col(ts)), _interval(size_ms), _interval(slide))
-    return (
-        df.withColumn("__w", w)
-        .withColumn("window_start", F.unix_millis(F.col("__w.start")))
-        .withColumn("window_end", F.unix_millis(F.col("__w.end")))
-        .drop("__w")
-    )
+    time = F.col(ts)
+    last = window_of_ms(time, slide)
+    if slide >= size_ms:
+        placed = df.withColumn("window_start", last)
+    else:
+        starts = F.array(*[last - slide * k for k in range(-(-size_ms // slide))])
+        placed = df.withColumn("window_start", F.explode(starts))
+    inside = time.isNotNull() & (F.col("window_start") > time - size_ms)
+    return placed.where(inside).withColumn("window_end", F.col("window_start") + size_ms)
 
 
 def not_late(watermark: str = "watermark", window_end: str = "window_end") -> Column:

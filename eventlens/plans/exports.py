@@ -84,15 +84,15 @@ def user_view_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
 USER_VIEW_COUNT_UPSERT_SQL = USER_CLICK_COUNT_SQL
 
 
-def view_dedup_stream(spark: SparkSession, folder: str, horizon: str = "1 hour",
-                      run: StreamRun | None = None) -> DataFrame:
+def view_dedup_stream(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """The click stream without redelivered copies, written to a table.
 
-    Copies share ``seq`` and ``arrived_at``; deduplication state is kept for ``horizon``
-    of arrival time, so state stays bounded on an endless stream.
+    Copies share ``seq``. Every ``seq`` written so far is remembered in the stream's state,
+    which is spread over the shuffle partitions, so neither a late click nor a late copy is
+    mistaken for the other, also when a later run continues with the same ``run``.
     """
     stream = stream_table(spark, folder, "page_views")
-    distinct = stream.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["seq"])
+    distinct = stream.dropDuplicates(["seq"])
     run = run or StreamRun(spark, "view-dedup")
     run_to_completion(distinct, run)
     return _read_output(spark, run, PAGE_VIEWS)
@@ -180,10 +180,10 @@ def deliver_chunks(chunks: DataFrame, path: str) -> None:
 
 def catalog_view_scan(spark: SparkSession, folder: str, catalog: str = "spark_catalog",
                       database: str = "eventlens_clicks", table: str = "page_views") -> DataFrame:
-    """Register the click table in a catalog and scan it by its three-part name."""
+    """Register the click table in a catalog and scan it by its three-part name, ``table``
+    with a suffix of its own for every call; no existing table is replaced."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog}.{database}")
-    name = f"{catalog}.{database}.{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    name = f"{catalog}.{database}.{table}_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (path '{table_path(folder, 'page_views')}')")
     return spark.table(name).select(*[f.name for f in PAGE_VIEWS.fields])
 

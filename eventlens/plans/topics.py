@@ -66,7 +66,7 @@ def decoded_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks decoded from both topics: rendered events from ``clicks`` and
     ``user, url, ts`` lines from ``clicks-app``; records that do not parse are skipped."""
     rec = topic_records(spark, folder).where(F.col("topic").isin(*CLICK_TOPICS))
-    text = F.decode("value", "UTF-8")
+    text = F.col("value").cast("string")
     parts = F.split(text, ", ", -1)
     app_ts = strict_integer(F.get(parts, 2), "bigint")
     ev = parse_event(text)
@@ -138,7 +138,7 @@ def topic_relay(spark: SparkSession, folder: str, topic: str = "clicks") -> Data
     and offset, ready to publish unchanged to another topic."""
     rec = topic_records(spark, folder).where(F.col("topic") == topic)
     return rec.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                      F.decode("value", "UTF-8").alias("value"))
+                      F.col("value").cast("string").alias("value"))
 
 
 TOPIC_RELAY_SQL = """

@@ -12,11 +12,11 @@ def parse_libsvm(lines: DataFrame, num_features: int, line: str = "line", keep:
     """``keep`` columns, ``label`` (double) and ``features`` (a vector of size
     ``num_features``; the assembler stores it sparse when that is smaller). Empty lines
     and lines starting with ``#`` are skipped; trailing spaces are ignored."""
-    text = F.regexp_replace(F.col(line), " +$", "")
+    text = F.rtrim(F.col(line))
     data = lines.where((F.length(text) > 0) & ~F.col(line).startswith("#"))
     tokens = F.split(text, " +")
     pairs = F.transform(
-        F.slice(tokens, 2, 1 << 20),
+        F.slice(tokens, 2, F.size(tokens)),
         lambda t: F.struct(F.get(F.split(t, ":"), 0).try_cast("int").alias("i"),
                            F.get(F.split(t, ":"), 1).try_cast("double").alias("v")),
     )

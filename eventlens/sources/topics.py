@@ -41,8 +41,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     null key stays null)."""
     return records.select(
         "topic", "partition", "offset",
-        F.decode("key", "UTF-8").alias("key"),
-        F.decode("value", "UTF-8").alias("value"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
         "timestamp",
     )
 

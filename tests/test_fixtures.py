@@ -94,7 +94,7 @@ def test_running_sum_min_max_and_reduce(spark):
     red = {r.seq: r.reduced for r in running.running_reduce(df, ["key"], "seq", "value", np.add,
                                                             bucket_width=2).collect()}
     assert red == {1: 1, 2: 4, 5: 9, 3: 3, 4: 7}
-    red_py = {r.seq: r.reduced for r in running.running_reduce(df, ["key"], "seq", "value", lambda a, b: max(a, b),
+    red_py = {r.seq: r.reduced for r in running.running_reduce(df, ["key"], "seq", "value", lambda a, b: max(a, b), associative=True,
                                                                bucket_width=1).collect()}
     assert red_py == {1: 1, 2: 3, 5: 5, 3: 3, 4: 4}
 

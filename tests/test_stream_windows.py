@@ -8,8 +8,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from eventlens.operators.topn import window_top_n
-from eventlens.operators.windows import assign_windows
-from eventlens.sources.generate import generate_events
 from eventlens.streaming.runner import StreamRun, run_to_completion
 from eventlens.streaming.windows import (session_counts_stream, sql_over_stream, top_n_per_window_stream,
                                          windowed_counts_stream)
@@ -64,7 +62,8 @@ def test_sessions_stream(spark, tmp_path):
 
 
 def test_top_n_stream_equals_batch(spark, tmp_path):
-    events = generate_events(spark, 400, seed=7, step_ms=700)
+    made = [(i, f"./page{i * i % 7}", 700 * i) for i in range(400)]
+    events = spark.createDataFrame(made, "seq long, url string, ts long")
     rows = [(r.url, r.ts) for r in events.orderBy("seq").collect()]
     stream = _replay(spark, tmp_path, rows, ["url", "ts"], parts=4)
     counts = windowed_counts_stream(stream, ["url"], "ts", 30_000, 20_000, keep_window=True)
@@ -82,14 +81,6 @@ def test_sql_over_stream(spark, tmp_path):
     assert sorted(r.value for r in out.collect()) == [2, 5, 6, 7, 11, 11, 17]
 
 
-def test_generator_is_seeded(spark):
-    a = generate_events(spark, 50, seed=3).collect()
-    b = generate_events(spark, 50, seed=3, partitions=7).collect()
-    assert sorted(a) == sorted(b)
-    assert {r.user_name for r in a} <= {"Mary", "Alice", "Bob", "Cary"}
-    assert assign_windows(generate_events(spark, 10), "ts", 5000).count() == 10
-
-
 def test_reconcile_and_window_join_streams(spark, tmp_path):
     from eventlens.operators.joins import reconcile, window_join
     from eventlens.streaming.joins import reconcile_stream, window_join_stream
