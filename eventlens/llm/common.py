@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
-def utf8(column: pa.Array) -> list[bytes]:
-    """The texts of an Arrow string column as UTF-8 bytes; null counts as empty."""
-    return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+def utf8(column: pa.Array) -> Iterator[bytes]:
+    """The texts of an Arrow string column as UTF-8 bytes, of which only a few are copied at
+    a time; null counts as empty."""
+    for at in range(0, len(column), 200):
+        for text in column.slice(at, 200).cast(pa.binary()).to_pylist():
+            yield text or b""
 
 
 def numbered(docs: DataFrame, *columns: str) -> DataFrame:

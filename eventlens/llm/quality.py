@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,16 @@ CHUNK = 2 * STEP
 GAP = 3 * STEP
 CHANNELS, FILTERS = 8, 24
 BATCHES, BATCH_DOCS = 1_500, 16
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 18
+
+
+def blocks(text: bytes, size: int = _BATCH_BYTES) -> Iterator[tuple[bytes, int]]:
+    """Cut a text into blocks of ``size`` bytes (whole steps) that together have the same
+    chunks as the text. Later blocks repeat ``GAP`` bytes before their first chunk, so that
+    repeats are told as in the whole text; the number is how many steps these take."""
+    yield text[:size], 0
+    for at in range(size - STEP, len(text) - STEP, size - STEP):
+        yield text[at - GAP : at + size], GAP // STEP
 
 
 def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +79,7 @@ class ByteNetwork:
         """The response of every chunk to every filter, and where each text's chunks begin
         and end. A chunk is two steps, so each step meets both halves of the filters once."""
         halves = np.concatenate([self.filters[: STEP * CHANNELS], self.filters[STEP * CHANNELS :]], axis=1)
-        parts = [
-            self.codes[codes[at : at + _BATCH_BYTES // 4]].reshape(-1, STEP * CHANNELS) @ halves
-            for at in range(0, len(codes), _BATCH_BYTES // 4)
-        ]
-        met = np.concatenate(parts)
+        met = self.codes[codes].reshape(-1, STEP * CHANNELS) @ halves
         ends = np.append(starts[1:] - GAP // STEP, len(met)) - 1
         return met[:-1, :FILTERS] + met[1:, FILTERS:], np.stack([starts, ends], axis=1)
 
@@ -81,18 +87,32 @@ class ByteNetwork:
         sums = np.maximum(strongest + self.shift, 0).astype(np.float64) @ self.weights + self.bias[0]
         return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The probability that each text is good."""
-        out, batch, size = [], [], 0
-        for text in [*texts, None]:
-            if batch and (text is None or size + len(text) > _BATCH_BYTES):
-                found, spans = self.respond(*lay_out(batch))
-                out.append(self.probability(np.stack([found[a:b].max(axis=0) for a, b in spans])))
-                batch, size = [], 0
-            if text is not None:
-                batch.append(text)
-                size += len(text) + GAP
-        return np.concatenate(out) if out else np.empty(0)
+    def score(self, texts: Iterable[bytes]) -> np.ndarray:
+        """The probability that each text is good. Memory does not grow with a text's length."""
+        strongest: list[np.ndarray] = []
+        batch: list[tuple[int, bytes, int]] = []
+
+        def read() -> None:
+            found, spans = self.respond(*lay_out([block for _, block, _ in batch]))
+            for (text, _, known), (start, end) in zip(batch, spans):
+                best = found[start + known : end].max(axis=0)
+                if text == len(strongest):
+                    strongest.append(best)
+                else:
+                    np.maximum(strongest[text], best, out=strongest[text])
+            batch.clear()
+
+        size = 0
+        for number, text in enumerate(texts):
+            for block, known in blocks(text):
+                if batch and size + len(block) > _BATCH_BYTES:
+                    read()
+                    size = 0
+                batch.append((number, block, known))
+                size += len(block) + GAP
+        if batch:
+            read()
+        return self.probability(np.stack(strongest)) if strongest else np.empty(0)
 
 
 def train(texts: list[bytes], good: np.ndarray, batches: int = BATCHES, seed: int = 0) -> ByteNetwork:

@@ -234,6 +234,19 @@ def test_quality_learns_from_few_labels(spark, docs, nothing):
     assert quality.good_documents(nothing, labels).count() == 0
 
 
+@pytest.mark.parametrize("length", [0, 1, 17, 256, 257, 1000, 5000])
+def test_quality_blocks_cover_a_text(length):
+    text = bytes(random.Random(length).choices(b"abcd", k=length))
+    net = quality.ByteNetwork.untrained(1)
+
+    def strongest(block, known):
+        found, [(start, end)] = net.respond(*quality.lay_out([block]))
+        return found[start + known : end].max(axis=0)
+
+    parts = [strongest(*block) for block in quality.blocks(text, 256)]
+    np.testing.assert_allclose(np.max(parts, axis=0), strongest(text, 0), atol=1e-5)
+
+
 def test_scores(spark, docs, nothing):
     got = scoring.score_texts(spark, docs).collect()
     assert len(got) == docs.count() and all(-math.inf < r.score < 0 for r in got)
