@@ -264,8 +264,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(*spec.value)
         for batch in batches:
-            for at in range(0, len(batch), 2_000):
-                part = batch.slice(at, 2_000)
+            for at in range(0, len(batch), 1_000):
+                part = batch.slice(at, 1_000)
                 found = model.encode([text or "" for text in part.column(2).to_pylist()])
                 offsets = np.cumsum([0, *[len(ids) // 4 for ids in found]], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
@@ -282,9 +282,11 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = dict(enumerate(spec.value))
         for batch in batches:
-            lists = [ids or [] for ids in batch.column(2).to_pylist()]
-            texts = [b"".join([plain.get(i, b"") for i in ids]).removeprefix(b" ").decode("utf-8", "replace") for ids in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())], ["row", "doc_id", "ids", "text"])
+            for at in range(0, len(batch), 200):  # ids take many times their size as Python numbers
+                part = batch.slice(at, 200)
+                lists = [ids or [] for ids in part.column(2).to_pylist()]
+                texts = [b"".join([plain.get(i, b"") for i in ids]).removeprefix(b" ").decode("utf-8", "replace") for ids in lists]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(texts, pa.string())], ["row", "doc_id", "ids", "text"])
 
     return encoded.select("row", "doc_id", "ids").mapInArrow(run, "row long, doc_id long, ids array<int>, text string")
 
