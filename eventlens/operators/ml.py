@@ -40,16 +40,15 @@ def predictions(model: LinearRegressionModel, df: DataFrame, keep: tuple[str, ..
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: ``n``, ``rmse``, ``mae`` and ``r2`` of the predictions, in one pass
-    (``r2`` from the sums of squares)."""
+    (``r2`` from the labels' variance)."""
     err = F.col(label) - F.col(prediction)
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(err * err).alias("sse"),
         F.sum(F.abs(err)).alias("sae"),
-        F.sum(F.col(label)).alias("sy"),
-        F.sum(F.col(label) * F.col(label)).alias("syy"),
+        F.var_pop(label).alias("spread"),
     )
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    sst = F.col("spread") * F.col("n")
     return agg.select(
         "n",
         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),

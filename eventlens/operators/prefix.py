@@ -17,7 +17,6 @@ result equals the single-window definition exactly.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,18 +29,6 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 _KINDS = ("count", "sum", "min", "max", "first")
 
 
-def bucket_width_for(df: DataFrame, order: str, rows_per_bucket: int | None = None) -> int:
-    """Order-range width giving about ``rows_per_bucket`` rows per bucket.
-
-    Runs one small aggregate (count, min and max of a single column).
-    """
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if row is None or not row["n"] or row["lo"] is None:
-        return DEFAULT_BUCKET_WIDTH
-    buckets = max(1, math.ceil(row["n"] / (rows_per_bucket or ROWS_PER_BUCKET)))
-    return max(1, math.ceil((int(row["hi"]) - int(row["lo"]) + 1) / buckets))
-
-
 def bucket_width_column(df: DataFrame, order: str, bucket_width: int | None = None) -> Column:
     """The order-range width as a Column: a literal when given, else a scalar subquery
     over ``df`` (count, min and max of one column) giving about ``ROWS_PER_BUCKET`` rows

@@ -18,11 +18,6 @@ def project(df: DataFrame, *cols: str | Column) -> DataFrame:
     return df.select(*cols)
 
 
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows matching ``predicate`` (a Column or a SQL expression)."""
-    return df.where(predicate)
-
-
 def emit_fields(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), field: str = "field",
                 value: str = "value") -> DataFrame:
     """One output row per listed field, in list order: ``field`` is its position and
@@ -41,22 +36,12 @@ def route(df: DataFrame, rules: Sequence[tuple[Column, str]], default: str, name
     return df.withColumn(name, expr)
 
 
-def split_routes(routed: DataFrame, names: Sequence[str], col: str = "route") -> dict[str, DataFrame]:
-    """One DataFrame per route name, for writing each route to its own output."""
-    return {n: routed.where(F.col(col) == n).drop(col) for n in names}
-
-
 def write_routes(routed: DataFrame, path: str, col: str = "route", fmt: str = "parquet") -> None:
     """Write all routes in one pass, one sub-folder per route (``route=<name>``); read
     them back with the routed schema so route names stay text."""
     routed.write.mode("errorifexists").partitionBy(col).format(fmt).save(path)
 
 
-def partition_by_key(df: DataFrame, keys: Sequence[str], n: int | None = None) -> DataFrame:
-    """Put equal keys in the same task."""
-    return df.repartition(n, *keys) if n else df.repartition(*keys)
-
-
 def shuffle_rows(df: DataFrame, n: int) -> DataFrame:
     """Spread rows evenly (round-robin) over ``n`` tasks without changing them."""
     return df.repartition(n)
@@ -67,14 +52,6 @@ def co_map(left: DataFrame, right: DataFrame, left_cols: Sequence[Column], right
     return left.select(*left_cols).unionByName(right.select(*right_cols))
 
 
-def union_streams(*dfs: DataFrame) -> DataFrame:
-    """Union of inputs with the same columns; a stream union follows the lowest watermark."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
-
-
 class TaskLogResource:
     """A per-task resource that logs the task index when it opens and closes."""
 

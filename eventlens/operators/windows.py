@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.prefix import prefix_aggregate
 
 # Width of the time buckets that sessions are first found in (see ``sessionize``).
 SESSION_BUCKET_MS = 60_000
@@ -120,8 +119,3 @@ def session_summary(
         F.count(F.lit(1)).alias(count_name),
         *extra_aggs,
     )
-
-
-def running_count_by(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, name: str, **kw) -> DataFrame:
-    """Shorthand: number of the key's rows up to and including this one in ``order``."""
-    return prefix_aggregate(df, keys, order, {name: ("count", F.lit(1))}, **kw)

@@ -193,7 +193,8 @@ CATALOG_VIEW_SCAN_SQL = RESUMABLE_VIEW_INGEST_SQL
 
 def profile_parquet_export(spark: SparkSession, folder: str) -> DataFrame:
     """User records conformed to their declared schema (name required, the rest
-    optional), written as Parquet and read back."""
+    optional), written as Parquet and read back. Records without a name go to a
+    quarantine table."""
     profiles = read_table(spark, folder, "user_profiles")
     schema = T.StructType([
         T.StructField("name", T.StringType(), False),
@@ -201,7 +202,8 @@ def profile_parquet_export(spark: SparkSession, folder: str) -> DataFrame:
         T.StructField("favorite_color", T.StringType(), True),
     ])
     path = job_folder(spark, "profiles")
-    files.parquet_sink(profiles, path, schema)
+    files.write_table(profiles.where("name IS NULL"), spark, "profiles-quarantine")
+    files.parquet_sink(profiles.where("name IS NOT NULL"), path, schema)
     return spark.read.parquet(path)
 
 

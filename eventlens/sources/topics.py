@@ -67,14 +67,6 @@ def from_time(records: DataFrame, topic: str, since: Column) -> DataFrame:
     return out.where(F.col("offset") >= F.col("__first")).drop("__first")
 
 
-def starting_offsets_for(records: DataFrame, topic: str, since: Column) -> DataFrame:
-    """The per-partition start offsets that ``from_time`` uses, e.g. to build the
-    ``startingOffsets`` option of a live read."""
-    return records.where((F.col("topic") == topic) & (F.col("timestamp") >= since)).groupBy("partition").agg(
-        F.min("offset").alias("offset")
-    )
-
-
 def topic_write(df: DataFrame, servers: str, topic: str, value: Column, key: Column | None = None,
                 checkpoint: str | None = None):
     """Publish ``value`` (and ``key``) strings to ``topic`` with at-least-once delivery:

@@ -12,7 +12,6 @@ from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.session import job_folder
@@ -154,10 +153,3 @@ class KeyedSnapshotTable:
             new = prev.join(gone, on=self.keys, how="left_anti").unionByName(upserts)
         new.write.mode("overwrite").parquet(os.path.join(self.path, f"v{batch_id:012d}"))
         self._mark(batch_id)
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """The row with the largest ``order`` per key."""
-    cols = [c for c in df.columns if c not in keys]
-    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__r"))
-    return agg.select(*keys, "__r.*")

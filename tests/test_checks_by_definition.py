@@ -179,6 +179,13 @@ def test_profile_export_rejects_missing_name(spark, tmp_path):
         parquet_sink(df, str(tmp_path / "out"), schema)
 
 
+def test_profile_export_sets_nameless_records_aside(spark, tmp_path):
+    rows = [("a", 1, None), (None, 2, "red")]
+    spark.createDataFrame(rows, "name string, favorite_number int, favorite_color string").write.parquet(
+        str(tmp_path / "user_profiles.parquet"))
+    assert [tuple(r) for r in exports.profile_parquet_export(spark, str(tmp_path)).collect()] == [("a", 1, None)]
+
+
 def test_click_counts_match_changelog_fold(spark, sf_small):
     from eventlens.operators.running import fold_changelog
 
