@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.sources.files import write_table
 from eventlens.sources.tables import table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FILTER_BITS = 1 << 18
+FILE_ROWS_BITS = 33
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,15 +29,41 @@ def utf8(column: pa.Array) -> Iterator[bytes]:
             yield text or b""
 
 
-def numbered(docs: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of ``docs`` after each row's number, ``row``.
+def stored(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if each of its rows is a row of a Parquet file, otherwise a written
+    copy. Whoever numbers the same rows more than once has to number this table."""
+    plan = node = docs._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        node = node.children().head()
+    if node.nodeName() == "LogicalRelation" and plan.deterministic():
+        try:
+            docs.select(docs.metadataColumn("_metadata")["row_index"]).schema
+            return docs
+        except AnalysisException:  # files of another format
+            pass
+    return write_table(docs, docs.sparkSession, "rows")
+
+
+def with_numbers(docs: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns of ``docs`` after each row's number, ``row``.
 
-    The number stands for the row's place in the input, so it also tells repeated rows
-    apart. Reading the same files again gives the same numbers; write the result of a
-    shuffle before numbering it.
+    The number stands for the row's file and its place in it, so it also tells repeated
+    rows apart, and it stays the same however the files are split among tasks.
     """
+    docs = stored(docs)
+    place = docs.metadataColumn("_metadata")
+    path = place["file_path"].alias("__path")
+    paths = sorted(r[0] for r in docs.select(path).distinct().collect())
+    files = docs.sparkSession.createDataFrame([(p, i) for i, p in enumerate(paths)], "__path string, __file long")
+    found = docs.select(path, place["row_index"].alias("__index"), *columns)
+    number = F.shiftleft("__file", FILE_ROWS_BITS) + F.col("__index")
+    return found.join(F.broadcast(files), "__path").select(number.alias("row"), *[F.col(f"`{c}`") for c in found.columns[2:]])
+
+
+def numbered(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of ``docs`` after each row's number, as ``with_numbers`` gives it."""
     types = {"doc_id": "long", "text": "string"}
-    return docs.select(F.monotonically_increasing_id().alias("row"), *[F.col(c).cast(types[c]) for c in columns])
+    return with_numbers(docs, *[F.col(c).cast(types[c]).alias(c) for c in columns])
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -43,10 +72,10 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     Only rows that a small filter over ``dropped`` lets through are shuffled; all other
     texts stay where they are.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("__row"), F.struct("*").alias("__kept"))
+    rows = with_numbers(docs, F.struct("*").alias("__kept"))
     filled = key_filter(dropped, "row")
-    suspect = filled.may_hold(F.col("__row"))
-    left = rows.where(suspect).join(dropped.select(F.col("row").alias("__row")), "__row", "left_anti")
+    suspect = filled.may_hold(F.col("row"))
+    left = rows.where(suspect).join(dropped.select("row"), "row", "left_anti")
     return rows.where(~suspect).select("__kept.*").union(left.select("__kept.*"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventlens.llm.common import LOWER, UPPER, documents, key_filter, utf8, without_rows
+from eventlens.llm.common import LOWER, UPPER, documents, key_filter, stored, utf8, with_numbers, without_rows
 from eventlens.sources.files import write_table
 
 PREFIX_CHARS = 64
@@ -35,8 +35,8 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame, prefix_chars: int = P
     and hashed. All other texts stay where they are.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+    rows = with_numbers(
+        docs,
         F.col("doc_id").cast("long").alias("doc_id"),
         text.alias("text"),
         F.octet_length(text).alias("length"),
@@ -73,6 +73,7 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame, prefix_chars: int = P
 
 def without_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``duplicate_groups`` keeps: one of each group of equal texts."""
+    docs = stored(docs)
     dropped = duplicate_groups(spark, docs).where("not kept").select("row")
     return without_rows(docs, write_table(dropped, spark, "duplicates"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlens.llm.common import documents, key_filter
+from eventlens.llm.common import documents, key_filter, stored, with_numbers
 from eventlens.sources.files import write_table
 
 MIN_SEEDS = 3
@@ -221,13 +221,14 @@ def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return with_numbers(docs, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
 def redact(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in column ``text`` replaced by its kind, such as
     ``<email>``. All rows and other columns stay as they are; a null text stays null.
     Overlapping finds are replaced together, under the kind of the first."""
+    docs = stored(docs)
     spans = write_table(personal_data(spark, _texts(docs)), spark, "personal-spans")
     found = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
     names = F.array(*[F.lit(f"<{form.kind}>") for form in FORMS])
@@ -248,12 +249,12 @@ def redact(spark: SparkSession, docs: DataFrame) -> DataFrame:
         ),
         lambda done: F.concat(done["out"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))),
     )
-    rows = docs.select(F.monotonically_increasing_id().alias("__row"), F.struct("*").alias("__kept"))
+    rows = with_numbers(docs, F.struct("*").alias("__kept"))
     filled = key_filter(found, "row")
-    suspect = filled.may_hold(F.col("__row"))
+    suspect = filled.may_hold(F.col("row"))
     changed = (
         rows.where(suspect)
-        .join(found.withColumnRenamed("row", "__row"), "__row", "left")
+        .join(found, "row", "left")
         .select(F.col("__kept.text").alias("text"), "__kept", "spans")
         .withColumn("__new", F.when(F.col("spans").isNull(), F.col("text")).otherwise(step))
     )
@@ -276,7 +277,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     per_row = spans.groupBy("row").agg(
         *counts, joined(F.when(F.col("known"), F.col("span"))).alias("base"), joined(F.col("span")).alias("spans")
     )
-    ids = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id")
+    ids = with_numbers(docs, F.col("doc_id"))
     return ids.join(per_row, "row", "left").select(
         "doc_id",
         *[F.coalesce(f"n_{form.kind}", F.lit(0)).cast("long").alias(f"n_{form.kind}") for form in FORMS],

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import documents, numbered, utf8, without_rows
+from eventlens.llm.common import documents, numbered, stored, utf8, without_rows
 from eventlens.llm.components import connected_components
 from eventlens.sources.files import write_table
 
@@ -155,6 +155,7 @@ def without_near_duplicates(
     spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_groups`` keeps: one of each group."""
+    docs = stored(docs)
     groups = near_duplicate_groups(spark, docs, shingle_words, max_distance)
     return without_rows(docs, write_table(groups.where("not kept").select("row"), spark, "near-duplicates"))
 

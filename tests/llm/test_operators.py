@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from eventlens.llm import embeddings, exact, licences, packing, personal, pieces, quality, scoring, sharding, simhash
+from eventlens.llm.common import numbered, stored, without_rows
 from eventlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, shard string, row long"
@@ -59,6 +60,31 @@ def test_components(spark):
     assert {r.node: r.component for r in got} == {**{i: 40 for i in [*range(40, 61), 70]}, 3: 3, 9: 3, 12: 3}
 
 
+def test_rows_keep_their_numbers_however_files_are_split(spark, docs):
+    def split(together):
+        spark.conf.set("spark.sql.files.openCostInBytes", "0" if together else "4m")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1" if together else "4")
+        return spark.read.parquet(*docs.inputFiles())
+
+    try:
+        apart = {r.row: (r.doc_id, r.text) for r in numbered(split(False), "doc_id", "text").collect()}
+        dropped = [(n,) for n, (doc_id, _) in apart.items() if doc_id is not None and doc_id % 2]
+        again = split(True)
+        assert again.rdd.getNumPartitions() == 1
+        assert {r.row: (r.doc_id, r.text) for r in numbered(again, "doc_id", "text").collect()} == apart
+        left = without_rows(again, spark.createDataFrame(dropped, "row long")).collect()
+        assert len(left) == len(apart) - len(dropped) and not any(r.doc_id and r.doc_id % 2 for r in left)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_rows_of_no_file_are_written_once(spark, docs):
+    twice = docs.union(docs)
+    assert exact.without_duplicates(spark, twice).count() == exact.without_duplicates(spark, docs).count()
+    assert stored(docs) is docs and stored(twice) is not twice
+
+
 def test_exact_duplicates(spark, docs, nothing):
     groups = defaultdict(list)
     for r in docs.collect():
