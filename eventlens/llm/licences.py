@@ -10,26 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.llm.common import documents, numbered
 
-# Sentences of licence texts and notices, as regular expressions over normalised text:
-# lower case, no quotes, brackets or commas, single spaces. {v} stands for a version.
+# Parts of licence texts and notices, as regular expressions over normalised sentences:
+# no comment marks, quotes, brackets, commas, colons or semicolons, single spaces. {v}
+# stands for a version. Those that end in "-named" count after words such as "licensed
+# under" in the same sentence.
 SENTENCES = {
-    "apache-named": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under (?:the terms of )?the apache license version {v}(?: the license)?",
+    "apache-named": r"apache (?:software )?(?:license )?(?:version |v\.? ?)?{v}",
     "apache-comply": r"you may not use this file except in compliance with the license",
-    "apache-copy": r"you may obtain a copy of the license at\b.*",
+    "apache-copy": r"you may obtain a copy of the license at",
     "apache-as-is": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met:?",
-    "bsd-source": r"(?:1\. |[*-] )?redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "bsd-binary": r"(?:2\. |[*-] )?redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": r"(?:3\. |[*-] )?neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission",
-    "bsd-named": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under (?:the terms of )?the (?:(?P<clauses>[23])-clause )?bsd license",
-    "cc-named": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under (?:a |the )?cc (?P<terms>by(?:-nc)?(?:-sa|-nd)?) {v}(?: license)?",
-    "cc-spelled": r"this work is licensed under a creative commons (?P<words>attribution(?:-noncommercial)?(?:-sharealike|-noderivatives)?) {v} (?:international|unported) license",
-    "gpl-named": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under (?:the terms of )?the gnu (?P<kind>lesser |affero )?general public license (?:version |v){v}",
-    "gpl-free": r"this (?:program|library) is free software: you can redistribute it and/or modify it under the terms of the gnu (?P<kind>lesser |affero )?general public license as published by the free software foundation either version {v} of the license or at your option any later version",
-    "mit-named": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under (?:the terms of )?the mit license",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction .* subject to the following conditions:?",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-source": r"redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-names": r"the names? of .{1,300}? may (?:not )?be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-named": r"(?:(?P<clauses>[23])-clause )?bsd license",
+    "cc-named": r"cc[ -](?P<terms>by(?:-nc)?(?:-sa|-nd)?)[ -]{v}",
+    "cc-spelled": r"licensed under (?:a|the) creative commons (?P<words>attribution(?:-noncommercial)?(?:-sharealike|-noderiv(?:ative)?s)?) {v}",
+    "cc0-named": r"(?:cc0|creative commons zero)\b",
+    "cc0-waiver": r"to the extent possible under law .{1,300}? (?:waived|dedicated) all copyright and related (?:and|or) neighbou?ring rights to",
+    "gpl-named": r"(?:gnu (?P<kind>lesser |library |affero )?general public license|(?:gnu )?(?P<letter>[al]?)gpl)[ -]?(?:version |v\.? ?)?{v}",
+    "gpl-free": r"free software you can redistribute it and/or modify it under the terms of the gnu (?P<kind>lesser |library |affero )?general public license as published by the free software foundation either version {v} of the license or(?: at your option)? any later version",
+    "isc-grant": r"permission to use copy modify and(?:/or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-named": r"isc license",
+    "mit-named": r"mit license",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction .{0,600}?subject to the following conditions",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "as-is": r"the software is provided as is without warranty of any kind express or implied .*",
+    "as-is": r"the software is provided as is without warranty of any kind express or implied",
+    "mpl-named": r"mozilla public license (?:version |v\.? ?)?{v}",
+    "spdx": r"spdx-license-identifier (?P<spdx>{id}(?: (?-i:OR|AND|WITH) {id})*)",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "unlicense-named": r"the unlicense\b",
 }
 # Which runs of sentences make which licence; the first rule that fits a place wins.
 RULES = (
@@ -46,42 +56,53 @@ RULES = (
     ("{kind}GPL-{v}", ("gpl-named",)),
     ("CC-{terms}-{v}", ("cc-named",)),
     ("CC-{words}-{v}", ("cc-spelled",)),
+    ("CC0-1.0", ("cc0-named",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-named",)),
+    ("MPL-{v}", ("mpl-named",)),
+    ("{spdx}", ("spdx",)),
+    ("Unlicense", ("unlicense",)),
+    ("Unlicense", ("unlicense-named",)),
 )
-_TERMS = {"attribution": "BY", "noncommercial": "NC", "sharealike": "SA", "noderivatives": "ND"}
-_HINT = re.compile(r"licen[cs]e|permission|redistribution|warrant", re.I)
-_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
+_TERMS = {"attribution": "BY", "noncommercial": "NC", "sharealike": "SA", "noderivatives": "ND", "noderivs": "ND"}
+_HINT = re.compile(r"licen[cs]e|permission|redistribution|warrant|public domain|neighbou?ring", re.I)
+_UNDER = re.compile(r"\b(?:released|licen[cs]e[ds]|distributed?|redistribute|available|subject)\b.{0,80}?\b(?:under|to)\b", re.I)
+# Comment marks at the start and end of lines, and bare ones on lines of their own.
+_MARKS = re.compile(r"^[ \t]*(?:/?\*+/?|//+!?|#+|--+|;+|%+|<!--+|>+)(?=\s|$)|[ \t](?:\*+/?|--+>|#+)[ \t]*$", re.M)
+_END = re.compile(r"(?<=[.!?])(?<!\sv\.)\s+|\n\s*\n", re.I)
 _VERSION = r"(?P<v>\d+(?:\.\d+)*)"
+_ID = r"[\w+-]+(?:\.[\w+-]+)*"
 
 
 class SentenceRules:
     """The compiled ``SENTENCES`` and ``RULES``."""
 
     def __init__(self) -> None:
-        self._known = {name: re.compile(text.replace("{v}", _VERSION)) for name, text in SENTENCES.items()}
-
-    def sentence(self, text: str) -> tuple[str, dict[str, str]] | None:
-        """The identifier of a sentence and its variable parts. Where a sentence runs on
-        over line breaks, what follows a line break may be the known sentence."""
-        lines = [re.sub(r"\s+", " ", re.sub(r"[\"'`“”()\[\],]", "", line)).strip().lower() for line in text.split("\n")]
-        for first in range(len(lines)):
-            whole = " ".join(lines[first:]).strip().rstrip(".!;")
-            for name, known in self._known.items():
-                if found := known.fullmatch(whole):
-                    return name, {k: v for k, v in found.groupdict().items() if v}
-            if not _HINT.search(whole):
-                break
-        return None
+        self._known = {
+            name: re.compile(r"\b" + text.replace("{v}", _VERSION).replace("{id}", _ID), re.I) for name, text in SENTENCES.items()
+        }
+
+    def sentence(self, text: str) -> list[tuple[str, dict[str, str]]]:
+        """The identifiers in a sentence, in order, each with its variable parts."""
+        whole = re.sub(r"\s+", " ", re.sub(r"[\"'`“”‘’()\[\],;:]", "", text)).strip()
+        under, found = _UNDER.search(whole), []
+        for name, known in self._known.items():
+            if under or not name.endswith("-named"):
+                for hit in known.finditer(whole, under.end() if name.endswith("-named") else 0):
+                    found.append((hit.start(), name, {k: v for k, v in hit.groupdict().items() if v}))
+        return [(name, parts) for _, name, parts in sorted(found, key=lambda f: f[0])]
 
     def licences(self, text: str) -> tuple[list[str], list[str]]:
         """The licences in a text, in order, and the identifiers they were read from.
         Unknown sentences between known ones are skipped."""
-        found = [s for part in _END.split(text) if _HINT.search(part) and (s := self.sentence(part))]
+        found = [s for part in _END.split(_MARKS.sub("", text)) if _HINT.search(part) or _UNDER.search(part) for s in self.sentence(part)]
         names, out, at = [name for name, _ in found], [], 0
         while at < len(found):
             for licence, run in RULES:
                 if tuple(names[at : at + len(run)]) == run:
                     parts = {k: v for _, more in found[at : at + len(run)] for k, v in more.items()}
-                    out.append(self._name(licence, parts))
+                    out.extend(re.split(" (?:OR|AND) ", self._name(licence, parts)))
                     at += len(run)
                     break
             else:
@@ -90,10 +111,11 @@ class SentenceRules:
 
     @staticmethod
     def _name(licence: str, parts: dict[str, str]) -> str:
-        kind = {"lesser ": "L", "affero ": "A"}.get(parts.get("kind", ""), "")
-        words = "-".join(_TERMS[w] for w in parts.get("words", "").split("-") if w)
+        kind = {"lesser ": "L", "library ": "L", "affero ": "A"}.get(parts.get("kind", "").lower(), parts.get("letter", "").upper())
+        words = "-".join(_TERMS[w] for w in parts.get("words", "").lower().split("-") if w)
         clauses = f"-{parts['clauses']}-Clause" if "clauses" in parts else ""
-        return licence.format(v=parts.get("v", ""), kind=kind, words=words, clauses=clauses, terms=parts.get("terms", "").upper())
+        terms = parts.get("terms", "").upper()
+        return licence.format(v=parts.get("v", ""), kind=kind, words=words, clauses=clauses, terms=terms, spdx=parts.get("spdx", ""))
 
 
 def recognise_licences(docs: DataFrame) -> DataFrame:
@@ -104,7 +126,7 @@ def recognise_licences(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = SentenceRules()
         for batch in batches:
-            found = [rules.licences(t) if t and _HINT.search(t) else ([], []) for t in batch.column(2).to_pylist()]
+            found = [rules.licences(t) if t and (_HINT.search(t) or _UNDER.search(t)) else ([], []) for t in batch.column(2).to_pylist()]
             lists = [pa.array([f[i] for f in found], pa.list_(pa.string())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["row", "doc_id", "licences", "sentences"])
 

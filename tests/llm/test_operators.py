@@ -248,6 +248,68 @@ def test_licences():
     assert rules.licences("You need a driving licence.")[0] == []
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+CC0 = """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain worldwide."""
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "one line"])
+@pytest.mark.parametrize(
+    "notice,licences_",
+    [
+        (APACHE, ["Apache-2.0"]),
+        (GPL_2, ["GPL-2-or-later"]),
+        (GPL_2.replace("General", "Lesser General").replace("version 2", "version 2.1"), ["LGPL-2.1-or-later"]),
+        (GPL_2.replace("software;", "software:").replace("Foundation;", "Foundation,").replace("version 2", "version 3"), ["GPL-3-or-later"]),
+        (BSD, ["BSD-3-Clause"]),
+        (BSD[: BSD.index("3. ")], ["BSD-2-Clause"]),
+        (MPL, ["MPL-2.0"]),
+        (ISC, ["ISC"]),
+        (CC0, ["CC0-1.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0\nCopyright the authors", ["MIT", "Apache-2.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE file.", ["MIT"]),
+        ("Licensed under the Apache License, Version 2.0 or the MIT license, at your option.", ["Apache-2.0", "MIT"]),
+    ],
+)
+def test_notices_of_each_licence(notice, licences_, mark):
+    text = " ".join(notice.split()) if mark == "one line" else "\n".join((mark + line).rstrip() for line in notice.split("\n"))
+    assert licences.SentenceRules().licences(text)[0] == licences_
+
+
 def test_quality_learns_from_few_labels(spark, docs, nothing):
     rng = random.Random(4)
     make = lambda good: " ".join(rng.choices(["river", "stone", "Green", "walk."], k=40)) if good else " ".join(rng.choices(["ri$$$", "st***", "wa%%%"], k=40))
