@@ -25,7 +25,8 @@ _SPACE = r"[\x20\x09-\x0D]+"
 @dataclass(frozen=True)
 class Form:
     """A kind of personal data: the ``pattern`` that finds it, the ``hint`` a text must
-    match to be searched at all, and what a match has to satisfy."""
+    match to be searched at all, and what a match has to satisfy. ``spaced`` kinds are
+    written in several words."""
 
     kind: str
     pattern: str
@@ -33,6 +34,7 @@ class Form:
     digits: tuple[int, int] | None = None
     luhn: bool = False
     whole: str | None = None
+    spaced: bool = False
 
 
 # Possessive quantifiers and the conditions at the start keep the search linear in long
@@ -40,11 +42,13 @@ class Form:
 FORMS = (
     Form("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     Form("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]\\.[0-9]", whole=rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
-    Form("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9][\\x20-]?[0-9]", digits=(16, 19), luhn=True),
-    Form("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "\\+[0-9]", digits=(8, 15)),
+    Form("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9][\\x20-]?[0-9]", digits=(16, 19), luhn=True, spaced=True),
+    Form("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "\\+[0-9]", digits=(8, 15), spaced=True),
 )
-# What may follow a context as an identifier: up to four words with digits.
-IDENTIFIER = r"^[^\x20]*[0-9][^\x20]*(?:\x20[^\x20]*[0-9][^\x20]*){0,3}"
+# What may follow a context as an identifier: one word, or for kinds written in several
+# words up to four with digits.
+WORD = r"^[^\x20]+"
+WORDS = r"^(?:[^\x20]*[0-9][^\x20]*(?:\x20[^\x20]*[0-9][^\x20]*){0,3}|[^\x20]+)"
 
 
 def _valid(form: Form, value: Column) -> Column:
@@ -120,31 +124,32 @@ def found_in_context(
     share of known identifiers among everything that follows it anywhere in ``docs``, an
     identifier's is that at least one of its patterns is right. In each of ``rounds``
     steps, identifiers of enough confidence become known and lend weight to their
-    patterns. Common words such as "of the" precede far too much else to count: a pattern
-    has to be reliable in the documents that hold seeds before it is counted in all others.
+    patterns. A pattern takes part if seeds alone are half of ``min_confidence`` of what
+    follows it. Words without digits that mostly stand elsewhere, such as "me" after
+    "write to", are no identifiers.
 
     Returns ``row``, ``kind``, ``start`` and ``end`` like ``known_forms``.
     """
     patterns = (
         seeds.where("first <> '' and second <> ''")
         .groupBy("kind", "first", "second")
-        .agg(F.countDistinct("value").alias("seeds"))
+        .agg(F.countDistinct("value").alias("seeds"), F.count("*").alias("hits"))
         .where(F.col("seeds") >= min_seeds)
-        .select("kind", F.xxhash64("first", "second").alias("pattern"))
+        .select("kind", F.xxhash64("first", "second").alias("pattern"), "hits")
     )
     patterns = write_table(patterns, spark, "personal-patterns")
     empty = seeds.select("row", "kind", "start", "end").limit(0)
 
     def reliable(candidates: DataFrame, after: DataFrame) -> DataFrame:
-        """The candidates that something like an identifier mostly follows."""
-        like = F.count(F.when(F.col("next").rlike("[0-9]"), 1))
-        share = after.groupBy("pattern").agg(F.count("*").alias("times"), like.alias("like"))
-        able = candidates.join(share, "pattern").where(F.col("like") >= min_confidence * F.col("times"))
-        return write_table(able.select("kind", "pattern", "times"), spark, "personal-contexts")
+        """The candidates that seeds follow often enough."""
+        share = after.groupBy("pattern").agg(F.count("*").alias("times"))
+        able = candidates.join(share, "pattern").where(F.col("hits") >= min_confidence / 2 * F.col("times"))
+        return write_table(able.select("kind", "pattern", "hits", "times"), spark, "personal-contexts")
 
     wanted = key_filter(patterns, "pattern")
     if wanted.empty:
         return empty
+    # All seeds are in these documents, so a pattern's share can only be lower over all.
     holders = seeds.select("row").distinct()
     near = docs.where(key_filter(holders, "row").may_hold(F.col("row")))
     patterns = reliable(patterns, _followers(near, wanted).join(holders, "row", "left_semi")).drop("times")
@@ -157,9 +162,12 @@ def found_in_context(
         return empty
 
     slots = _followers(docs, wanted, whole=True).join(able, "pattern")
-    value = F.regexp_replace(F.regexp_extract("next", IDENTIFIER, 0), r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+$", "")
+    spaced = F.col("kind").isin([kind for kind, form in enumerate(FORMS) if form.spaced])
+    value = F.when(spaced, F.regexp_extract("next", WORDS, 0)).otherwise(F.regexp_extract("next", WORD, 0))
+    value = F.regexp_replace(value, r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+$", "")
     slots = slots.withColumn("value", value).where("value <> ''")
     slots = write_table(slots.select("row", "place", "kind", "pattern", "times", "value"), spark, "personal-slots")
+    slots = write_table(slots.join(_ordinary_words(docs, slots), "value", "left_anti"), spark, "personal-slots")
     known = seeds.select("kind", F.lower("value").alias("value")).distinct()
     for _ in range(rounds):
         weights = (
@@ -185,6 +193,16 @@ def found_in_context(
     return hits.join(starts, ["row", "place"]).select("row", "kind", "start", (F.col("start") + F.length("value")).alias("end"))
 
 
+def _ordinary_words(docs: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each ``value`` in ``slots`` without digits or "@" that more documents hold elsewhere
+    than in a slot."""
+    plain = slots.where(~F.col("value").rlike("[0-9@]")).groupBy("value").agg(F.countDistinct("row").alias("here"))
+    wanted = key_filter(plain, "value")
+    words = F.array_distinct(F.split(F.lower("text"), _SPACE, -1))
+    held = docs.select(F.explode(F.filter(words, lambda w: wanted.may_hold(w))).alias("value")).groupBy("value").count()
+    return plain.join(held, "value").where(F.col("count") > 2 * F.col("here")).select("value")
+
+
 def _followers(docs: DataFrame, wanted, whole: bool = False) -> DataFrame:
     """What follows the word pairs in filter ``wanted``: the pair's hash (``pattern``) and
     the ``next`` word; if ``whole``, also its ``row`` and ``place``, and three more words."""

@@ -209,6 +209,19 @@ def test_personal_data(spark, tmp_path):
     assert clean[0].startswith("mail <email>, <email>") and clean[0].endswith("<phone>!") and clean[2] is None and clean[3] == ""
 
 
+def test_identifiers_are_found_in_context(spark, tmp_path):
+    # made-up addresses and names
+    made = [f"please write to user{c}@example.com today" for c in "abcdefghijklmnopqrstuvwxyz"]
+    made += ["please write to jane[at]example today", "please write to jdoe, today", "please write to x77 today", "please write to me today"]
+    made += ["tell me more", "give me that", "show me", "nothing of jdoe"]
+    path = str(tmp_path / "d")
+    spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").write.parquet(path)
+    clean = {r.doc_id: r.text for r in personal.redact(spark, spark.read.parquet(path)).collect()}
+    assert [clean[i] for i in range(26)] == ["please write to <email> today"] * 26
+    assert [clean[i] for i in range(26, 29)] == ["please write to <email> today", "please write to <email>, today", "please write to <email> today"]
+    assert [clean[i] for i in range(29, len(made))] == made[29:]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16))
