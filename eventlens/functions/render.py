@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The rendered click: Event{user='U', url='X', timestamp=yyyy-MM-dd HH:mm:ss.f} (UTC,
 # milliseconds without trailing zeros, ".0" when whole).
 EVENT_PATTERN = (
-    r"\AEvent\{user='(.*?)', url='(.*)', "
+    r"(?s)\AEvent\{user='(.*?)', url='(.*)', "
     r"timestamp=([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,3})\}\z"
 )
 

@@ -3,6 +3,7 @@ task ships a sketch rather than its rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,24 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str,
     )
 
 
+# Items that a frequent-items sketch tracks; its counts are at most 3.5 / ITEMS_TRACKED of a
+# group's rows too high.
+ITEMS_TRACKED = 16_384
+
+
 def heavy_hitters(df: DataFrame, keys: Sequence[str], item: str, share: float, count_name: str = "views") -> DataFrame:
     """Items holding at least ``share`` of their group's rows, with their counts.
 
-    Counting is a partial (map-side) then final aggregate per (group, item); the group
-    total is the sum of those counts, so no row is read twice.
+    Each task keeps one frequent-items sketch for each group, whatever the number of
+    different items, and only these are shuffled. Counts can be slightly too high (see
+    ``ITEMS_TRACKED``), so an item just below the share can appear too; none is missed.
     """
-    counts = df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias(count_name))
-    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    joined = counts.join(totals, on=list(keys), how="inner")
-    return joined.where(F.col(count_name) >= F.lit(share) * F.col("__n")).drop("__n")
+    size = math.ceil(1 / (share - 3.5 / ITEMS_TRACKED))
+    found = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.expr(f"approx_top_k(`{item}`, {size}, {ITEMS_TRACKED})").alias("__top")
+    )
+    counts = found.select(*keys, "__n", F.inline("__top")).withColumnsRenamed({"item": item, "count": count_name})
+    return counts.where(F.col(count_name) >= F.lit(share) * F.col("__n")).drop("__n")
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str, qs: Sequence[float], names: Sequence[str],

@@ -1,13 +1,12 @@
-"""User hooks: an incremental window aggregate with a final step, a function over all
-rows of a window, and per-key processing with state and event-time timers.
+"""User hooks: an incremental window aggregate with a final step, and a function over all
+rows of a window.
 
-The aggregate hook stays in the JVM (partial and final aggregation); the other two hand
+The aggregate hook stays in the JVM (partial and final aggregation); the other one hands
 Arrow batches to Python only because the user logic is arbitrary.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
@@ -141,102 +140,3 @@ def iter_sorted_groups(batches: Iterable[pd.DataFrame], group_cols: Sequence[str
         pending = pdf.iloc[bounds[-2]:].reset_index(drop=True)
     if pending is not None and len(pending):
         yield tuple(pending[c].iloc[0] for c in group_cols), pending
-
-
-class ProcessContext:
-    """What a keyed processor sees for the current key: its ``state`` (a dict kept
-    between rows), the current event time and a timer service."""
-
-    def __init__(self):
-        self.state: dict = {}
-        self.timestamp: int | None = None
-        self._timers: list[int] = []
-        self._set: set[int] = set()
-
-    def register_timer(self, t: int) -> None:
-        """Fire ``on_timer`` at event time ``t``; registering one instant twice fires once."""
-        if t not in self._set:
-            self._set.add(t)
-            heapq.heappush(self._timers, t)
-
-    def _due(self, before: int | None) -> Iterable[int]:
-        while self._timers and (before is None or self._timers[0] < before):
-            t = heapq.heappop(self._timers)
-            self._set.discard(t)
-            yield t
-
-
-class KeyedProcessor:
-    """Base class for per-key logic. ``process`` gets one row (a namedtuple) in event-time
-    order; ``on_timer`` runs when event time passes a registered timer. Both return an
-    iterable of output tuples."""
-
-    def process(self, key: tuple, row, ctx: ProcessContext) -> Iterable[tuple]:
-        return ()
-
-    def on_timer(self, key: tuple, timestamp: int, ctx: ProcessContext) -> Iterable[tuple]:
-        return ()
-
-    def finish(self, key: tuple, ctx: ProcessContext) -> Iterable[tuple]:
-        """Called once per key at the end of a bounded input, after its last timers."""
-        return ()
-
-
-def keyed_process(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
-                  processor_factory: Callable[[], KeyedProcessor], schema: str) -> DataFrame:
-    """Run a ``KeyedProcessor`` over each key's rows in (``ts``, ``order``) order.
-
-    Event time follows the rows: a timer at ``T`` fires after every row with
-    ``ts <= T`` and before any later row; timers left at the end of a key's input fire in
-    time order. Rows of a key are streamed through one task in sorted order, so memory
-    holds the key's state, never its rows. Two inputs are processed together by tagging
-    and unioning them first (``connect``).
-    """
-    keys = list(keys)
-    cols = df.columns
-
-    def run(batches):
-        proc = processor_factory()
-        current, ctx = None, None
-
-        def flush(key, c):
-            out = []
-            for t in c._due(None):
-                c.timestamp = t
-                out.extend(proc.on_timer(key, t, c))
-            out.extend(proc.finish(key, c))
-            return out
-
-        for pdf in batches:
-            out = []
-            for row in pdf[cols].itertuples(index=False):
-                key = tuple(getattr(row, k) for k in keys)
-                if key != current:
-                    if ctx is not None:
-                        out.extend(flush(current, ctx))
-                    current, ctx = key, ProcessContext()
-                t = getattr(row, ts)
-                for due in ctx._due(t):
-                    ctx.timestamp = due
-                    out.extend(proc.on_timer(key, due, ctx))
-                ctx.timestamp = t
-                out.extend(proc.process(key, row, ctx))
-            if out:
-                yield pd.DataFrame(out, columns=out_names)
-        if ctx is not None:
-            tail = flush(current, ctx)
-            if tail:
-                yield pd.DataFrame(tail, columns=out_names)
-
-    out_names = [f.name for f in T._parse_datatype_string(schema).fields]
-    return (
-        df.repartition(*[F.col(k) for k in keys])
-        .sortWithinPartitions(*keys, ts, *order)
-        .mapInPandas(run, schema)
-    )
-
-
-def connect(left: DataFrame, right: DataFrame, tag: str = "side") -> DataFrame:
-    """Tag two inputs (0 for left, 1 for right) and union them by name, filling the
-    columns only one side has with nulls, for two-input keyed processing."""
-    return left.withColumn(tag, F.lit(0)).unionByName(right.withColumn(tag, F.lit(1)), allowMissingColumns=True)

@@ -3,13 +3,15 @@ unmatched rows flagged on both sides, and the order-by-order stateful reconcilia
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.hooks import KeyedProcessor, ProcessContext, connect, keyed_process
-from eventlens.operators.windows import window_of_ms
+from eventlens.operators.prefix import bucket_width_column, prefix_aggregate
+from eventlens.operators.windows import LAST_MS, sessionize, window_of_ms
 
 
 def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str, size_ms: int,
@@ -45,6 +47,30 @@ def band_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str,
     return pairs.where(F.abs(F.col(f"r_{ts}") - F.col(f"l_{ts}")) <= within_ms).drop("__b")
 
 
+def latest_before(events: DataFrame, records: DataFrame, key: str, ts: str, valid_from: str, version: str) -> DataFrame:
+    """Each of ``events`` with ``record``: the one of ``records`` with the same ``key`` that was
+    valid at its time, or null if there was none yet.
+
+    ``ts`` and ``valid_from`` are in the same unit. A record holds from ``valid_from`` on,
+    that instant included, until the next one; of records from the same instant the one
+    with the larger ``version`` holds.
+
+    Both tables are read as one line of time for each key, on which every event looks back
+    for the newest record. The line is cut into ranges of about equally many events, so a
+    key with a large share of them is spread over many tasks (see ``prefix_aggregate``).
+    """
+    fields = [valid_from, version, *[c for c in records.columns if c not in (key, valid_from, version)]]
+    nothing = F.lit(None).cast(records.select(F.struct(*fields).alias("r")).schema["r"].dataType)
+    row = F.struct(*events.columns)
+    line = records.select(F.col(key).alias("__key"), F.col(valid_from).alias("__at"), F.lit(0).alias("__side"),
+                          F.struct(*fields).alias("record"), F.lit(None).cast(events.select(row.alias("e")).schema["e"].dataType).alias("event"))
+    line = line.unionByName(events.select(F.col(key).alias("__key"), F.col(ts).alias("__at"), F.lit(1).alias("__side"),
+                                          nothing.alias("record"), row.alias("event")))
+    found = prefix_aggregate(line, ["__key"], ["__at", "__side"], {"newest": ("max", "record")},
+                             bucket_width=bucket_width_column(events, ts))
+    return found.where("__side = 1").select("event.*", F.col("newest").alias("record"))
+
+
 def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, row_id: str, timeout_ms: int,
               labels: tuple[str, str, str] = ("matched", "app_only", "third_party_only")) -> DataFrame:
     """Match rows of two feeds with the same key within ``timeout_ms`` (inclusive).
@@ -65,45 +91,73 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, row_id: str,
     return matched.unionByName(lonly, allowMissingColumns=True).unionByName(ronly, allowMissingColumns=True)
 
 
-class SequentialReconciler(KeyedProcessor):
-    """Per key: a left row matches a pending right row (and clears it), otherwise it
-    becomes the pending left row, replacing any, with a timer ``timeout`` later; right
-    rows act the same way. A firing timer reports whatever is pending as unmatched.
-    Timers are never cancelled, so an old timer can expire a newer pending row early."""
-
-    def __init__(self, timeout_ms: int, labels=("matched", "app_only", "third_party_only")):
-        self.timeout_ms = timeout_ms
-        self.labels = labels
-
-    def process(self, key, row, ctx: ProcessContext):
-        mine, other = ("l", "r") if row.side == 0 else ("r", "l")
-        waiting = ctx.state.get(other)
-        if waiting is not None:
-            ctx.state[other] = None
-            left, right = (row, waiting) if row.side == 0 else (waiting, row)
-            return [(key[0], self.labels[0], left.seq, right.seq, left.ts, right.ts, None)]
-        ctx.state[mine] = row
-        ctx.register_timer(row.ts + self.timeout_ms)
-        return []
-
-    def on_timer(self, key, timestamp, ctx: ProcessContext):
-        out = []
-        left, right = ctx.state.get("l"), ctx.state.get("r")
-        if left is not None:
-            out.append((key[0], self.labels[1], left.seq, None, left.ts, None, timestamp))
-        if right is not None:
-            out.append((key[0], self.labels[2], None, right.seq, None, right.ts, timestamp))
-        ctx.state["l"] = ctx.state["r"] = None
-        return out
+RECONCILE_SCHEMA = "order_id string, result string, app_seq long, psp_seq long, app_ts long, psp_ts long, alert_ts long"
 
 
-RECONCILE_SCHEMA = "order_id string, result string, app_seq long, psp_seq long, app_ts long, psp_ts long, alert_ts long"
+def both_feeds(app: DataFrame, psp: DataFrame) -> DataFrame:
+    """The rows of both feeds in one table; ``side`` is 0 for the app, 1 for the provider."""
+    own, other = (feed.select("order_id", F.lit(side).alias("side"), "ts", "seq") for side, feed in enumerate((app, psp)))
+    return own.unionByName(other)
+
 
+def reconcile_sequential(payments: DataFrame, timeout_ms: int) -> DataFrame:
+    """The order-by-order reconciliation of ``payments`` (``order_id``, ``side``, ``ts``,
+    ``seq``), which differs from ``reconcile`` when an order repeats on one side.
 
-def reconcile_sequential(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
-                         timeout_ms: int, schema: str = RECONCILE_SCHEMA) -> DataFrame:
-    """The stateful, order-by-order reconciliation: per key, rows in time order (left
-    before right at equal times, then by ``seq``), with pending rows, overwrites and
-    timers. Differs from ``reconcile`` when a key repeats on one side."""
-    both = connect(left.select(key, ts, seq), right.select(key, ts, seq))
-    return keyed_process(both, [key], ts, ["side", seq], lambda: SequentialReconciler(timeout_ms), schema)
+    ``side`` is 0 for the app and 1 for the provider. Per order, rows are taken by time, the
+    app's first at equal times, then by ``seq``. A row matches the pending row of the other
+    side and clears it; otherwise it becomes the pending row, replacing any, and an alarm is
+    set ``timeout_ms`` later. An alarm reports the pending row, whichever it is, as
+    unmatched. Alarms are never cancelled, so an old one can expire a newer row early. Rows
+    equal in ``side`` and ``seq`` are one delivery.
+
+    No alarm outlives a pause longer than the timeout, so an order's rows are cut at such
+    pauses and the pieces are worked on in parallel. Each piece passes through its task in
+    order, with only the pending row and the open alarms in memory.
+    """
+    rows = payments.select("order_id", F.col("side").cast("int").alias("side"), "ts", "seq").dropDuplicates(["side", "seq"])
+    cut = sessionize(rows, ["order_id"], "ts", timeout_ms, name="piece")
+    placed = cut.repartition("order_id", "piece").sortWithinPartitions("order_id", "piece", "ts", "side", "seq")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = (pa.string(), pa.string(), *[pa.int64()] * 5)
+        names = ["order_id", "result", "app_seq", "psp_seq", "app_ts", "psp_ts", "alert_ts"]
+        piece: tuple = ()
+        pending: tuple | None = None
+        alarms: deque[int] = deque()
+        found: list[tuple] = []
+
+        def expire() -> None:
+            if pending:
+                side, ts, seq = pending
+                row = ("app_only", seq, None, ts, None) if side == 0 else ("third_party_only", None, seq, None, ts)
+                found.append((piece[0], *row, alarms[0]))
+
+        def table() -> pa.RecordBatch:
+            columns = [pa.array(column, kind) for column, kind in zip(list(zip(*found)) or [[]] * len(types), types)]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, names)
+
+        for batch in batches:
+            for order, start, ts, side, seq in zip(*(batch[c].to_pylist() for c in ("order_id", "piece", "ts", "side", "seq"))):
+                if (order, start) != piece:
+                    expire()
+                    piece, pending = (order, start), None
+                    alarms.clear()
+                elif alarms and alarms[0] < ts:
+                    expire()
+                    pending = None
+                    while alarms and alarms[0] < ts:
+                        alarms.popleft()
+                if pending and pending[0] != side:
+                    app, psp = ((ts, seq), pending[1:]) if side == 0 else (pending[1:], (ts, seq))
+                    found.append((order, "matched", app[1], psp[1], app[0], psp[0], None))
+                    pending = None
+                else:
+                    pending = (side, ts, seq)
+                    alarms.append(min(ts + timeout_ms, LAST_MS))
+            yield table()
+        expire()
+        yield table()
+
+    return placed.mapInArrow(run, RECONCILE_SCHEMA)

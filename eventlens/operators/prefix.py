@@ -29,12 +29,12 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 _KINDS = ("count", "sum", "min", "max", "first")
 
 
-def bucket_width_column(df: DataFrame, order: str, bucket_width: int | None = None) -> Column:
-    """The order-range width as a Column: a literal when given, else a scalar subquery
+def bucket_width_column(df: DataFrame, order: str, bucket_width: int | Column | None = None) -> Column:
+    """The order-range width as a Column: as given, else a scalar subquery
     over ``df`` (count, min and max of one column) giving about ``ROWS_PER_BUCKET`` rows
     per bucket. The subquery runs inside the same action, so plans stay lazy."""
-    if bucket_width:
-        return F.lit(int(bucket_width))
+    if bucket_width is not None:
+        return F.lit(bucket_width)
     if df.isStreaming:
         return F.lit(DEFAULT_BUCKET_WIDTH)
     n = F.count(F.lit(1))
@@ -54,7 +54,7 @@ def prefix_aggregate(
     specs: Mapping[str, tuple[str, str | Column]],
     *,
     inclusive: bool = True,
-    bucket_width: int | None = None,
+    bucket_width: int | Column | None = None,
     key_total: str | None = None,
 ) -> DataFrame:
     """Add one running aggregate column per entry of ``specs``.

@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 
 # Width of the time buckets that sessions are first found in (see ``sessionize``).
 SESSION_BUCKET_MS = 60_000
+# The largest time. What would lie beyond it, such as the end of the last window, is put there.
+LAST_MS = (1 << 63) - 1
+
+
+def later(ts: Column, ms: int) -> Column:
+    """The time ``ms`` after ``ts``, or the largest time if that is beyond it."""
+    return F.least(ts, F.lit(LAST_MS - ms)) + F.lit(ms)
 
 
 def assign_windows(df: DataFrame, ts: str, size_ms: int, slide_ms: int | None = None) -> DataFrame:

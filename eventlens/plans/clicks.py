@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import hooks as stateful_hooks
 from eventlens.operators import running, stateful, transform
+from eventlens.operators.joins import latest_before
 from eventlens.operators.prefix import arrival_watermark, prefix_aggregate
 from eventlens.operators.topn import window_top_n, window_top_n_report
 from eventlens.operators.windows import assign_windows, not_late, session_summary, window_of_ms
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, stream_table
+from eventlens.streaming.runner import KeyedTable, StreamRun, run_batches
 
 # Hot users in the feed; the defaults of the routing and filter jobs.
 ROUTE_USERS = ("kestrel_bot", "mossy_owl")
@@ -136,6 +137,38 @@ def periodic_user_page_views(spark: SparkSession, folder: str, period_ms: int =
     return stateful.periodic_reports(pv, ["user_name"], "ts", period_ms, count_name="views")
 
 
+def periodic_user_page_views_stream(
+    spark: SparkSession, folder: str, period_ms: int = 10_000, run: StreamRun | None = None, closed: bool = True
+) -> DataFrame:
+    """``periodic_user_page_views`` from a stream that can stop and restart.
+
+    A table keeps each user's clicks counted by time, in blocks; a micro-batch changes only
+    the blocks that its clicks fall in, however late they are. The reports follow from the
+    blocks, so a late click corrects those already given. With ``closed``, a final watermark
+    lets all pending reports fire. Otherwise only those are returned whose time the clicks
+    have passed; run again with the same ``run`` to continue.
+    """
+    run = run or StreamRun(spark, "periodic-page-views")
+    keys = ["user_name"]
+    table = KeyedTable(spark, run.output, [*keys, "block"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        clicks = batch.groupBy("user_name", "ts").agg(F.count(F.lit(1)).alias("n"))
+        known = table.before(batch_id)
+        if known is not None:
+            touched = clicks.select("user_name", window_of_ms(F.col("ts"), stateful.BLOCK_MS).alias("block")).distinct()
+            earlier = known.join(touched, [*keys, "block"], "left_semi").select("user_name", F.inline(F.arrays_zip("times", "counts")))
+            clicks = clicks.union(earlier)
+        table.apply(stateful.event_blocks(clicks, keys, "ts", F.col("n")), batch_id)
+
+    run_batches(stream_table(spark, folder, "page_views").select("user_name", "ts"), run, count)
+    blocks = table.current()
+    if blocks is None:
+        return spark.createDataFrame([], "user_name string, report_ts long, views long")
+    reports = stateful.reports_of_blocks(blocks, keys, period_ms)
+    return reports if closed else reports.where(F.col("report_ts") < blocks.agg(F.max(F.element_at("times", -1))).scalar())
+
+
 PERIODIC_USER_PAGE_VIEWS_SQL = """
 WITH RECURSIVE t AS (SELECT DISTINCT user_name, ts FROM page_views),
 chain(user_name, r) AS (
@@ -357,39 +390,11 @@ SELECT day_start, url, views FROM d WHERE views >= 0.01 * n
 """
 
 
-class IdleAfterBurst(stateful_hooks.KeyedProcessor):
-    """Keyed-process logic with state and an event-time timer: after every click the
-    user's timer is (re)armed ``idle_ms`` later; when it fires and no click came in
-    between, the burst of clicks since the last alert is reported."""
-
-    def __init__(self, idle_ms: int):
-        self.idle_ms = idle_ms
-
-    def process(self, key, row, ctx):
-        st = ctx.state
-        if st.get("clicks", 0) == 0:
-            st["start"] = row.ts
-        st["clicks"] = st.get("clicks", 0) + 1
-        st["last"] = row.ts
-        ctx.register_timer(row.ts + self.idle_ms)
-        return ()
-
-    def on_timer(self, key, timestamp, ctx):
-        st = ctx.state
-        if st.get("clicks", 0) and st["last"] + self.idle_ms == timestamp:
-            out = [(key[0], st["start"], timestamp, st["clicks"])]
-            st["clicks"] = 0
-            return out
-        return ()
-
-
 def custom_keyed_process(spark: SparkSession, folder: str, idle_ms: int = 10_000) -> DataFrame:
-    """Per-user processing with state and event-time timers: one row per burst of
-    clicks, emitted when the user has been idle for ``idle_ms``. (The two-input form of
-    the same hook drives ``payment_reconciliation_sequential``.)"""
-    pv = page_views(spark, folder).select("user_name", "ts", "seq")
-    return stateful_hooks.keyed_process(pv, ["user_name"], "ts", ["seq"], lambda: IdleAfterBurst(idle_ms),
-                                        "user_name string, burst_start long, idle_at long, clicks long")
+    """One row per burst of a user's clicks, reported once the user has been idle for
+    ``idle_ms``. A click at that very moment still belongs to the burst."""
+    bursts = session_summary(page_views(spark, folder).select("user_name", "ts"), ["user_name"], "ts", idle_ms, count_name="clicks")
+    return bursts.select("user_name", F.col("session_start").alias("burst_start"), F.col("session_end").alias("idle_at"), "clicks")
 
 
 CUSTOM_KEYED_PROCESS_SQL = """
@@ -404,9 +409,8 @@ SELECT user_name, min(ts) AS burst_start, max(ts) + 10000 AS idle_at, count(*) A
 def user_click_changelog_stream(spark: SparkSession, folder: str, run=None) -> DataFrame:
     """``user_click_changelog`` computed as a stream over the click feed, per-user counts
     and change numbers kept in the state store. Returns the written changes."""
-    from eventlens.sources.tables import stream_table
     from eventlens.streaming.processors import CountChangelog
-    from eventlens.streaming.runner import StreamRun, run_to_completion
+    from eventlens.streaming.runner import run_to_completion
 
     stream = stream_table(spark, folder, "page_views").select("seq", "user_name", "url")
     changes = stream.groupBy("user_name").transformWithStateInPandas(
@@ -415,3 +419,28 @@ def user_click_changelog_stream(spark: SparkSession, folder: str, run=None) -> D
     run = run or StreamRun(spark, "user-click-changelog")
     run_to_completion(changes, run, stateful=True)
     return spark.read.schema(changes.schema).parquet(run.output)
+
+
+def view_profile_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every click with the profile that its user had at that moment.
+
+    Redelivered clicks and profile updates count once. A profile holds from the time it was
+    saved, even if it arrived much later; its unset fields stay null.
+    """
+    clicks = page_views(spark, folder).select("seq", "user_name", "url", "ts").dropDuplicates(["seq"])
+    updates = read_table(spark, folder, "profile_updates").select(
+        F.col("name").alias("user_name"),
+        # The first whole millisecond at which the record holds.
+        F.expr("(unix_micros(updated_at) + 999 - pmod(unix_micros(updated_at) + 999, 1000)) div 1000").alias("saved"),
+        F.struct("updated_at", "update_id").alias("version"), "update_id", "favorite_number", "favorite_color",
+    )
+    found = latest_before(clicks, updates, "user_name", "ts", "saved", "version")
+    return found.select("seq", "user_name", "url", "ts", "record.update_id", "record.favorite_number", "record.favorite_color")
+
+
+VIEW_PROFILE_ENRICHMENT_SQL = """
+WITH v AS (SELECT DISTINCT seq, user_name, url, ts FROM page_views), u AS (SELECT DISTINCT * FROM profile_updates)
+SELECT seq, user_name, url, ts, update_id, favorite_number, favorite_color FROM (
+  SELECT v.*, u.* EXCLUDE (name), row_number() OVER (PARTITION BY seq ORDER BY updated_at DESC NULLS LAST, update_id DESC) AS n
+  FROM v LEFT JOIN u ON u.name = v.user_name AND epoch_us(u.updated_at) <= v.ts * 1000) WHERE n = 1
+"""

@@ -14,16 +14,19 @@ from pyspark.sql import types as T
 from eventlens.functions.parsing import utc_date_of_ms, with_click_csv_fields, with_click_fields
 from eventlens.functions.render import render_event
 from eventlens.operators import running
-from eventlens.plans.clicks import FILTER_USER, page_views, user_click_changelog
+from eventlens.plans.clicks import FILTER_USER, page_views
 from eventlens.session import job_folder
 from eventlens.sources import files
 from eventlens.sources.tables import PAGE_VIEWS, USER_PROFILES, read_table, stream_table, table_path
-from eventlens.streaming.runner import KeyedSnapshotTable, StreamRun, run_batches, run_to_completion
+from eventlens.streaming.chunks import deliver_in_chunks
+from eventlens.streaming.runner import KeyedTable, StreamRun, run_batches, run_to_completion
 
 # Part files roll at 1 GiB; at about 128 bytes per rendered click that is this many lines.
 ROLL_LINES = (1 << 30) // 128
 CHECKPOINT_INTERVAL = "5 seconds"
 EXPORT_TASKS = 4
+# What a cluster of some hundred cores copies in about one checkpoint interval.
+INGEST_BYTES = 64 << 30
 
 
 def _read_output(spark: SparkSession, run: StreamRun, schema: T.StructType) -> DataFrame:
@@ -50,35 +53,36 @@ def user_click_count(spark: SparkSession, folder: str) -> DataFrame:
     stream_table(spark, folder, "page_views").createOrReplaceTempView(view)
     counts = spark.sql(f"SELECT user_name, count(url) AS cnt FROM {view} GROUP BY user_name")
     run = StreamRun(spark, "user-click-count")
-    table = KeyedSnapshotTable(spark, run.output, ["user_name"])
-    run_batches(counts, run, lambda batch, batch_id: table.apply(batch, None, batch_id), mode="update")
+    table = KeyedTable(spark, run.output, ["user_name"])
+    run_batches(counts, run, lambda batch, batch_id: table.apply(batch, batch_id), mode="update")
     return table.current()
 
 
 USER_CLICK_COUNT_SQL = "SELECT user_name, count(url) AS cnt FROM page_views GROUP BY user_name"
 
 
-def user_view_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the per-user count changelog, as a stream, to a table keyed by user.
+def user_view_count_upsert(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Keep a table of click counts by user current from the changelog of a click stream.
 
-    The changes are staged as files and streamed; each micro-batch applies, per user,
-    its last change (an upsert for ``+I``/``+U``, a delete for a trailing ``-U``).
-    Replayed batches rewrite the same table version, so no change applies twice.
+    The changes of each micro-batch are folded to one for each user, which starts from the
+    count in the table and replaces it. Running again with the same ``run`` reads only new
+    clicks; a batch that runs again after a stop applies no change twice.
     """
-    run = StreamRun(spark, "user-view-count-upsert")
-    staged = os.path.join(run.root, "changes")
-    user_click_changelog(spark, folder).write.parquet(staged)
-    changes = spark.readStream.schema(spark.read.parquet(staged).schema).parquet(staged)
-    table = KeyedSnapshotTable(spark, run.output, ["user_name"])
+    run = run or StreamRun(spark, "user-view-count-upsert")
+    table = KeyedTable(spark, run.output, ["user_name"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = batch.groupBy("user_name").agg(F.max_by(F.struct("op", "cnt"), "change_no").alias("c"))
-        upserts = last.where(F.col("c.op") != "-U").select("user_name", F.col("c.cnt").alias("cnt"))
-        deletes = last.where(F.col("c.op") == "-U").select("user_name")
-        table.apply(upserts, deletes, batch_id)
+        changes = running.count_changelog(batch, ["user_name"], ["seq"], "url")
+        counts = running.fold_changelog(changes, ["user_name"])
+        known = table.before(batch_id)
+        if known is not None:
+            counts = counts.join(known.withColumnRenamed("cnt", "known"), "user_name", "left")
+            counts = counts.select("user_name", (F.col("cnt") + F.coalesce("known", F.lit(0))).alias("cnt"))
+        table.apply(counts, batch_id)
 
-    run_batches(changes, run, apply)
-    return table.current()
+    run_batches(stream_table(spark, folder, "page_views").select("seq", "user_name", "url"), run, apply)
+    counts = table.current()
+    return spark.createDataFrame([], "user_name string, cnt long") if counts is None else counts
 
 
 USER_VIEW_COUNT_UPSERT_SQL = USER_CLICK_COUNT_SQL
@@ -102,12 +106,15 @@ VIEW_DEDUP_STREAM_SQL = "SELECT DISTINCT seq, user_name, url, ts, feed, arrived_
 
 
 def resumable_view_ingest(spark: SparkSession, folder: str, run: StreamRun | None = None,
-                          files_per_trigger: int | None = None) -> DataFrame:
-    """Copy the click stream to a Parquet folder, checkpointing progress; running again
-    with the same ``run`` continues where the previous run stopped."""
+                          files_per_trigger: int | None = None, bytes_per_trigger: int = INGEST_BYTES) -> DataFrame:
+    """Copy the click stream to a Parquet folder, with its progress in a checkpoint.
+
+    A micro-batch starts every 5 s and takes files of about ``bytes_per_trigger``, so a stop
+    halfway loses little work; running again with the same ``run`` continues after it.
+    """
     run = run or StreamRun(spark, "view-ingest")
-    stream = stream_table(spark, folder, "page_views", files_per_trigger)
-    run_to_completion(stream, run)
+    stream = stream_table(spark, folder, "page_views", files_per_trigger, bytes_per_trigger)
+    run_to_completion(stream, run, trigger={"processingTime": CHECKPOINT_INTERVAL})
     return _read_output(spark, run, PAGE_VIEWS)
 
 
@@ -151,12 +158,13 @@ def click_topic_publish(spark: SparkSession, folder: str, topic: str = "clicks-o
 CLICK_TOPIC_PUBLISH_SQL = "SELECT 'clicks-out' AS topic, " + _RENDER + " AS value FROM page_views"
 
 
-def buffered_chunk_sink(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Clicks cut per feed, in arrival order, into chunks of ``n`` rows; only a feed's
-    last chunk can be incomplete."""
-    pv = page_views(spark, folder).select("seq", "feed")
-    chunks = running.chunk_numbers(pv, ["feed"], ["seq"], n)
-    return chunks.select("feed", "chunk_no", "seq", "complete")
+def buffered_chunk_sink(spark: SparkSession, folder: str, n: int = 10, run: StreamRun | None = None) -> DataFrame:
+    """Deliver the click stream in chunks of ``n`` rows per feed, in order of arrival, and
+    return what was delivered. Only a feed's last chunk can be incomplete; a later call with
+    the same ``run`` fills it."""
+    run = run or StreamRun(spark, "click-chunks")
+    delivered = deliver_in_chunks(stream_table(spark, folder, "page_views"), run, "feed", "seq", n)
+    return delivered.select("feed", "chunk_no", "seq", "complete")
 
 
 BUFFERED_CHUNK_SINK_SQL = """
@@ -166,18 +174,6 @@ SELECT feed, chunk_no::BIGINT AS chunk_no, seq, chunk_no * 10 <= total AS comple
 """
 
 
-def deliver_chunks(chunks: DataFrame, path: str) -> None:
-    """Write every chunk as its own folder ``feed=F/chunk_no=N``; rewriting a chunk
-    replaces it (dynamic partition overwrite), so deliveries are idempotent."""
-    (
-        chunks.repartition("feed", "chunk_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "chunk_no")
-        .parquet(path)
-    )
-
-
 def catalog_view_scan(spark: SparkSession, folder: str, catalog: str = "spark_catalog",
                       database: str = "eventlens_clicks", table: str = "page_views") -> DataFrame:
     """Register the click table in a catalog and scan it by its three-part name, ``table``

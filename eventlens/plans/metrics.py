@@ -167,10 +167,10 @@ def metric_every_n_avg_stream(spark: SparkSession, folder: str, n: int = 3, run=
     import os
 
     from eventlens.sources.tables import stream_table
-    from eventlens.streaming.runner import KeyedSnapshotTable, StreamRun, run_batches
+    from eventlens.streaming.runner import KeyedTable, StreamRun, run_batches
 
     run = run or StreamRun(spark, "metric-every-n")
-    state = KeyedSnapshotTable(spark, os.path.join(run.root, "partial-groups"), ["key"])
+    state = KeyedTable(spark, os.path.join(run.root, "partial-groups"), ["key"])
     schema = "key string, group_no long, avg_value long"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +201,7 @@ def metric_every_n_avg_stream(spark: SparkSession, folder: str, n: int = 3, run=
             F.when(full, F.col("g.group_no")).otherwise(F.col("g.group_no") - 1).alias("done"),
             F.when(full, F.lit(0)).otherwise(F.col("g.cnt")).cast("long").alias("pn"),
             F.when(full, F.lit(0)).otherwise(F.col("g.total")).cast("long").alias("ps"),
-        ), None, batch_id)
+        ), batch_id)
 
     run_batches(stream_table(spark, folder, "metric_lines"), run, apply)
     return spark.read.schema(schema).parquet(run.output).select("key", "group_no", "avg_value")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from eventlens.operators import joins, transform
 from eventlens.operators.approx import approx_quantiles
 from eventlens.operators.windows import window_of_ms
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, stream_table
+from eventlens.streaming.revisions import received_rows, revised_by_key
+from eventlens.streaming.runner import StreamRun
 
 TIMEOUT_MS = 5_000
 
@@ -136,7 +138,28 @@ SELECT 'third_party', seq, order_id, channel, status, ts FROM psp_payments
 
 
 def payment_reconciliation_sequential(spark: SparkSession, folder: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
-    """The per-order stateful reconciliation with pending rows, overwrites and timers."""
-    app = app_payments(spark, folder)
-    psp = psp_payments(spark, folder)
-    return joins.reconcile_sequential(app, psp, "order_id", "ts", "seq", timeout_ms)
+    """The per-order reconciliation with pending rows, overwrites and timers."""
+    app, psp = read_table(spark, folder, "app_payments"), read_table(spark, folder, "psp_payments")
+    return joins.reconcile_sequential(joins.both_feeds(app, psp), timeout_ms)
+
+
+def payment_reconciliation_sequential_stream(
+    spark: SparkSession, folder: str, timeout_ms: int = TIMEOUT_MS, run: StreamRun | None = None, closed: bool = True
+) -> DataFrame:
+    """``payment_reconciliation_sequential`` from two streams that can stop and restart.
+
+    Each micro-batch works out the orders that it touches anew, so late rows correct earlier
+    results. With ``closed``, a final watermark after both feeds lets every timer fire.
+    Otherwise a payment is reported as unmatched only once both feeds have passed its time
+    to wait; run again with the same ``run`` to continue.
+    """
+    run = run or StreamRun(spark, "payment-reconciliation")
+    stream = joins.both_feeds(stream_table(spark, folder, "app_payments"), stream_table(spark, folder, "psp_payments"))
+    found = revised_by_key(stream, run, "order_id", lambda rows: joins.reconcile_sequential(rows, timeout_ms))
+    if found is None:
+        return spark.createDataFrame([], joins.RECONCILE_SCHEMA)
+    if not closed:
+        reached = received_rows(spark, run).groupBy("side").agg(F.max("ts").alias("ts")).agg(F.count("*").alias("sides"), F.min("ts").alias("ts"))
+        watermark = reached.select(F.when(F.col("sides") == 2, F.col("ts"))).scalar()
+        found = found.where(F.col("alert_ts").isNull() | (F.col("alert_ts") < watermark))
+    return found.select(*[f.split()[0] for f in joins.RECONCILE_SCHEMA.split(", ")])

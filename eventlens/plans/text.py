@@ -70,10 +70,10 @@ def streaming_word_count_stream(spark: SparkSession, folder: str, run=None) -> D
     import os
 
     from eventlens.sources.tables import stream_table
-    from eventlens.streaming.runner import KeyedSnapshotTable, StreamRun, run_batches
+    from eventlens.streaming.runner import KeyedTable, StreamRun, run_batches
 
     run = run or StreamRun(spark, "streaming-word-count")
-    counts = KeyedSnapshotTable(spark, os.path.join(run.root, "word-counts"), ["word"])
+    counts = KeyedTable(spark, os.path.join(run.root, "word-counts"), ["word"])
     schema = "line_id long, position int, word string, running_count long"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +88,7 @@ def streaming_word_count_stream(spark: SparkSession, folder: str, run=None) -> D
         counted.select("line_id", "position", "word", running.alias("running_count")).write.mode(
             "overwrite").parquet(path)
         written = spark.read.parquet(path)
-        counts.apply(written.groupBy("word").agg(F.max("running_count").alias("cnt")), None, batch_id)
+        counts.apply(written.groupBy("word").agg(F.max("running_count").alias("cnt")), batch_id)
 
     run_batches(stream_table(spark, folder, "text_lines"), run, apply)
     return spark.read.schema(schema).parquet(run.output).select("line_id", "position", "word", "running_count")

@@ -4,6 +4,8 @@ in the topic's own record layout."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,11 @@ from eventlens.functions.render import parse_event
 from eventlens.operators.prefix import prefix_aggregate
 from eventlens.operators.windows import window_of_ms
 from eventlens.sources import topics
+from eventlens.sources.files import write_table
 from eventlens.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 CLICK_TOPICS = ("clicks", "clicks-app")
 # 2026-03-08 00:00:00 UTC, the default replay instant.
 DEFAULT_SINCE = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
@@ -145,3 +150,65 @@ TOPIC_RELAY_SQL = """
 SELECT partition AS source_partition, "offset" AS source_offset, decode(value) AS value FROM topic_records
 WHERE topic = 'clicks'
 """
+
+
+class LandedClicks(NamedTuple):
+    """The clicks of archived topic records, the records ``rejected`` with their raw value,
+    and how many ``retries`` of the producer were left out."""
+
+    clicks: DataFrame
+    rejected: DataFrame
+    retries: int
+
+
+def land_clicks(records: DataFrame) -> LandedClicks:
+    """Write the clicks in ``records`` of both click topics as a typed table.
+
+    A retry repeats key, value and timestamp at a later offset of its partition. Records are
+    grouped by these, and the smallest offset stands for the group; copies are already
+    counted before the shuffle, so a record sent over and over costs no more than another. What is
+    not valid UTF-8 in its topic's form, or has no user or URL, is written beside the clicks.
+    """
+    rows = records.where(F.col("topic").isin(*CLICK_TOPICS))
+    first = rows.groupBy("topic", "partition", "key", "value", "timestamp").agg(
+        F.min("offset").alias("offset"), (F.count(F.lit(1)) - 1).alias("retries")
+    )
+    text = F.col("value").cast("string")
+    event, fields = parse_event(text), F.split(text, ", ", -1)
+    line = F.struct(
+        F.get(fields, 0).alias("user_name"), F.get(fields, 1).alias("url"), strict_integer(F.get(fields, 2), "bigint").alias("ts")
+    )
+    click = F.when(F.col("topic") == "clicks", event).when(F.size(fields) == 3, line)
+    parsed = first.withColumn("click", F.when(F.is_valid_utf8(text), click))
+    whole = (F.length("click.user_name") > 0) & (F.length("click.url") > 0) & F.col("click.ts").isNotNull()
+    status = F.when(whole, "click").otherwise("rejected")
+    landed = write_table(
+        parsed.select("topic", "partition", "offset", "click.*", F.when(~F.coalesce(whole, F.lit(False)), F.col("value")).alias("value"),
+                      "retries", status.alias("status")),
+        records.sparkSession, "topic-clicks", partition_by=["status"],
+    )
+    clicks = landed.where("status = 'click'").select("topic", "partition", "offset", "user_name", "url", "ts")
+    rejected = landed.where("status = 'rejected'").select("topic", "partition", "offset", "value")
+    return LandedClicks(clicks, rejected, landed.agg(F.sum("retries")).head()[0] or 0)
+
+
+def topic_click_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The clicks of both click topics as one typed table, without producer retries. The log
+    tells how many retries were left out; bad records are set aside (see ``land_clicks``)."""
+    landed = land_clicks(topic_records(spark, folder))
+    logger.info("left out %d producer retries", landed.retries)
+    return landed.clicks
+
+
+TOPIC_CLICK_LANDING_SQL = r"""
+WITH f AS (SELECT topic, partition, min("offset") AS "offset", decode(value) AS v FROM topic_records
+           WHERE topic IN ('clicks', 'clicks-app') GROUP BY topic, partition, key, value, timestamp),
+e AS (SELECT *, regexp_extract(v, '^Event\{user=''(.*?)'', url=''(.*)'', timestamp=([0-9-]{10} [0-9:]{8}\.[0-9]{1,3})\}$', ['u', 'x', 't'], 's') AS g
+      FROM f WHERE topic = 'clicks'),
+l AS (SELECT *, string_split(v, ', ') AS p FROM f WHERE topic = 'clicks-app'),
+c AS (SELECT topic, partition, "offset", g.u AS user_name, g.x AS url, epoch_ms(TRY_CAST(g.t AS TIMESTAMP)) AS ts FROM e
+      UNION ALL
+      SELECT topic, partition, "offset", p[1], p[2], CASE WHEN regexp_full_match(p[3], '-?[0-9]+') THEN TRY_CAST(p[3] AS BIGINT) END
+      FROM l WHERE len(p) = 3)
+SELECT * FROM c WHERE user_name <> '' AND url <> '' AND ts IS NOT NULL
+"""

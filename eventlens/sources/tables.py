@@ -72,6 +72,15 @@ USER_PROFILES = T.StructType(
         T.StructField("favorite_color", T.StringType()),
     ]
 )
+PROFILE_UPDATES = T.StructType(
+    [
+        T.StructField("update_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("favorite_number", T.IntegerType()),
+        T.StructField("favorite_color", T.StringType()),
+    ]
+)
 LABELLED_POINTS = T.StructType([T.StructField("point_id", T.LongType()), T.StructField("line", T.StringType())])
 
 SCHEMAS = {
@@ -83,6 +92,7 @@ SCHEMAS = {
     "psp_payments": PSP_PAYMENTS,
     "topic_records": TOPIC_RECORDS,
     "user_profiles": USER_PROFILES,
+    "profile_updates": PROFILE_UPDATES,
     "labelled_points": LABELLED_POINTS,
 }
 
@@ -99,15 +109,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None,
+                 bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one feed: every Parquet file that appears is read once.
 
-    ``files_per_trigger`` bounds the work of one micro-batch; by default all new files are
-    taken at once.
+    ``files_per_trigger`` or else ``bytes_per_trigger`` bounds the work of
+    one micro-batch; by default all new files are taken at once.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     path = table_path(folder, name)
     if is_directory(spark, path):
         return reader.parquet(path)

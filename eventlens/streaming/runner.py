@@ -8,10 +8,12 @@ stateful operators restore their state, and sinks skip batches they already comm
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.session import job_folder
@@ -94,62 +96,77 @@ def run_batches(stream: DataFrame, run: StreamRun, fn: Callable[[DataFrame, int]
     return q
 
 
-class KeyedSnapshotTable:
-    """A table keyed by ``keys`` kept current from a stream of upserts and deletes.
+class BatchParts:
+    """A table written in parts, one for each micro-batch (column ``batch``).
 
-    Each micro-batch writes a new snapshot ``v<batch_id>`` from the previous one and the
-    batch's changes, then a marker file; a batch replayed after a failure rewrites the
-    same snapshot from the same predecessor, so no change is ever applied twice. Only the
-    changed keys are shuffled against the previous snapshot.
+    A part counts once its write has finished. A batch that runs again after a stop keeps
+    the part it had finished, or writes it anew beside what was left unfinished. So no row
+    counts twice, and nothing is ever overwritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.keys = keys
 
-    def _done(self) -> list[int]:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("_done_v"):
-                out.append(int(name[len("_done_v"):]))
-        return sorted(out)
-
-    def _mark(self, version: int) -> None:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"_done_v{version:012d}"))
-        p.getFileSystem(conf).create(p, True).close()
+    def finished(self) -> dict[int, str]:
+        """The folder of each finished part by its batch number, in order."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "batch=*", "try=*", "_SUCCESS"))
+        found: dict[int, str] = {}
+        for status in pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+            folder = status.getPath().getParent()
+            found.setdefault(int(folder.getParent().getName()[len("batch="):]), folder.toString())
+        return dict(sorted(found.items()))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id not in self.finished():
+            rows.write.parquet(os.path.join(self.path, f"batch={batch_id}", f"try={uuid.uuid4().hex}"))
+
+    def read(self, first: int = 0, last: int | None = None) -> DataFrame | None:
+        """The parts of batches ``first`` to ``last``, or None if there are none."""
+        paths = [path for n, path in self.finished().items() if n >= first and (last is None or n <= last)]
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("try") if paths else None
+
+
+# A keyed table writes all its rows anew after this many batches of changes.
+COMPACT_AFTER = 16
+
+
+class KeyedTable:
+    """A table with one row for each value of ``keys``, kept current from a stream.
+
+    Each micro-batch writes only the rows that it changes. Reading takes the newest row of
+    each key; every ``COMPACT_AFTER`` batches these are written as one full copy, so a
+    reader never merges more than that. A replayed batch changes nothing (see
+    ``BatchParts``).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.keys = keys
+        self.full = BatchParts(spark, os.path.join(path, "full"))
+        self.changes = BatchParts(spark, os.path.join(path, "changes"))
 
     def current(self) -> DataFrame | None:
-        done = self._done()
-        if not done:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v{done[-1]:012d}"))
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The latest snapshot written by an earlier micro-batch, if any."""
-        earlier = [v for v in self._done() if v < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v{earlier[-1]:012d}"))
-
-    def apply(self, upserts: DataFrame, deletes: DataFrame | None, batch_id: int) -> None:
-        """Write snapshot ``batch_id``: the latest earlier snapshot minus the keys in
-        ``deletes`` and ``upserts``, plus ``upserts``."""
-        prev = self.before(batch_id)
-        new = upserts
-        if prev is not None:
-            gone = upserts.select(*self.keys)
-            if deletes is not None:
-                gone = gone.unionByName(deletes.select(*self.keys))
-            new = prev.join(gone, on=self.keys, how="left_anti").unionByName(upserts)
-        new.write.mode("overwrite").parquet(os.path.join(self.path, f"v{batch_id:012d}"))
-        self._mark(batch_id)
+        return self.before(None)
+
+    def before(self, batch_id: int | None) -> DataFrame | None:
+        """The table as the micro-batches before ``batch_id`` left it; None if there were none."""
+        last = None if batch_id is None else batch_id - 1
+        copy = max((n for n in self.full.finished() if last is None or n <= last), default=-1)
+        base = self.full.read(copy, copy)
+        changed = self.changes.read(copy + 1, last)
+        if changed is None:
+            return base.drop("batch") if base else None
+        values = [c for c in changed.columns if c not in (*self.keys, "batch")]
+        newest = changed.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("__row"))
+        rows = newest.select(*self.keys, "__row.*")
+        if base is None:
+            return rows
+        other = newest.select(*[F.col(k).alias(f"__{k}") for k in self.keys])
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in self.keys]
+        return base.drop("batch").join(other, same, "left_anti").unionByName(rows)
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Insert or replace the rows of ``changed``, which holds each key once at most."""
+        self.changes.write(changed, batch_id)
+        if batch_id - max(self.full.finished(), default=-1) >= COMPACT_AFTER:
+            self.full.write(self.before(batch_id + 1), batch_id)

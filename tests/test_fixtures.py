@@ -173,7 +173,7 @@ def test_reconcile_sequential_edge_cases(spark):
 
     a, p = _payments(spark, [("x", 1, 1000), ("x", 2, 2000), ("y", 3, 1000), ("y", 4, 5000)],
                      [("x", 1, 3000), ("y", 2, 2000), ("y", 3, 7000)])
-    out = joins.reconcile_sequential(a, p, "order_id", "ts", "seq", 5000)
+    out = joins.reconcile_sequential(joins.both_feeds(a, p), 5000)
     got = sorted((r.order_id, r.result, r.app_seq, r.psp_seq, r.alert_ts) for r in out.collect())
     assert got == [("x", "matched", 2, 1, None), ("y", "app_only", 4, None, 6000),
                    ("y", "matched", 3, 2, None), ("y", "third_party_only", None, 3, 10000)]
@@ -262,24 +262,6 @@ def test_click_csv_copy_keeps_spaces(spark, tmp_path):
     assert got == sorted((" " + url, u) for u, url, _ in rows)
 
 
-def test_processors_agree_with_plans(spark, sf_small):
-    from eventlens.operators.hooks import keyed_process
-    from eventlens.operators.stateful import ChunkBuffer, DeadlineAlert, FollowupTimer
-    from eventlens.plans import clicks, exports
-
-    pv = clicks.page_views(spark, sf_small)
-    follow = keyed_process(pv, ["user_name"], "ts", ["seq"], lambda: FollowupTimer(10_000),
-                           "user_name string, followup_ts long")
-    assert sorted(follow.collect()) == sorted(clicks.delayed_view_followups(spark, sf_small).collect())
-    alerts = keyed_process(pv, ["user_name"], "ts", ["seq"], lambda: DeadlineAlert(clicks.DEFAULT_DEADLINE_MS),
-                           "user_name string, alert_ts long")
-    assert sorted(alerts.collect()) == sorted(clicks.deadline_alerts(spark, sf_small).collect())
-    # Chunks follow arrival order (seq), not event time, so the rows are fed in seq order.
-    chunks = keyed_process(pv.withColumn("ts", F.col("seq")), ["feed"], "ts", [], lambda: ChunkBuffer(10),
-                           "feed string, chunk_no long, seq long, complete boolean")
-    assert sorted(chunks.collect()) == sorted(exports.buffered_chunk_sink(spark, sf_small).collect())
-
-
 def test_sorted_group_iterators_join_groups_across_batches():
     import pandas as pd
 

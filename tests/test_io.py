@@ -1,12 +1,12 @@
 """File sources and sinks: declared CSV tables keep spaces, text and LibSVM readers,
-rolling text part files and idempotent chunk delivery."""
+and rolling text part files."""
 
 import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.plans import exports, regression
+from eventlens.plans import regression
 from eventlens.sources import files, libsvm
 
 CLICK_CSV = ["Mary, ./home, 1000", "Alice, ./cart, 2000", "Bob, ./prod?id=100, 3000", "Bob, ./cart, 4000"]
@@ -54,14 +54,3 @@ def test_libsvm_reader_matches_parser(spark, sf_small, tmp_path):
     spark_reader = sorted((r.label, tuple(r.features.toArray())) for r in libsvm.libsvm_scan(spark, path, 79)
                           .collect())
     assert ours == spark_reader
-
-
-def test_deliver_chunks_is_idempotent(spark, tmp_path):
-    chunks = spark.createDataFrame([("web", 1, i, True) for i in range(10)] + [("web", 2, 10, False)],
-                                   "feed string, chunk_no long, seq long, complete boolean")
-    path = str(tmp_path / "chunks")
-    exports.deliver_chunks(chunks, path)
-    exports.deliver_chunks(chunks.where("chunk_no = 2"), path)
-    back = spark.read.parquet(path)
-    assert back.count() == 11
-    assert sorted(r.chunk_no for r in back.select("chunk_no").distinct().collect()) == [1, 2]

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from eventlens.operators import prefix, windows
+from eventlens.operators import prefix, stateful, windows
 from eventlens.plans import clicks, exports, metrics, payments, text, topics
 from oracle import assert_same
 
@@ -50,6 +50,7 @@ def test_odd_rows(spark, odd_dir, fn, sql):
 def test_many_small_buckets(spark, sf_small, monkeypatch, fn, sql):
     monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 37)
     monkeypatch.setattr(windows, "SESSION_BUCKET_MS", 1_700)
+    monkeypatch.setattr(stateful, "BLOCK_MS", 10_000)
     assert_same(fn(spark, sf_small), sf_small, sql)
 
 
