@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +21,58 @@ from eventlens.sources.files import write_table
 MAX_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-RANKED_ROWS = 500_000
 # How a byte-level BPE tokenizer cuts a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the tokenizer's patterns know it, in runs too long for them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-def byte_bpe(tokenizer_json: str) -> tiktoken.Encoding:
+class ByteBpe:
     """A fast encoder for a byte-level BPE tokenizer stored as ``tokenizer.json``; it gives
     the same ids as that file, its special tokens included.
 
     Such a file writes each byte as one visible character and numbers its pieces in the
-    order in which they merge, which is all the encoder needs.
+    order in which they merge, which is all the encoder needs. Only these are sent to tasks.
     """
-    spec = json.loads(tokenizer_json)
-    split = spec["pre_tokenizer"]
-    if spec["model"]["type"] != "BPE" or split["type"] != "ByteLevel" or split["add_prefix_space"] or spec["normalizer"]:
-        raise ValueError("the tokenizer is not a plain byte-level BPE")
-    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    bytes_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    pieces = {bytes(map(bytes_of.__getitem__, piece)): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=WORDS, mergeable_ranks=pieces, special_tokens=special)
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        split = spec["pre_tokenizer"]
+        if spec["model"]["type"] != "BPE" or split["type"] != "ByteLevel" or split["add_prefix_space"] or spec["normalizer"]:
+            raise ValueError("the tokenizer is not a plain byte-level BPE")
+        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [byte for byte in range(256) if byte not in visible]
+        bytes_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        vocabulary = spec["model"]["vocab"].items()
+        self.pieces = {bytes(map(bytes_of.__getitem__, piece)): i for piece, i in vocabulary if piece not in self.special}
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=self.pieces, special_tokens=self.special)
+
+    @cached_property
+    def _words(self) -> tiktoken.Encoding:
+        return self._encoding(WORDS)
+
+    @cached_property
+    def _spaces(self) -> tiktoken.Encoding:
+        return self._encoding(r"\s+")
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``.
+
+        The pattern for words looks back over white space, which fails on very long runs. These
+        are therefore encoded apart. That changes nothing: a run is a word of its own, but
+        for its last character if more text follows.
+        """
+        found, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            found += [self._words.encode_to_numpy(text[start : run.start()], allowed_special="all")]
+            found += [self._spaces.encode_to_numpy(text[run.start() : stop])]
+            start = stop
+        found.append(self._words.encode_to_numpy(text[start:], allowed_special="all"))
+        return np.concatenate(found).astype("<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, max_tokens: int = MAX_TOKENS) -> DataFrame:
@@ -49,32 +81,38 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, max
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's
     ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit). Every piece
     but a document's first has ``max_tokens`` ids. A document ends with ``end_id``; one
-    without text (null or empty) consists of it alone.
+    without text (null or empty) consists of it alone. Repeated rows are documents of their
+    own, and other columns are ignored.
+
+    Two more columns number the pieces for ``pack``: the ``part`` that a task worked on, and
+    the ``rank`` of a piece among those of its length there, from 0.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(file.read()))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(shared.value)
+        encoder = shared.value
+        seen = [0] * (max_tokens + 1)
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
                 rows: list[tuple] = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                for doc_id, text, part in zip(*(column.to_pylist() for column in batch.slice(at, 500).columns)):
+                    ids = encoder.encode(text or "").tobytes() + end
                     total = len(ids) // 4
                     stop = (total - 1) % max_tokens + 1
                     start = piece = 0
                     while start < total:
-                        rows.append((doc_id, piece, start, stop - start, ids[4 * start : 4 * stop]))
+                        length = stop - start
+                        rows.append((doc_id, piece, start, length, ids[4 * start : 4 * stop], part, seen[length]))
+                        seen[length] += 1
                         start, stop, piece = stop, stop + max_tokens, piece + 1
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids", "part", "rank"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids binary"
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id()).mapInArrow(
+        run, "doc_id long, piece int, start long, length long, ids binary, part int, rank long"
     )
 
 
@@ -140,23 +178,20 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple
     return bins
 
 
-def pack(spark: SparkSession, pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """``pieces`` (with a ``length`` from 1 to ``max_tokens``) with two more columns:
-    ``sequence_id`` and ``offset``, the place in that sequence, gapless from 0.
+def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """``pieces`` as ``token_pieces`` gives them, with two columns in place of ``part`` and
+    ``rank``: ``sequence_id`` and ``offset``, the place in that sequence, gapless from 0.
 
     Pieces of one length are interchangeable, so only the number of pieces of each length
-    (``max_tokens`` numbers) is gathered and packed. Each piece then finds its place from
-    its rank among those of its length; ranks are counted in parts of about
-    ``RANKED_ROWS`` rows, so a frequent length is spread over many tasks. Which of two
-    equal-length pieces goes where is arbitrary. Pieces of ``max_tokens`` fill a sequence
-    each and are not moved at all; their sequences have negative ids. An empty table gives
-    an empty result.
+    (``max_tokens`` numbers) is gathered and packed. Each piece then finds its place from its
+    rank among all of its length: its rank in its part, after those of the parts before. So
+    the ids need not move; only counts for each part and length are shuffled. Which
+    of two equal-length pieces goes where is arbitrary. An empty table gives an empty result.
     ``pieces`` has to be a written table: it is read twice.
     """
-    alone = F.col("length") == max_tokens
-    full = pieces.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")).where(alone)
-    pieces = pieces.where(~alone)
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    here = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
+    before = here.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
+    counts = {r["length"]: r["n"] for r in here.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places, first, sequence = [], dict.fromkeys(counts, 0), 0
     for many, held in pack_lengths(counts, max_tokens):
         offset = 0
@@ -176,23 +211,15 @@ def pack(spark: SparkSession, pieces: DataFrame, max_tokens: int = MAX_TOKENS) -
         found = [pa.array(sequences[at] + bin_), pa.array(offsets[at] + turn * length)]
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    parts = max(1, -(-max(counts.values(), default=0) // RANKED_ROWS))
-    spread = pieces.withColumn("__part", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(parts)))
-    before = (
-        spread.groupBy("length", "__part")
-        .count()
-        .select("length", "__part", (F.sum("count").over(Window.partitionBy("length").orderBy("__part")) - F.col("count")).alias("__before"))
-    )
-    ranked = spread.withColumn("__rank", F.row_number().over(Window.partitionBy("length", "__part").orderBy("doc_id", "piece")) - 1)
-    placed = ranked.join(before, ["length", "__part"]).withColumn("__place", place("length", F.col("__rank") + F.col("__before")))
-    return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset").union(full)
+    placed = pieces.join(before, ["length", "part"]).withColumn("place", place("length", F.col("before") + F.col("rank")))
+    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Tokenise and pack ``docs``: the pieces of ``token_pieces`` with their places in the
     sequences. ``tokenizer_file`` defaults to ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(spark, write_table(token_pieces(docs, path), spark, "token-pieces"))
+    return pack(write_table(token_pieces(docs, path), spark, "token-pieces"))
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

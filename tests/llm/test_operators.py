@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -139,6 +140,47 @@ def test_shards_are_exact_and_uniform(spark, docs, nothing):
     assert sharding.shuffle_into_shards(nothing, 4).count() == 0
 
 
+def test_shards_survive_other_file_splits(spark, docs, monkeypatch):
+    monkeypatch.setattr(sharding, "SOURCE_ROWS", 8)
+    dealt = sharding.shuffle_into_shards(docs, 3, seed=1, block_rows=5)
+    columns = ["text", "doc_id", "shard", "slot"]
+    want = Counter(dealt.select(columns).collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert Counter(sharding.shuffle_into_shards(docs, 3, seed=1, block_rows=5).select(columns).collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert {r.shard for r in dealt.collect()} == {0, 1, 2}
+
+
+def test_document_shards_checksums(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = sharding.document_shards(spark, str(tmp_path)).collect()
+    rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == Counter((i, len(t) + 1, zlib.crc32(t)) for i, t in rows)
+
+
+def test_draws_of_any_size_follow_one_law(monkeypatch):
+    def drawn():
+        rng = np.random.default_rng(4)
+        return [sharding.draw_from_two(rng, 30, 50, 20) for _ in range(20_000)]
+
+    numpys = Counter(drawn())
+    monkeypatch.setattr(sharding, "NUMPY_PLACES", 0)
+    halved = Counter(drawn())
+    total = math.comb(80, 20)
+    for k in range(21):
+        share = 20_000 * math.comb(30, k) * math.comb(50, 20 - k) / total
+        for found in (numpys, halved):
+            assert abs(found[k] - share) < 5 * share**0.5 + 5
+    monkeypatch.undo()
+    free = np.array([4 * 10**11, 1, 0, 6 * 10**11, 5])
+    split = sharding.split_draw(np.random.default_rng(0), free, 5 * 10**11)
+    assert split.sum() == 5 * 10**11 and (split <= free).all() and abs(split[0] - 2 * 10**11) < 10**7
+
+
 def test_packing(spark, docs, nothing):
     from tokenizers import Tokenizer
 
@@ -164,6 +206,16 @@ def test_packing(spark, docs, nothing):
     assert packing.packed_sequences(spark, nothing).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n \t" * 20_000 + "b", "\u3000" * 10_000 + "  c", "x" + " " * 10_001 + "<s>" + " " * 9_999])
+def test_long_white_space_keeps_its_ids(text):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        found = packing.ByteBpe(file.read()).encode(text)
+    assert found.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packed_lengths_are_few_bins():
     def best(items, room):
         """The fewest bins, by trying everything."""
