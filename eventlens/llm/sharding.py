@@ -10,34 +10,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlens.llm.common import documents
+from eventlens.llm.common import documents, stored, with_numbers
 
 BLOCK_ROWS = 16_384
-_EXACT = 10**9
+# Rows of one file that are dealt together, a power of two; a task holds one number for each.
+SOURCE_ROWS = 1 << 20
+# numpy's hypergeometric draws take populations below this.
+NUMPY_PLACES = 10**9
 
 
-def split_draw(rng: np.random.Generator, free: np.ndarray, taken: int) -> np.ndarray:
-    """How many of each block's ``free`` places ``taken`` rows get when every choice of
-    places is equally likely (a multivariate hypergeometric draw).
+def draw_from_two(rng: np.random.Generator, here: int, there: int, taken: int) -> int:
+    """How many of ``taken`` places drawn without replacement lie ``here``, not ``there``.
 
-    numpy draws exactly below 10^9 places. Above that, each block's share is drawn from
-    the normal curve the law then follows and clipped to what is possible.
+    numpy draws this below ``NUMPY_PLACES``. Larger numbers are halved until they are: with all
+    places in random order, the middle one of those here comes after a beta-distributed share
+    of the others, and only the side on which the draw ends has to be looked at further.
     """
-    if free.sum() < _EXACT:
-        return rng.multivariate_hypergeometric(free, taken, method="marginals")
-    out, left, rest = np.zeros_like(free), int(free.sum()), taken
-    for i, here in enumerate(free):
-        here, others = int(here), left - int(here)
-        low, high = max(0, rest - others), min(here, rest)
-        if left < _EXACT:
-            drawn = int(rng.hypergeometric(here, others, rest)) if here and rest else 0
+    found = 0
+    while here and taken and here + there >= NUMPY_PLACES:
+        middle = (here + 1) // 2
+        others = int(rng.binomial(there, rng.beta(middle, here + 1 - middle)))
+        if middle + others <= taken:
+            found += middle
+            here, there, taken = here - middle, there - others, taken - middle - others
         else:
-            share = here / left
-            spread = (rest * share * (1 - share) * (left - rest) / (left - 1)) ** 0.5
-            drawn = round(rng.normal(rest * share, spread))
-        out[i] = min(max(drawn, low), high)
-        left, rest = others, rest - int(out[i])
-    return out
+            # The draw ends before the middle one.
+            here, there = middle - 1, others
+    return found + (int(rng.hypergeometric(here, there, taken)) if here and taken else 0)
+
+
+def split_draw(rng: np.random.Generator, free: np.ndarray, taken: int) -> np.ndarray:
+    """How many of each block's ``free`` places ``taken`` rows get when every choice of
+    places is equally likely (a multivariate hypergeometric draw)."""
+    if free.sum() < NUMPY_PLACES:
+        return rng.multivariate_hypergeometric(free, taken, method="marginals")
+    if len(free) == 1:
+        return np.array([taken])
+    middle = len(free) // 2
+    left = draw_from_two(rng, int(free[:middle].sum()), int(free[middle:].sum()), taken)
+    return np.concatenate((split_draw(rng, free[:middle], left), split_draw(rng, free[middle:], taken - left)))
 
 
 def source_row(counts: np.ndarray, sizes: np.ndarray, source: int, seed: int) -> np.ndarray:
@@ -62,48 +73,51 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     gapless from 0). Every order of the rows over all slots is equally likely, and shard
     sizes differ by one row at most.
 
-    Shards consist of blocks of up to ``block_rows`` rows. Each input partition draws how
-    many of its rows go to which block, permutes its rows to choose them, and sends them;
-    each block then permutes what it received. As block sizes are known beforehand, a
-    row's slot needs no count over a whole shard.
+    Shards consist of blocks of up to ``block_rows`` rows. Rows come from sources, each a
+    stretch of up to ``SOURCE_ROWS`` rows of one file. A source draws how many of its rows go
+    to which block, permutes its rows to choose them, and sends them; each block then
+    permutes what it received. As block sizes are known beforehand, a row's slot needs no
+    count over a whole shard. A row's source and its place there do not depend on how
+    files are split among tasks, so executors may be lost or join at any time.
 
     Values are never looked at, so nulls, ties and repeated rows are dealt like any other.
-    Columns of ``rows`` named ``shard`` or ``slot`` are replaced. The input has to give
-    the same partitions when read again, as files do; a partition that does not stops the
-    job. An empty table gives an empty result.
+    Columns of ``rows`` named ``shard`` or ``slot`` are replaced. An empty table gives an
+    empty result.
     """
-    rows = rows.drop("shard", "slot")
-    source, place = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    found = {r["source"]: r["count"] for r in rows.select(source.alias("source")).groupBy("source").count().collect()}
-    counts = np.array([found.get(i, 0) for i in range(max(found, default=0) + 1)], dtype=np.int64)
+    rows = stored(rows.drop("shard", "slot"))
+    number = with_numbers(rows, F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("kept"))
+    source, place = F.floor(F.col("row") / SOURCE_ROWS), F.col("row") % SOURCE_ROWS
+    found = with_numbers(rows).groupBy(source.alias("source")).count().orderBy("source").toArrow()
+    names, counts = (found[c].to_numpy().astype(np.int64) for c in ("source", "count"))
     total = int(counts.sum())
     each, longer = divmod(total, shards)
     blocks = max(1, -(-(each + 1) // block_rows))
     shard_sizes = each + (np.arange(shards) < longer)
     sizes = np.concatenate([n // blocks + (np.arange(blocks) < n % blocks) for n in shard_sizes])
+    shared = rows.sparkSession.sparkContext.broadcast((names, counts, sizes))
 
     @F.arrow_udf("int")
     def block_of(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        order, own = None, None
+        names, counts, sizes = shared.value
+        last, order = None, None
         for sources, numbers in parts:
-            places = numbers.to_numpy(zero_copy_only=False)
-            if own is None and len(places):
-                own = sources[0].as_py()
-                if own < len(counts):
-                    order = np.repeat(np.arange(len(sizes), dtype=np.int32), source_row(counts, sizes, own, seed))
-                    np.random.default_rng([seed, own]).shuffle(order)
-            if len(places) and (order is None or places[-1] >= len(order)):
-                raise ValueError(f"input partition {own} has other rows than when they were counted")
-            yield pa.array(order[places] if len(places) else [], pa.int32())
-
-    kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
-    dealt = rows.select(kept.alias("row"), source.alias("source"), place.alias("place")).withColumn("block", block_of("source", "place"))
+            own, places = (column.to_numpy(zero_copy_only=False) for column in (sources, numbers))
+            blocks_ = np.empty(len(own), np.int32)
+            for name in np.unique(own):
+                if name != last:
+                    last, at = name, int(np.searchsorted(names, name))
+                    order = np.repeat(np.arange(len(sizes), dtype=np.int32), source_row(counts, sizes, at, seed))
+                    np.random.default_rng([seed, at]).shuffle(order)
+                blocks_[own == name] = order[places[own == name]]
+            yield pa.array(blocks_)
+
+    dealt = number.select("kept", source.alias("source"), place.alias("place")).withColumn("block", block_of("source", "place"))
     again = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "source", "place"), "source", "place")
     shard, part = F.floor(F.col("block") / blocks), F.col("block") % blocks
     size = F.lit(each) + F.when(shard < longer, 1).otherwise(0)
     start = part * F.floor(size / blocks) + F.least(part, size % blocks)
     return dealt.withColumn("rank", F.row_number().over(again)).select(
-        "row.*", shard.cast("int").alias("shard"), (start + F.col("rank") - 1).cast("long").alias("slot")
+        "kept.*", shard.cast("int").alias("shard"), (start + F.col("rank") - 1).cast("long").alias("slot")
     )
 
 
