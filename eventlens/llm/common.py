@@ -54,7 +54,8 @@ def with_numbers(docs: DataFrame, *columns: Column) -> DataFrame:
     place = docs.metadataColumn("_metadata")
     path = place["file_path"].alias("__path")
     paths = sorted(r[0] for r in docs.select(path).distinct().collect())
-    files = docs.sparkSession.createDataFrame([(p, i) for i, p in enumerate(paths)], "__path string, __file long")
+    # An Arrow table becomes a DataFrame without Python workers, which would stay in memory.
+    files = docs.sparkSession.createDataFrame(pa.table({"__path": pa.array(paths, pa.string()), "__file": pa.array(range(len(paths)), pa.int64())}))
     found = docs.select(path, place["row_index"].alias("__index"), *columns)
     number = F.shiftleft("__file", FILE_ROWS_BITS) + F.col("__index")
     return found.join(F.broadcast(files), "__path").select(number.alias("row"), *[F.col(f"`{c}`") for c in found.columns[2:]])

@@ -20,6 +20,7 @@ from eventlens.sources.files import write_table
 
 MAX_TOKENS = 1024
 END_ID = 2
+SENT_COUNTS = 500_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How a byte-level BPE tokenizer cuts a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -184,14 +185,18 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
     Pieces of one length are interchangeable, so only the number of pieces of each length
     (``max_tokens`` numbers) is gathered and packed. Each piece then finds its place from its
-    rank among all of its length: its rank in its part, after those of the parts before. So
-    the ids need not move; only counts for each part and length are shuffled. Which
-    of two equal-length pieces goes where is arbitrary. An empty table gives an empty result.
+    rank among all of its length: its rank in its part, after those of the parts before. Up
+    to ``SENT_COUNTS`` of these counts, by part and length, are sent to all tasks, and the
+    ids do not move; with more, pieces and counts are joined by a shuffle. Which of two
+    equal-length pieces goes where is arbitrary. An empty table gives an empty result.
     ``pieces`` has to be a written table: it is read twice.
     """
     here = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = here.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
-    counts = {r["length"]: r["n"] for r in here.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    sums = here.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("parts")).collect()
+    if sum(r["parts"] for r in sums) <= SENT_COUNTS:
+        before = F.broadcast(before)
+    counts = {r["length"]: r["n"] for r in sums}
     places, first, sequence = [], dict.fromkeys(counts, 0), 0
     for many, held in pack_lengths(counts, max_tokens):
         offset = 0
