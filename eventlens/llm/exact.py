@@ -21,6 +21,10 @@ def normalised_sha256(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(text.lower()).hexdigest() for text in utf8(texts)], pa.string())
 
 
+# As a function that has to run once for each row, it is not repeated for a filter on its result.
+normalised_sha256 = normalised_sha256.asNondeterministic()
+
+
 def duplicate_groups(spark: SparkSession, docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The groups of equal texts in ``docs``: every row with its ``text``, ``doc_id``,
     ``keep_id``, ``group_size`` and ``kept``, and its number ``row``.
