@@ -87,6 +87,12 @@ def with_click_csv_fields(df: DataFrame, line: str = "line") -> DataFrame:
     return out.drop("__ts")
 
 
+# Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
+
 def utc_date_of_ms(ts: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(ts / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of an epoch-millisecond time, independent of the session zone; null
+    for times outside the years 1 to 9999."""
+    day = F.floor(ts / F.lit(86_400_000))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(F.least(F.greatest(day, F.lit(FIRST_DAY)), F.lit(LAST_DAY)).cast("int")))

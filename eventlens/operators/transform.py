@@ -56,6 +56,9 @@ class TaskLogResource:
     """A per-task resource that logs the task index when it opens and closes."""
 
     def __init__(self, task_index: int):
+        if not log.handlers:  # a new Python worker; its standard error is in the executor's log
+            log.addHandler(logging.StreamHandler())
+            log.setLevel(logging.INFO)
         self.task_index = task_index
         self.rows = 0
         log.info("task %d: setup", task_index)

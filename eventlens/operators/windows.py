@@ -28,7 +28,8 @@ def later(ts: Column, ms: int) -> Column:
 def assign_windows(df: DataFrame, ts: str, size_ms: int, slide_ms: int | None = None) -> DataFrame:
     """One row per (input row, window it falls in), with ``window_start`` and
     ``window_end`` in epoch ms. Tumbling when ``slide_ms`` is omitted. Plain integer
-    arithmetic, so any time is accepted; rows without a time fall in no window."""
+    arithmetic, so any time is accepted; the end of the last window is the largest time.
+    Rows without a time fall in no window."""
     slide = slide_ms or size_ms
     time = F.col(ts)
     last = window_of_ms(time, slide)
@@ -38,7 +39,7 @@ def assign_windows(df: DataFrame, ts: str, size_ms: int, slide_ms: int | None =
         starts = F.array(*[last - slide * k for k in range(-(-size_ms // slide))])
         placed = df.withColumn("window_start", F.explode(starts))
     inside = time.isNotNull() & (F.col("window_start") > time - size_ms)
-    return placed.where(inside).withColumn("window_end", F.col("window_start") + size_ms)
+    return placed.where(inside).withColumn("window_end", later(F.col("window_start"), size_ms))
 
 
 def not_late(watermark: str = "watermark", window_end: str = "window_end") -> Column:
@@ -122,7 +123,7 @@ def session_summary(
     plus the gap), the row count and any ``extra_aggs``."""
     labelled = sessionize(df, keys, ts, gap_ms, bucket_ms=bucket_ms)
     return labelled.groupBy(*keys, "session_start").agg(
-        (F.max(ts) + F.lit(gap_ms)).alias("session_end"),
+        later(F.max(ts), gap_ms).alias("session_end"),
         F.count(F.lit(1)).alias(count_name),
         *extra_aggs,
     )

@@ -212,7 +212,7 @@ def _classified_late_rows(spark: SparkSession, folder: str, size_ms: int, delay_
     wm, end = F.col("watermark"), F.col("window_end")
     cls = (
         F.when(wm.isNull() | (wm < end - 1), F.lit("on_time"))
-        .when(wm < end - 1 + lateness_ms, F.lit("late"))
+        .when(wm - lateness_ms < end - 1, F.lit("late"))
         .otherwise(F.lit("dropped"))
     )
     return w.withColumn("class", cls)
