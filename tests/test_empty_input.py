@@ -17,8 +17,9 @@ JOBS = [
               "delayed_view_followups", "deadline_alerts", "user_session_summary", "feed_lateness_report",
               "feed_union", "user_url_fields", "view_routing", "view_rebalance", "click_timestamps_task_map",
               "user_running_view_count", "user_click_changelog", "hourly_distinct_users_approx",
-              "url_heavy_hitters_approx", "custom_keyed_process"]),
-    (exports, ["user_click_filter", "user_click_count", "view_dedup_stream", "resumable_view_ingest",
+              "url_heavy_hitters_approx", "custom_keyed_process", "periodic_user_page_views_stream",
+              "view_profile_enrichment"]),
+    (exports, ["user_click_filter", "user_click_count", "user_view_count_upsert", "view_dedup_stream", "resumable_view_ingest",
                "click_text_file_export", "click_topic_publish", "buffered_chunk_sink", "catalog_view_scan",
                "profile_parquet_export", "profile_merge", "click_line_validated_ingest", "click_csv_table_copy",
                "click_line_quarantine"]),
@@ -29,11 +30,12 @@ JOBS = [
                "line_processing_time_count", "metric_running_sum", "metric_running_min_max",
                "metric_running_extreme_row", "metric_running_reduce", "custom_window_aggregate",
                "custom_window_apply"]),
-    (payments, ["payment_reconciliation", "payment_reconciliation_sequential", "payment_window_join",
+    (payments, ["payment_reconciliation", "payment_reconciliation_sequential", "payment_reconciliation_sequential_stream",
+                "payment_window_join",
                 "payment_feed_co_map", "reconciliation_hourly_summary", "payment_match_latency",
                 "payment_delay_quantiles_approx"]),
     (topics, ["topic_read_decoded", "topic_replay_from_offset", "topic_replay_from_time",
-              "topic_hourly_user_counts", "topic_partition_summary", "topic_relay"]),
+              "topic_hourly_user_counts", "topic_partition_summary", "topic_relay", "topic_click_landing"]),
     (text, ["batch_word_count", "streaming_word_count", "streaming_word_count_stream"]),
 ]
 
