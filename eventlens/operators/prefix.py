@@ -25,22 +25,33 @@ from pyspark.sql import functions as F
 # Rows per order bucket that one task handles comfortably when sorting for a window.
 ROWS_PER_BUCKET = 4_000_000
 DEFAULT_BUCKET_WIDTH = 1 << 22
+# So wide that all values of a sign share a range.
+ONE_BUCKET = 1 << 62
+# Parts with equal numbers of rows in which the density of an order column is measured.
+QUANTILES = 64
 
 _KINDS = ("count", "sum", "min", "max", "first")
 
 
 def bucket_width_column(df: DataFrame, order: str, bucket_width: int | Column | None = None) -> Column:
-    """The order-range width as a Column: as given, else a scalar subquery
-    over ``df`` (count, min and max of one column) giving about ``ROWS_PER_BUCKET`` rows
-    per bucket. The subquery runs inside the same action, so plans stay lazy."""
+    """The order-range width as a Column: as given, else a scalar subquery over ``df`` that
+    puts at most about ``ROWS_PER_BUCKET`` rows into a range. The subquery runs inside the
+    same action, so plans stay lazy.
+
+    The width suits the densest part of ``order``, found from approximate quantiles: values
+    far from all others get ranges of their own instead of widening everyone's."""
     if bucket_width is not None:
         return F.lit(bucket_width)
     if df.isStreaming:
         return F.lit(DEFAULT_BUCKET_WIDTH)
-    n = F.count(F.lit(1))
-    buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(ROWS_PER_BUCKET)))
-    width = F.greatest(F.lit(1), F.ceil((F.max(order) - F.min(order) + 1) / buckets))
-    return df.agg(F.coalesce(width, F.lit(DEFAULT_BUCKET_WIDTH)).cast("long").alias("w")).scalar()
+    cuts = F.percentile_approx(order, [i / QUANTILES for i in range(QUANTILES + 1)]).alias("cuts")
+    found = df.agg(F.count(F.lit(1)).alias("n"), cuts)
+    steps = F.transform(F.sequence(F.lit(1), F.lit(QUANTILES)),
+                        lambda i: F.get("cuts", i).cast("double") - F.get("cuts", i - 1).cast("double"))
+    densest = F.array_min(F.filter(steps, lambda step: step > 0))
+    width = F.greatest(F.lit(1.0), F.ceil(densest * (ROWS_PER_BUCKET * QUANTILES) / F.col("n")))
+    width = F.when(F.col("n") > ROWS_PER_BUCKET, F.least(width, F.lit(float(ONE_BUCKET))))
+    return found.select(F.coalesce(width.cast("long"), F.lit(ONE_BUCKET)).alias("w")).scalar()
 
 
 def _col(c: str | Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import with_metric_fields
 from eventlens.operators import hooks, running
+from eventlens.operators.medians import middle_values
 from eventlens.operators.prefix import arrival_watermark, prefix_aggregate
 from eventlens.operators.windows import assign_windows, not_late, session_summary
 from eventlens.sources.files import write_table
@@ -448,3 +449,39 @@ def metric_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 METRIC_LINE_QUARANTINE_SQL = _VALID + """
 SELECT line_id, received_at, line FROM metric_lines WHERE line_id NOT IN (SELECT line_id FROM v)
 """
+
+
+HOUR_MS = 3_600_000
+
+
+def metric_spike_alerts(spark: SparkSession, folder: str, factor: int = 8, min_rows: int = 10) -> DataFrame:
+    """Measurements further from the median of their key's previous hour than ``factor``
+    times its spread, the median distance of that hour's values from their median.
+
+    Hours with fewer than ``min_rows`` values judge nothing. Medians are exact and come from
+    counts of equal values, so a key with a large share of the rows is reduced where it is
+    read. Twice the median and four times the spread are whole numbers, and compared as such.
+    """
+    negative = (F.col("ts") < 0) & (F.col("ts") % HOUR_MS != 0)
+    hour = F.call_function("div", F.col("ts"), F.lit(HOUR_MS)) - negative.cast("long")
+    rows = metrics(spark, folder).select("line_id", "key", "ts", "value", hour.alias("hour"))
+    group = ["key", "hour"]
+    counts = rows.groupBy(*group, F.col("value").cast("long").alias("v")).agg(F.count("*").alias("n"))
+    medians = middle_values(counts, group, "v", "n").where(F.col("total") >= min_rows)
+    medians = medians.select(*group, (F.col("low") + F.col("high")).alias("median2"))
+    distances = counts.join(medians, group).groupBy(*group, "median2", F.abs(2 * F.col("v") - F.col("median2")).alias("d"))
+    spreads = middle_values(distances.agg(F.sum("n").alias("n")), [*group, "median2"], "d", "n")
+    baseline = spreads.select("key", (F.col("hour") + 1).alias("hour"), "median2", (F.col("low") + F.col("high")).alias("spread4"))
+    far = 2 * F.abs(2 * F.col("value").cast("long") - F.col("median2")) > factor * F.col("spread4")
+    return rows.join(baseline, group).where(far).select(
+        "line_id", "key", "ts", "value", (F.col("median2") / 2).alias("median"), (F.col("spread4") / 4).alias("spread")
+    )
+
+
+METRIC_SPIKE_ALERTS_SQL = _VALID + """,
+h AS (SELECT *, ts // 3600000 AS hour FROM v),
+m AS (SELECT key, hour, median(value) AS median FROM h GROUP BY key, hour HAVING count(*) >= 10),
+s AS (SELECT key, hour, m.median, median(abs(value - m.median)) AS spread FROM h JOIN m USING (key, hour) GROUP BY ALL)
+SELECT line_id, key, ts, value, s.median, s.spread FROM h JOIN s USING (key)
+WHERE h.hour = s.hour + 1 AND abs(value - s.median) > 8 * s.spread
+"""

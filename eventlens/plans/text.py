@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.tokens import line_tokens
 from eventlens.operators.prefix import prefix_aggregate
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, stream_table
+from eventlens.streaming.runner import BatchParts, KeyedTable, StreamRun, run_batches
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +70,6 @@ def streaming_word_count_stream(spark: SparkSession, folder: str, run=None) -> D
     so a replayed batch rewrites the same files and a restarted job continues the
     counts. Returns the written output.
     """
-    import os
-
-    from eventlens.sources.tables import stream_table
-    from eventlens.streaming.runner import KeyedTable, StreamRun, run_batches
-
     run = run or StreamRun(spark, "streaming-word-count")
     counts = KeyedTable(spark, os.path.join(run.root, "word-counts"), ["word"])
     schema = "line_id long, position int, word string, running_count long"
@@ -92,3 +90,50 @@ def streaming_word_count_stream(spark: SparkSession, folder: str, run=None) -> D
 
     run_batches(stream_table(spark, folder, "text_lines"), run, apply)
     return spark.read.schema(schema).parquet(run.output).select("line_id", "position", "word", "running_count")
+
+
+# A word's occurrences in one micro-batch are numbered in blocks of this many rows.
+NUMBERED_AT_ONCE = 65_536
+
+
+def number_words(lines: DataFrame, run: StreamRun) -> DataFrame:
+    """Every word that a stream of ``line`` texts brings, numbered by how often it has
+    arrived so far (``word``, ``running_count``).
+
+    The stream can come from a socket, a topic or files, in any order. A micro-batch adds its
+    number of each word to a table of counts; the new numbers follow from the counts alone,
+    without sorting, and those of a frequent word are written by several tasks. Counts and
+    results belong to ``run``: a stopped job continues them, and repeats no number.
+    """
+    spark = lines.sparkSession
+    counts = KeyedTable(spark, os.path.join(run.root, "counts"), ["word"])
+    numbered = BatchParts(spark, run.output)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = word_count(batch).withColumnRenamed("cnt", "added")
+        known = counts.before(batch_id)
+        before = F.lit(0).cast("long")
+        if known is not None:
+            fresh = fresh.join(known.select("word", F.col("upto").alias("before")), "word", "left")
+            before = F.coalesce("before", before)
+        counts.apply(fresh.select("word", "added", (before + F.col("added")).alias("upto")), batch_id)
+        new = counts.changes.read(batch_id, batch_id)
+        blocks = new.select(
+            "word", "upto", F.explode(F.sequence(F.col("upto") - F.col("added") + 1, "upto", F.lit(NUMBERED_AT_ONCE).cast("long"))).alias("start")
+        ).repartition("word", "start")
+        last = F.least(F.col("start") + (NUMBERED_AT_ONCE - 1), "upto")
+        numbered.write(blocks.select("word", F.explode(F.sequence("start", last)).alias("running_count")), batch_id)
+
+    run_batches(lines, run, add)
+    found = numbered.read()
+    return spark.createDataFrame([], "word string, running_count long") if found is None else found.drop("batch")
+
+
+def streaming_word_count_live(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """The running count of each word over lines that arrive in any order."""
+    return number_words(stream_table(spark, folder, "text_lines").select("line"), run or StreamRun(spark, "live-words"))
+
+
+STREAMING_WORD_COUNT_LIVE_SQL = _TOKENS + """
+SELECT word, row_number() OVER (PARTITION BY word) AS running_count FROM k
+"""

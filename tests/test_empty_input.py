@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventlens.plans import clicks, exports, metrics, payments, text, topics
+from eventlens.plans import clicks, exports, metrics, payments, profiles, reports, text, topics
 from eventlens.sources.tables import SCHEMAS
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(),
@@ -29,14 +29,16 @@ JOBS = [
                "late_metric_window_sum", "late_metric_window_drops", "watermark_audit",
                "line_processing_time_count", "metric_running_sum", "metric_running_min_max",
                "metric_running_extreme_row", "metric_running_reduce", "custom_window_aggregate",
-               "custom_window_apply"]),
+               "custom_window_apply", "metric_spike_alerts"]),
     (payments, ["payment_reconciliation", "payment_reconciliation_sequential", "payment_reconciliation_sequential_stream",
                 "payment_window_join",
                 "payment_feed_co_map", "reconciliation_hourly_summary", "payment_match_latency",
                 "payment_delay_quantiles_approx"]),
     (topics, ["topic_read_decoded", "topic_replay_from_offset", "topic_replay_from_time",
               "topic_hourly_user_counts", "topic_partition_summary", "topic_relay", "topic_click_landing"]),
-    (text, ["batch_word_count", "streaming_word_count", "streaming_word_count_stream"]),
+    (text, ["batch_word_count", "streaming_word_count", "streaming_word_count_stream", "streaming_word_count_live"]),
+    (reports, ["daily_page_report", "product_conversion_report", "user_retention_report", "daily_settlement_report"]),
+    (profiles, ["profile_history"]),
 ]
 
 

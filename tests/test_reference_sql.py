@@ -7,10 +7,10 @@ import os
 import pytest
 
 from eventlens.operators import prefix, stateful, windows
-from eventlens.plans import clicks, exports, metrics, payments, text, topics
+from eventlens.plans import clicks, exports, metrics, payments, profiles, reports, text, topics
 from oracle import assert_same
 
-MODULES = [clicks, exports, metrics, payments, text, topics]
+MODULES = [clicks, exports, metrics, payments, profiles, reports, text, topics]
 # Jobs whose reference SQL states an exact bound rather than their own answer.
 APPROXIMATE = {"hourly_distinct_users_approx", "url_heavy_hitters_approx"}
 # Jobs whose SQL is too slow to run on larger inputs (a recursive definition).
@@ -46,6 +46,7 @@ def test_odd_rows(spark, odd_dir, fn, sql):
     "metric_session_count", "global_metric_session_count", "metric_count_window_sum", "metric_every_n_avg",
     "late_metric_window_sum", "watermark_audit", "metric_running_sum", "metric_running_min_max",
     "metric_running_extreme_row", "metric_running_reduce", "streaming_word_count", "buffered_chunk_sink",
+    "profile_history", "metric_spike_alerts", "daily_page_report", "product_conversion_report",
 }])
 def test_many_small_buckets(spark, sf_small, monkeypatch, fn, sql):
     monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 37)

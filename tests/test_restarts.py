@@ -1,12 +1,13 @@
 """Streams that keep their own tables: stopped and started again, with rows that come late,
 they end with the same result as one pass over everything."""
 
+import datetime as dt
 import random
 from collections import Counter
 
 import pytest
 
-from eventlens.plans import clicks, exports, payments
+from eventlens.plans import clicks, exports, payments, profiles, text
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import runner
 from eventlens.streaming.runner import KeyedTable, StreamRun
@@ -125,3 +126,37 @@ def test_keyed_table_merges_changes_and_ignores_replays(spark, tmp_path, monkeyp
         assert len(got) == len(want) and {r.k: r.v for r in got} == want
     assert len(table.full.finished()) > 1
     assert {r.k: r.v for r in table.before(1).collect()} == {None: 0, "always": 0}
+
+
+def test_profile_history_is_corrected_by_late_records(spark, tmp_path, in_parts):
+    def day(n):
+        return dt.datetime(2026, 3, n, tzinfo=dt.timezone.utc)
+
+    def history():
+        found = profiles.profile_history(spark, folder, run=run).collect()
+        naive = [(r.name, r.valid_from.day, r.valid_to and r.valid_to.day, r.favorite_number, r.favorite_color) for r in found]
+        return sorted(naive, key=lambda r: r[:2])
+
+    run = StreamRun(spark, "history", root=str(tmp_path / "run"))
+    folder = in_parts("profile_updates", [(1, "ann", day(1), None, "red"), (2, "ann", day(2), None, "red"),
+                                          (3, "ann", day(5), None, "blue"), (4, "bob", day(1), 7, None)])
+    first = [("ann", 1, 5, None, "red"), ("ann", 5, None, None, "blue"), ("bob", 1, None, 7, None)]
+    assert history() == first
+    # A copy and an older record of the same instant change nothing.
+    in_parts("profile_updates", [(3, "ann", day(5), None, "blue"), (0, "ann", day(5), 1, "green")])
+    assert history() == first
+    in_parts("profile_updates", [(5, "ann", day(3), 4, "red"), (6, "bob", day(2), None, None)])
+    assert history() == [("ann", 1, 3, None, "red"), ("ann", 3, 5, 4, "red"), ("ann", 5, None, None, "blue"),
+                         ("bob", 1, 2, 7, None), ("bob", 2, None, None, None)]
+
+
+def test_word_numbers_continue_over_three_runs(spark, tmp_path, in_parts, monkeypatch):
+    monkeypatch.setattr(text, "NUMBERED_AT_ONCE", 4)
+    run = StreamRun(spark, "words", root=str(tmp_path / "run"))
+    words = Counter()
+    for lines in (["lo lo ka", "", "lo"], ["  lo  "], ["Ka lo " * 9, None, "   "]):
+        folder = in_parts("text_lines", [(i, line) for i, line in enumerate(lines)])
+        words.update(w for line in lines if line is not None and (line == "" or line.strip(" ")) for w in line.rstrip(" ").split(" "))
+        for _ in range(2):  # the second call finds nothing new
+            got = text.streaming_word_count_live(spark, folder, run=run).collect()
+            assert Counter(map(tuple, got)) == Counter((w, i + 1) for w, n in words.items() for i in range(n))
