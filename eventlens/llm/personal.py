@@ -46,9 +46,11 @@ FORMS = (
     Form("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "\\+[0-9]", digits=(8, 15), spaced=True),
 )
 # What may follow a context as an identifier: one word, or for kinds written in several
-# words up to four with digits.
+# words all that follow each other with digits. No such kind has more digits than
+# MOST_WORDS, so none of its identifiers has more words.
+MOST_WORDS = max(form.digits[1] for form in FORMS if form.spaced)
 WORD = r"^[^\x20]+"
-WORDS = r"^(?:[^\x20]*[0-9][^\x20]*(?:\x20[^\x20]*[0-9][^\x20]*){0,3}|[^\x20]+)"
+WORDS = rf"^(?:[^\x20]*[0-9][^\x20]*+(?:\x20[^\x20]*[0-9][^\x20]*+){{0,{MOST_WORDS - 1}}}|[^\x20]+)"
 
 
 def _valid(form: Form, value: Column) -> Column:
@@ -76,7 +78,7 @@ def _luhn_part(digit: Column, place: Column) -> Column:
 def known_forms(docs: DataFrame) -> DataFrame:
     """Every match of ``FORMS`` in ``docs`` (``row``, ``text``): ``row``, ``kind`` (its
     number in ``FORMS``), ``start``, ``end`` (code points, end exclusive), ``value`` and
-    ``context``, the two words before it in lower case."""
+    ``first`` and ``second``, the two words before it in lower case."""
     parts = []
     for number, form in enumerate(FORMS):
         hit = F.col("text").contains("@") if form.hint == "@" else F.col("text").rlike(form.hint)
@@ -99,14 +101,19 @@ def known_forms(docs: DataFrame) -> DataFrame:
                 (F.col("end") - F.length("value")).cast("long").alias("start"),
                 F.col("end").cast("long").alias("end"),
                 "value",
-                F.lower(F.regexp_extract(F.substring("before", -80, 80), rf"([^\x20\x09-\x0D]+){_SPACE}([^\x20\x09-\x0D]+){_SPACE}$", 1)).alias("first"),
-                F.lower(F.regexp_extract(F.substring("before", -80, 80), rf"([^\x20\x09-\x0D]+){_SPACE}$", 1)).alias("second"),
+                "before",
             )
         )
     out = parts[0]
     for part in parts[1:]:
         out = out.union(part)
-    return out
+    # Words are cut off from the end, so their length and that of the text before do not matter.
+    out = out.withColumn("spaced", F.translate("before", "\t\n\x0b\x0c\r", " " * 5)).withColumn("upto", F.rtrim("spaced"))
+    second = F.when(F.col("spaced") != F.col("upto"), F.substring_index("upto", " ", -1)).otherwise("")
+    out = out.withColumn("second", second)
+    earlier = F.rtrim(F.substring("upto", F.lit(1), F.length("upto") - F.length("second")))
+    first = F.when(F.col("second") != "", F.substring_index(earlier, " ", -1)).otherwise("")
+    return out.select("row", "kind", "start", "end", "value", F.lower(first).alias("first"), F.lower("second").alias("second"))
 
 
 def found_in_context(
@@ -205,9 +212,10 @@ def _ordinary_words(docs: DataFrame, slots: DataFrame) -> DataFrame:
 
 def _followers(docs: DataFrame, wanted, whole: bool = False) -> DataFrame:
     """What follows the word pairs in filter ``wanted``: the pair's hash (``pattern``) and
-    the ``next`` word; if ``whole``, also its ``row`` and ``place``, and three more words."""
+    the ``next`` word; if ``whole``, also its ``row`` and ``place``, and as many more words as
+    an identifier can have."""
     words = F.split(F.lower("text"), _SPACE, -1)
-    last = F.lit(3 if whole else 0)
+    last = F.lit(MOST_WORDS - 1 if whole else 0)
 
     def slots(w: Column) -> Column:
         place = F.when(F.size(w) > 2, F.sequence(F.lit(2), F.size(w) - 1)).otherwise(F.array().cast("array<int>"))
