@@ -7,6 +7,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.int64(2**62)
+ENCODED_TOGETHER = 4_000  # texts
 _CACHED_WORDS = 400_000
 _CACHED_PAIRS = 2_000_000
 
@@ -119,20 +121,34 @@ class PieceModel:
         return re.compile(f"{body}|[^{SPACE}{marks}{line}]+" + (f"|{line}" if line else ""))
 
     def merge(self, word: str, last: list[str] | None = None) -> list[str]:
-        """Join neighbours step by step, the plain way. ``last`` receives the last pair."""
-        parts = list(word)
-        while True:
-            best = None
-            for i in range(len(parts) - 1):
-                found = self._ids.get(parts[i] + parts[i + 1])
-                if found is not None and (best is None or self.scores[found] > best[0]):
-                    best = (self.scores[found], i)
-            if best is None:
-                return parts
-            i = best[1]
+        """Join neighbours step by step, the pair with the best score first and the leftmost
+        of equal ones. ``last`` receives the last pair."""
+        parts: list[str] = list(word)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        waiting: list[tuple[float, int, int]] = []
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] < len(parts):
+                both = parts[i] + parts[after[i]]
+                if both in self._ids:
+                    heappush(waiting, (-self.scores[self._ids[both]], i, len(both)))
+
+        for i in range(len(parts)):
+            offer(i)
+        while waiting:
+            _, i, size = heappop(waiting)
+            j = after[i]
+            # An offer is void once either side has been joined to something else.
+            if not parts[i] or j == len(parts) or len(parts[i]) + len(parts[j]) != size:
+                continue
             if last is not None:
-                last[:] = parts[i : i + 2]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                last[:] = parts[i], parts[j]
+            parts[i], parts[j], after[i] = parts[i] + parts[j], "", after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            offer(before[i])
+            offer(i)
+        return [part for part in parts if part]
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The pieces with these hashes, or -1."""
@@ -145,17 +161,19 @@ class PieceModel:
         A piece at the border lives from its own join to the next one that takes it in.
         The border falls if two pieces that live at the same time join there."""
         apart = np.ones(len(left), dtype=bool)
+        outer = np.arange(len(left))
         for x_all, x_died in self._edges[0]:
+            outer = outer[apart[outer] & (x_all[left[outer]] >= 0)]
+            inner = outer
             for y_all, y_died in self._edges[1]:
-                x, y = x_all[left], y_all[right]
-                live = np.flatnonzero(apart & (x >= 0) & (y >= 0) & (self._length[x] + self._length[y] <= self._longest))
-                if not len(live):
-                    continue
-                x, y = x[live], y[live]
-                joined = self._find(self._hashes[x] * self._powers[self._length[y]] + self._hashes[y])
+                inner = inner[apart[inner] & (y_all[right[inner]] >= 0)]
+                if not len(inner):
+                    break
+                x, y = x_all[left[inner]], y_all[right[inner]]
+                joined = self._find(self._hashes[x] * self._powers[np.minimum(self._length[y], self._longest)] + self._hashes[y])
                 time = np.maximum(self._rank[joined], np.maximum(self._born[x], self._born[y]))
-                falls = (joined >= 0) & (time < x_died[left][live]) & (time <= y_died[right][live])
-                apart[live[falls]] = False
+                falls = (joined >= 0) & (time < x_died[left[inner]]) & (time <= y_died[right[inner]])
+                apart[inner[falls]] = False
         return apart
 
     def _goes_with(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -186,21 +204,19 @@ class PieceModel:
         last = np.full((rows, length + 1), -1, dtype=np.int64)  # the last piece up to here; -2: none
         back = np.zeros((rows, length + 1), dtype=np.int64)
         for end in range(1, length + 1):
-            chosen = np.zeros(rows, dtype=np.int64)
-            for size in range(1, min(end, self._longest) + 1):
+            # At most one piece fits, so rows that have theirs need no further look.
+            open_ = np.arange(rows)
+            last[:, end], back[:, end] = -2, 1
+            for size in range(min(end, self._longest), 0, -1):
                 start = end - size
-                piece = self._find(prefix[:, end] - prefix[:, start] * self._powers[size])
-                at = np.flatnonzero((piece >= 0) & self._whole[piece])
+                piece = self._find(prefix[open_, end] - prefix[open_, start] * self._powers[size])
+                fits = (piece >= 0) & self._whole[piece]
                 if start:
-                    before = last[at, start]
-                    fits = before < 0
-                    some = np.flatnonzero(~fits)
-                    fits[some] = self._goes_with(before[some], piece[at[some]])
-                    at = at[fits]
-                chosen[at] = np.maximum(chosen[at], size << 32 | piece[at])
-            found = chosen > 0
-            last[:, end] = np.where(found, chosen & 0xFFFFFFFF, -2)
-            back[:, end] = np.where(found, chosen >> 32, 1)
+                    before = last[open_, start]
+                    some = np.flatnonzero(fits & (before >= 0))
+                    fits[some] = self._goes_with(before[some], piece[some])
+                last[open_[fits], end], back[open_[fits], end] = piece[fits], size
+                open_ = open_[~fits]
         # follow the last pieces back, filling each row of ids from its right end
         ids, at, end = np.zeros((rows, length), dtype="<i4"), np.zeros(rows, dtype=np.int64), np.full(rows, length)
         going = np.arange(rows)
@@ -241,11 +257,19 @@ class PieceModel:
                 for row in np.flatnonzero(bare):
                     self._store(part[row], ids[row, first[row] :].tolist())
 
+    def _words(self, text: str) -> list[str]:
+        return self._cut.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers; none for an empty text."""
-        cut = [self._cut.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        self.learn({word for words in cut for word in words})
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        """The ids of each text as little-endian 32-bit numbers; none for an empty text.
+
+        The different words of all texts are searched together, since one step for many words
+        costs little more than for few. Texts are cut a second time rather than kept as words."""
+        different: set[str] = set()
+        for text in texts:
+            different.update(self._words(text))
+        self.learn(different)
+        return [b"".join(map(self.words.__getitem__, self._words(text))) for text in texts]
 
     def decoder(self) -> list[bytes]:
         """What each id stands for, in UTF-8."""
@@ -264,8 +288,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(*spec.value)
         for batch in batches:
-            for at in range(0, len(batch), 1_000):
-                part = batch.slice(at, 1_000)
+            for at in range(0, len(batch), ENCODED_TOGETHER):
+                part = batch.slice(at, ENCODED_TOGETHER)
                 found = model.encode([text or "" for text in part.column(2).to_pylist()])
                 offsets = np.cumsum([0, *[len(ids) // 4 for ids in found]], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))

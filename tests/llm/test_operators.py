@@ -409,3 +409,13 @@ def test_scores(spark, docs, nothing):
             learned.update([*(r.text or "").encode().lower().split(), b""])
     assert {r.train_tokens for r in got} == {sum(learned.values())}
     assert scoring.score_texts(spark, nothing).count() == 0
+
+
+def test_long_runs_of_spaces_have_pieces_in_linear_time():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    texts = [" " * n + end for n in (1, 15, 16, 17, 33, 100_000) for end in ("", "word  x")]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    got = [np.frombuffer(ids, "<i4").tolist() for ids in pieces.PieceModel.load(path).encode(texts)]
+    assert got == [library.encode(text) for text in texts]
