@@ -54,3 +54,23 @@ def test_libsvm_reader_matches_parser(spark, sf_small, tmp_path):
     spark_reader = sorted((r.label, tuple(r.features.toArray())) for r in libsvm.libsvm_scan(spark, path, 79)
                           .collect())
     assert ours == spark_reader
+
+
+def shuffle_files(spark):
+    found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+    return {f for f in found.split("\n") if "shuffle_" in f}
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    counted = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    table = files.write_table(counted, spark, "counted")
+    assert shuffle_files(spark) <= before
+    assert table.count() == 7
+
+
+def test_a_passing_table_is_removed_after_use(spark):
+    with files.passing_table(spark.range(5).toDF("n"), spark, "passing") as table:
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        assert table.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
