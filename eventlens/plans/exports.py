@@ -25,6 +25,8 @@ from eventlens.streaming.runner import KeyedTable, StreamRun, run_batches, run_t
 ROLL_LINES = (1 << 30) // 128
 CHECKPOINT_INTERVAL = "5 seconds"
 EXPORT_TASKS = 4
+# What the export's tasks render and write in about one checkpoint interval.
+EXPORT_BYTES = 128 << 20
 # What a cluster of some hundred cores copies in about one checkpoint interval.
 INGEST_BYTES = 64 << 30
 
@@ -126,12 +128,18 @@ def rendered_clicks(df: DataFrame) -> DataFrame:
     return df.select(render_event(F.col("user_name"), F.col("url"), F.col("ts")).alias("line"))
 
 
-def click_text_file_export(spark: SparkSession, folder: str) -> DataFrame:
+def click_text_file_export(spark: SparkSession, folder: str, run: StreamRun | None = None,
+                           bytes_per_trigger: int = EXPORT_BYTES) -> DataFrame:
     """Render the click stream as text and write UTF-8 part files with 4 tasks, one
     micro-batch (and checkpoint) every 5 s, each file rolling at about 1 GiB; returns the
-    lines read back from the folder."""
-    stream = rendered_clicks(stream_table(spark, folder, "page_views")).repartition(EXPORT_TASKS)
-    run = StreamRun(spark, "click-text-export")
+    lines read back from the folder.
+
+    A micro-batch takes files of about ``bytes_per_trigger``, so what one of the 4 tasks
+    reads at a time does not grow with the table.
+    """
+    clicks = stream_table(spark, folder, "page_views", bytes_per_trigger=bytes_per_trigger)
+    stream = rendered_clicks(clicks).repartition(EXPORT_TASKS)
+    run = run or StreamRun(spark, "click-text-export")
     run_to_completion(stream.withColumnRenamed("line", "value"), run, fmt="text",
                       trigger={"processingTime": CHECKPOINT_INTERVAL},
                       options={"maxRecordsPerFile": ROLL_LINES})

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from eventlens.plans import exports
+from eventlens.plans import clicks, exports
 from eventlens.streaming.runner import StreamRun
 
 
@@ -50,6 +50,18 @@ def test_text_export_round_trip(spark, sf_small):
     assert_same(exports.click_text_file_export(spark, sf_small), sf_small, exports.CLICK_TEXT_FILE_EXPORT_SQL)
 
 
+def test_text_export_takes_bounded_batches(spark, sf_small, tmp_path):
+    src = tmp_path / "src"
+    _, parts = _split_table(sf_small, str(src), "page_views", 3)
+    for path, piece in parts:
+        pq.write_table(piece, path)
+    run = StreamRun(spark, "export-test", root=str(tmp_path / "run"))
+    got = exports.click_text_file_export(spark, str(src), run=run, bytes_per_trigger=1)
+    assert Counter(got.collect()) == Counter(exports.rendered_clicks(clicks.page_views(spark, str(src))).collect())
+    commits = [name for name in os.listdir(os.path.join(run.checkpoint, "commits")) if name.isdigit()]
+    assert len(commits) == len(parts)
+
+
 def _two_runs(spark, sf_small, tmp_path, name, job):
     src = tmp_path / "src"
     _, parts = _split_table(sf_small, str(src), name, 3)
