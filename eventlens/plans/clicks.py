@@ -22,6 +22,8 @@ ROUTE_USERS = ("kestrel_bot", "mossy_owl")
 FILTER_USER = "mossy_owl"
 # 2026-03-03 00:00 UTC, the default alert deadline.
 DEFAULT_DEADLINE_MS = 1772496000000
+# A micro-batch of the report stream takes files of about this size.
+REPORT_BYTES = 128 << 20
 
 
 def page_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +140,8 @@ def periodic_user_page_views(spark: SparkSession, folder: str, period_ms: int =
 
 
 def periodic_user_page_views_stream(
-    spark: SparkSession, folder: str, period_ms: int = 10_000, run: StreamRun | None = None, closed: bool = True
+    spark: SparkSession, folder: str, period_ms: int = 10_000, run: StreamRun | None = None, closed: bool = True,
+    bytes_per_trigger: int = REPORT_BYTES,
 ) -> DataFrame:
     """``periodic_user_page_views`` from a stream that can stop and restart.
 
@@ -146,7 +149,8 @@ def periodic_user_page_views_stream(
     the blocks that its clicks fall in, however late they are. The reports follow from the
     blocks, so a late click corrects those already given. With ``closed``, a final watermark
     lets all pending reports fire. Otherwise only those are returned whose time the clicks
-    have passed; run again with the same ``run`` to continue.
+    have passed; run again with the same ``run`` to continue. A micro-batch takes files of
+    about ``bytes_per_trigger``, which bounds the clicks that a task counts in memory.
     """
     run = run or StreamRun(spark, "periodic-page-views")
     keys = ["user_name"]
@@ -161,7 +165,8 @@ def periodic_user_page_views_stream(
             clicks = clicks.union(earlier)
         table.apply(stateful.event_blocks(clicks, keys, "ts", F.col("n")), batch_id)
 
-    run_batches(stream_table(spark, folder, "page_views").select("user_name", "ts"), run, count)
+    clicks = stream_table(spark, folder, "page_views", bytes_per_trigger=bytes_per_trigger)
+    run_batches(clicks.select("user_name", "ts"), run, count)
     blocks = table.current()
     if blocks is None:
         return spark.createDataFrame([], "user_name string, report_ts long, views long")

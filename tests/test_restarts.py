@@ -1,6 +1,7 @@
 """Streams that keep their own tables: stopped and started again, with rows that come late,
 they end with the same result as one pass over everything."""
 
+import os
 import datetime as dt
 import random
 from collections import Counter
@@ -91,6 +92,16 @@ def test_periodic_reports_over_three_runs(spark, tmp_path, in_parts):
     assert {tuple(r) for r in open_} == {r for r in want if r[1] < last}
 
 
+def test_report_stream_takes_bounded_batches(spark, tmp_path, in_parts):
+    rng = random.Random(4)
+    for start in (0, 100, 200):
+        folder = in_parts("page_views", [view(start + i, rng.choice("ab"), rng.randrange(0, 900_000, 500)) for i in range(100)])
+    run = StreamRun(spark, "bounded", root=str(tmp_path / "run"))
+    got = clicks.periodic_user_page_views_stream(spark, folder, run=run, bytes_per_trigger=1)
+    assert Counter(got.collect()) == Counter(clicks.periodic_user_page_views(spark, folder).collect())
+    assert len([name for name in os.listdir(os.path.join(run.checkpoint, "commits")) if name.isdigit()]) == 3
+
+
 def test_late_click_replaces_reports(spark, tmp_path, in_parts):
     run = StreamRun(spark, "late", root=str(tmp_path / "run"))
     folder = in_parts("page_views", [view(1, "u", 1_000), view(2, "u", 105_000)])
