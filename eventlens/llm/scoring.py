@@ -3,314 +3,408 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import documents, held_out, utf8, with_numbers
-from eventlens.sources.files import write_table
+from eventlens.sources.files import passing_table, write_table
 
 FOLDS = 5
-KINDS = 24
-GROUP_BITS = 13
-ORDERS = 5
-TABLE_BITS = 18
-TASK_WORDS = 500_000
-SLICE = 1 << 14
-GATES = 64
-RATE = 0.02
-# The share of the words before in a document, and of its kind in what whole words say.
-OF_DOCUMENT, OF_KIND = 0.15, 0.65
+# Rows are read in groups of neighbours; a text of more than LONG_TEXT bytes is a group of its own.
+GROUP_BITS, LONG_TEXT = 12, 1 << 15
+# Contexts and words are dealt into one part for each PART_BYTES of text.
+PART_BYTES, LEAST_PARTS = 1 << 23, 16
+# Bytes of text, and contexts, that a task works on at a time, and bytes that it counts together.
+BLOCK_BYTES, BLOCK_CONTEXTS, COUNTED_TOGETHER = 1 << 19, 1 << 16, 1 << 22
+# Log probabilities travel as 16-bit numbers in steps of 1/STEPS_A_NAT.
+STEPS_A_NAT = 1024
+ORDERS = 6
+# The most steps in learning the weights, which end once a step gains less than GAIN.
+STEPS, GAIN = 8, 1e-4
+LEVELS, START_WEIGHT, PRIOR = 6, 0.3, 50.0
+GATES = LEVELS**3
+# Stands before and after every text; UTF-8 never uses it.
+EDGE = b"\xff"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """The words of a text with A-Z in lower case, split at ASCII white space."""
-    return text.lower().split()
-
-
-def kind_of(words: list[bytes], kinds: dict[bytes, int]) -> int:
-    """The kind of document: which of the usual most common words is its most common one.
-    It tells languages and styles apart. Others share the last kind."""
-    return kinds.get(Counter(words).most_common(1)[0][0], len(kinds)) if words else len(kinds)
-
-
-class BitModel:
-    """Spells words bit by bit. The last 1 to ``ORDERS`` bytes of the word and the bits
-    before in the current byte are hashed to counts of zeros and ones, one prediction
-    each. A set of weights, chosen by how often the longest contexts were seen, combines
-    them in the logistic domain; weights follow the error of each batch of bits.
-
-    A word ends with a space, a text with a line break in place of a word.
+def contexts_of(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of every text, A-Z in lower case, and its end, each below the ``ORDERS``
+    bytes before it, the nearest one highest, in one number; with the text's position. Comes
+    in blocks of bounded size, 256 positions at most, however long a text is."""
+    pieces, owners, size = [], [], 0
+    for i, text in enumerate(texts):
+        whole = EDGE * ORDERS + text.lower() + EDGE
+        for at in range(0, len(whole) - ORDERS, BLOCK_BYTES):
+            pieces.append(whole[at : at + BLOCK_BYTES + ORDERS])
+            owners.append(i)
+            size += len(pieces[-1])
+            if size >= BLOCK_BYTES or len(pieces) == 256:
+                yield _contexts(pieces, owners)
+                pieces, owners, size = [], [], 0
+    if pieces:
+        yield _contexts(pieces, owners)
+
+
+def _contexts(pieces: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    text = np.frombuffer(b"".join(pieces), dtype=np.uint8).astype(np.uint64)
+    found = text.copy()
+    for back in range(1, ORDERS + 1):
+        found[ORDERS:] |= text[ORDERS - back : len(text) - back] << np.uint64(8 * (ORDERS + 1 - back))
+    lengths = np.array([len(p) for p in pieces])
+    told = np.ones(len(text), dtype=bool)
+    for k in range(ORDERS):
+        told[np.cumsum(lengths) - lengths + k] = False
+    return found[told], np.repeat(np.array(owners), lengths)[told]
+
+
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, dtype=np.int64)
+
+
+def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    if not keys:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    all_keys, all_counts = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
+    order = np.argsort(all_keys, kind="stable")
+    all_keys = all_keys[order]
+    first = runs(all_keys)
+    return all_keys[first], np.add.reduceat(all_counts[order], first) if len(first) else all_counts
+
+
+class BitMixer:
+    """Predicts each byte of a text bit by bit. The last 1 to ``ORDERS`` bytes, with the bits
+    before in the current byte, each predict the next bit by what followed them in learning.
+    A set of weights, chosen by how often the three longest contexts were seen, mixes the
+    predictions in the logistic domain.
+
+    ``short`` holds the counts of every context of two bytes with the byte after it.
     """
 
-    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None):
-        self.counts = counts  # ORDERS x 2 x 2**TABLE_BITS
-        self.weights = np.full((GATES, ORDERS), 0.4) if weights is None else weights
+    def __init__(self, short: tuple[np.ndarray, np.ndarray], weights: np.ndarray | None = None):
+        self.short, self.weights = short, np.full((GATES, ORDERS), START_WEIGHT) if weights is None else weights
+        self._best, self._cost = self.weights, np.full(GATES, np.inf)
+        keys, counts = short
+        self._short = {2: (keys, self._seen(keys, counts))}
+        single, place = np.unique(keys & np.uint64(0xFF) | keys >> np.uint64(16) << np.uint64(8), return_inverse=True)
+        self._short[1] = single, self._seen(single, np.bincount(place, counts, len(single)))
 
     @staticmethod
-    def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bytes of all words in a row, each byte's word, and its hashed contexts."""
-        lengths = np.array([len(w) + 1 for w in words])
-        text = np.frombuffer(b"".join([w + b" " if w else b"\n" for w in words]), dtype=np.uint8)
-        word = np.repeat(np.arange(len(words)), lengths)
-        place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        contexts, seen = [], np.zeros(len(text), dtype=np.uint64)
+    def _seen(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each key's context was seen with the first 0 to 8 bits of its byte."""
+        sums, out = np.append(0, np.cumsum(counts)), np.empty((9, len(keys)), dtype=np.float32)
+        for bits in range(9):
+            first = runs(keys >> np.uint64(8 - bits))
+            out[bits] = np.repeat(np.diff(sums[np.append(first, len(keys))]), np.diff(np.append(first, len(keys))))
+        return out
+
+    def seen(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """``_seen`` for the contexts of each order. ``keys`` are in order and hold all there
+        are with the same last three bytes."""
+        out = np.empty((ORDERS, 9, len(keys)), dtype=np.float32)
         for order in range(1, ORDERS + 1):
-            before = np.zeros(len(text), dtype=np.uint64)
-            before[order:] = text[:-order]
-            before[place < order] = 0
-            seen = (seen ^ (before + np.uint64(order))) * _MIX
-            seen ^= seen >> np.uint64(29)
-            contexts.append(seen)
-        return text, word, np.stack(contexts)
+            part = keys >> np.uint64(8 * (ORDERS + 1 - order)) << np.uint64(8) | keys & np.uint64(0xFF)
+            if order <= 2:
+                known, seen = self._short[order]
+                out[order - 1] = seen[:, np.searchsorted(known, part)]
+            elif order == ORDERS:
+                out[order - 1] = self._seen(keys, counts)
+            else:
+                known, place = np.unique(part, return_inverse=True)
+                out[order - 1] = self._seen(known, np.bincount(place, counts, len(known)))[:, place]
+        return out
 
-    @staticmethod
-    def slots(text: np.ndarray, contexts: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each context's counts for the next bit lie, and that bit."""
-        node = (text.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - bit)
-        return (((contexts ^ node) * _MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64), ((text >> (7 - bit)) & 1).astype(np.float32)
-
-    def predict(self, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The probability of a one, with the predictions and weight sets it came from.
-        ``own`` bits are taken out of the counts first: they came from this very word."""
-        known, gate, small = np.empty(slots.shape, dtype=np.float32), np.zeros(slots.shape[1], dtype=np.int64), np.float32(0.02)
-        for k, at in enumerate(slots):
-            zeros, ones = self.counts[k, 0].take(at), self.counts[k, 1].take(at)
-            if own is not None:
-                ones -= own
-                zeros -= 1 - own
-            if k >= ORDERS - 2:
-                gate = gate * 8 + np.minimum(np.frexp(zeros + ones)[1], 7)
-            ones += small
-            zeros += small
-            ones /= zeros
-            np.log(ones, out=known[k])
-        sums = np.einsum("kn,nk->n", known, self.weights.astype(np.float32).take(gate, axis=0))
-        return 1 / (1 + np.exp(-np.clip(sums, -13, 13))), known, gate
-
-    def log_probability(self, words: list[bytes]) -> np.ndarray:
-        """The natural logarithm of each word's probability."""
-        text, word, contexts = self.spell(words)
-        out = np.zeros(len(words))
+    def predict(self, seen: np.ndarray, bit: int, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log odds of the bit that follows, with the predictions and weight sets they
+        came from, as if ``own`` of the times it was seen had not been."""
+        right, wrong = seen[:, bit + 1] - np.float32(own), seen[:, bit] - seen[:, bit + 1]
+        gate = np.zeros(seen.shape[2], dtype=np.int64)
+        for times in (right + wrong)[-3:]:
+            gate = gate * LEVELS + np.minimum(np.frexp(times)[1], LEVELS - 1)
+        known = np.log((right + np.float32(0.3)) / (wrong + np.float32(0.3)))
+        return np.einsum("kn,nk->n", known, self.weights.take(gate, axis=0)), known, gate
+
+    def log_probability(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each byte's probability after its context."""
+        seen, out = self.seen(keys, counts), np.zeros(len(keys))
         for bit in range(8):
-            slots, ones = self.slots(text, contexts, bit)
-            chance = self.predict(slots)[0]
-            out += np.bincount(word, np.log(np.where(ones == 1, chance, 1 - chance)), len(words))
+            out -= np.logaddexp(0, -self.predict(seen, bit)[0])
         return out
 
-    def learn(self, words: list[bytes], times: np.ndarray) -> None:
-        """Follow the error over ``words``, which the counts already hold ``times`` times."""
-        text, word, contexts = self.spell(words)
-        heavy = np.minimum(times / times.mean(), 50).astype(np.float32)[word]
+    def errors(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What every learned bit adds to each weight set's gradient and curvature. Each bit
+        is predicted from all others, without itself."""
+        learned, out = counts > 0, np.zeros((ORDERS + 2, ORDERS, GATES))
+        seen, times = self.seen(keys, counts)[:, :, learned], counts[learned].astype(np.float64)
         for bit in range(8):
-            slots, ones = self.slots(text, contexts, bit)
-            chance, known, gate = self.predict(slots, ones)
-            error = (ones - chance) * heavy
-            size = np.maximum(1, np.bincount(gate, minlength=GATES))
-            for k in range(ORDERS):
-                self.weights[:, k] += RATE * np.bincount(gate, error * known[k], GATES) / size
+            odds, known, gate = self.predict(seen, bit, own=1)
+            missed = 1 / (1 + np.exp(np.clip(odds, -500, 500)))
+            out[ORDERS + 1, 0] += np.bincount(gate, times * np.logaddexp(0, -odds), GATES)
+            bent = times * missed * (1 - missed)
+            missed *= times
+            order = np.argsort(gate.astype(np.uint8), kind="stable")
+            known, bent, missed = known[:, order], bent[order], missed[order]
+            first = runs(gate[order])
+            for start, end in zip(first, np.append(first[1:], len(order))):
+                at, one = gate[order[start]], known[:, start:end]
+                out[:ORDERS, :, at] += (one * bent[start:end]) @ one.T
+                out[ORDERS, :, at] += one @ missed[start:end]
+        return out
 
+    def follow(self, errors: np.ndarray) -> float:
+        """Move each weight set by its errors (a Newton step), or halfway back to its best
+        weights so far if the last step made it worse. Returns the least cost so far."""
+        cost = errors[ORDERS + 1, 0] + PRIOR / 2 * ((self.weights - START_WEIGHT) ** 2).sum(axis=1)
+        better = cost <= self._cost
+        self._cost, self._best = np.where(better, cost, self._cost), np.where(better[:, None], self.weights, self._best)
+        curvature = errors[:ORDERS].transpose(2, 0, 1) + PRIOR * np.eye(ORDERS)
+        gradient = errors[ORDERS].T - PRIOR * (self.weights - START_WEIGHT)
+        step = np.linalg.solve(curvature, gradient[..., None])[..., 0]
+        self.weights = np.where(better[:, None], self.weights + step, (self.weights + self._best) / 2)
+        return float(self._cost.sum())
 
-class WordIndex(dict):
-    """Finds words by their 64-bit hash in a list of hashes, and remembers them."""
+    def settle(self) -> None:
+        """Keep the best weights found."""
+        self.weights = self._best
 
-    def __init__(self, keys: list[int]):
-        super().__init__()
-        self._places = {key: i for i, key in enumerate(keys)}
+
+class WordPlaces(dict):
+    """Numbers words in the order in which they are first looked up."""
 
     def __missing__(self, word: bytes) -> int:
-        key = xxhash.xxh64_intdigest(word, 42)
-        self[word] = place = self._places[key - (key >> 63 << 64)]
+        self[word] = place = len(self)
         return place
 
 
-def _usual_words(docs: DataFrame) -> dict[bytes, int]:
-    """The ``KINDS`` words that are most often a learning document's most common word."""
+class Asked:
+    """The distinct words and contexts of a group of texts, each dealt into one of ``parts``
+    parts, and how often those texts hold them that learning may read (``held`` is false)."""
+
+    def __init__(self, texts: pa.Table, parts: int):
+        held = texts.column("held_out").to_numpy()
+        places, found = WordPlaces(), []
+        for text in utf8(texts.column("text")):
+            found.append(np.fromiter(map(places.__getitem__, tokens(text)), np.int32))
+        # Every word of every text, as its place among the distinct ones, and whose it is.
+        self.words, self.owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in places), np.uint64, len(places))
+        del found
+        learned = np.bincount(self.words[~held[self.owner]], minlength=len(places))
+        keys, counts, waiting = [], [], []
+
+        def count() -> None:
+            found = np.concatenate(waiting)
+            found.sort()
+            waiting.clear()
+            first = runs(found >> np.uint64(1))
+            keys.append(found[first] >> np.uint64(1))
+            counts.append(np.add.reduceat((found & np.uint64(1)).astype(np.uint32), first))
+
+        for found, owner in contexts_of(utf8(texts.column("text"))):
+            waiting.append(found << np.uint64(1) | ~held[owner])
+            if sum(map(len, waiting)) >= COUNTED_TOGETHER:
+                count()
+                if sum(map(len, keys[1:])) > 2 * max(len(keys[0]), COUNTED_TOGETHER):
+                    keys[:], counts[:] = ([a] for a in added(keys, counts))
+        if waiting:
+            count()
+        self.contexts, times = added(keys, counts)
+        # All contexts with the same last three bytes share a part.
+        spread = (self.contexts >> np.uint64(8 * (ORDERS - 2))) * _MIX >> np.uint64(32)
+        self._sides = []
+        for keys_, counts_, near in ((hashes, learned, hashes), (self.contexts, times, spread)):
+            part = (near % np.uint64(parts)).astype(np.int32)
+            order = np.lexsort((keys_, part))
+            self._sides.append((keys_[order], counts_[order], part[order], order))
+
+    def rows(self) -> pa.Table:
+        """A row for each part that words or contexts fell into."""
+        out = []
+        for spelled, (keys, counts, part, _) in enumerate(self._sides):
+            first = runs(part)
+            for start, end in zip(first, np.append(first[1:], len(part))):
+                out.append((bool(spelled), part[start], packed(keys[start:end]), packed(counts[start:end].astype(np.uint32)), counts[start:end].sum()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), (pa.bool_(), pa.int32(), pa.binary(), pa.binary(), pa.int64()))], names=["spelled", "part", "keys", "counts", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tops: Counter = Counter()
-        for batch in batches:
-            tops.update(Counter(w).most_common(1)[0][0] for t in utf8(batch.column(0)) if (w := words_of(t)))
-        yield pa.RecordBatch.from_arrays([pa.array(list(tops), pa.binary()), pa.array(list(tops.values()), pa.int64())], ["word", "n"])
+    def answered(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The answers to ``rows``, for the distinct words and for ``contexts``."""
+        answers, out = answers.sort_by("part"), []
+        for spelled, (*_, order) in enumerate(self._sides):
+            told = answers.filter(pc.equal(answers.column("spelled"), bool(spelled))).column("answers")
+            values = np.empty(len(order), dtype=np.uint16 if spelled else np.int64)
+            if len(order):
+                values[order] = np.concatenate([unpacked(t, values.dtype) for t in told.to_pylist()])
+            out.append(values)
+        return out[0], out[1] / -STEPS_A_NAT
 
-    found = docs.where("not held_out").select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): i for i, r in enumerate(found.orderBy(F.desc("n"), "word").limit(KINDS).collect())}
 
+def tokens(text: bytes) -> list[bytes]:
+    """The words of a text with A-Z in lower case, split at ASCII white space, and its end."""
+    return [*text.lower().split(), b""]
 
-def _word_counts(docs: DataFrame, kinds: dict[bytes, int]) -> DataFrame:
-    """How often each word occurs in the learning documents of each kind, for each group
-    of rows; words of other documents count 0. The empty word stands for a text's end.
-    ``first`` marks one of a word's rows in each group."""
-    names, types = ["group", "word", "kind", "n", "first"], (pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.bool_())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, found = None, [Counter() for _ in range(len(kinds) + 1)]
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes: first the lowest byte of each, then the next of each, and so on. In
+    ordered or small numbers, most of these rows of bytes compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            met: set[bytes] = set()
-            for kind, counter in enumerate(found):
-                if counter:
-                    size, first = len(counter), [w not in met for w in counter]
-                    columns = (np.full(size, group), list(counter), np.full(size, kind), list(counter.values()), first)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-                    met.update(counter)
-                    counter.clear()
 
-        for batch in batches:
-            for own, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2))):
-                if own != group:
-                    yield from rows()
-                    group = own
-                words = [*words_of(text), b""]
-                counter = found[kind_of(words[:-1], kinds)]
-                counter.update(dict.fromkeys(words, 0) if out else words)
-        yield from rows()
-
-    return docs.select("group", "held_out", "text").mapInArrow(
-        run, "group long, word binary, kind int, n long, first boolean"
-    )
+def unpacked(data: bytes, type_: type | np.dtype) -> np.ndarray:
+    size = np.dtype(type_).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(type_).ravel()
 
 
-def _train(spark: SparkSession, words: DataFrame, total: int) -> BitModel:
-    """Count the contexts of all words, then let tasks refine the weights side by side and
-    average them. Counts and weights have a fixed size."""
-    known = words.where("n > 0").select("word", "n").repartition(max(1, -(-total // TASK_WORDS)))
-    known = write_table(known, spark, "known-words")
+def _asked(rows: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    return [unpacked(k, np.uint64) for k in rows.column("keys").to_pylist()], [unpacked(c, np.uint32) for c in rows.column("counts").to_pylist()]
 
-    def lists(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
-        return [w or b"" for w in batch.column(0).to_pylist()], batch.column(1).to_numpy().astype(np.float64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ORDERS, 2, 1 << TABLE_BITS))
-        for batch in batches:
-            words_, times = lists(batch)
-            text, word, contexts = BitModel.spell(words_)
-            for bit in range(8):
-                slots, ones = BitModel.slots(text, contexts, bit)
-                for k in range(ORDERS):
-                    for value in (0, 1):
-                        counts[k, value] += np.bincount(slots[k], times[word] * (ones == value), 1 << TABLE_BITS)
-        parts = counts.reshape(-1, SLICE)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "sums"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(p.as_py()) for p in parts.column("sums"))
-        return pa.table({"part": parts.column("part")[:1], "sums": pa.array([sums.astype(np.float32).tobytes()])})
-
-    found = known.mapInArrow(count, "part int, sums binary").groupBy("part").applyInArrow(add, "part int, sums binary").collect()
-    counts = np.zeros((ORDERS, 2, 1 << TABLE_BITS), dtype=np.float32)
-    for r in found:
-        counts.reshape(-1, SLICE)[r["part"]] = np.frombuffer(r["sums"], dtype=np.float32)
-    shared = spark.sparkContext.broadcast(counts)
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, size = BitModel(shared.value), 0
-        for batch in batches:
-            words_, times = lists(batch)
-            for at in range(0, len(words_), 1_000):
-                model.learn(words_[at : at + 1_000], times[at : at + 1_000])
-            size += len(words_)
-        if size:
-            yield pa.RecordBatch.from_arrays([pa.array(range(model.weights.size)), pa.array(model.weights.ravel() * size), pa.array([size] * model.weights.size)], ["at", "weight", "size"])
+def _slices(keys: np.ndarray) -> Iterator[slice]:
+    """Parts of about ``BLOCK_CONTEXTS`` contexts that keep those with the same last three bytes together."""
+    start, ends = 0, np.append(runs(keys >> np.uint64(8 * (ORDERS - 2)))[1:], len(keys))
+    while start < len(keys):
+        end = int(ends[min(np.searchsorted(ends, start + BLOCK_CONTEXTS), len(ends) - 1)])
+        yield slice(start, end)
+        start = end
+
+
+def _short_contexts(contexts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each byte follows each two bytes: 2**24 numbers at most, whatever the input."""
 
-    weights = known.mapInArrow(refine, "at long, weight double, size long").groupBy("at").agg((F.sum("weight") / F.sum("size")).alias("w"))
-    model = BitModel(counts)
-    for r in weights.collect():
-        model.weights.ravel()[r["at"]] = r["w"]
-    return model
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column(0), batch.column(1)):
+                keys = np.frombuffer(keys.as_py(), np.uint64)
+                short = keys >> np.uint64(8 * (ORDERS - 1)) << np.uint64(8) | keys & np.uint64(0xFF)
+                short, sums = added([short], [np.frombuffer(counts.as_py(), np.int64)])
+                first = runs(short >> np.uint64(16))
+                ends = np.append(first[1:], len(short))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((short[first] >> np.uint64(16)).astype(np.int32)), *[pa.array([c[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()) for c in (short, sums)]],
+                    ["last", "keys", "counts"],
+                )
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys, sums = added([np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()], [np.frombuffer(c, np.int64) for c in rows.column("counts").to_pylist()])
+        return pa.table({"keys": [keys.tobytes()], "counts": [sums.tobytes()]})
+
+    found = contexts.select("keys", "counts").mapInArrow(shorten, "last int, keys binary, counts binary")
+    rows = found.groupBy("last").applyInArrow(add, "keys binary, counts binary").collect()
+    return added([np.frombuffer(r["keys"], np.uint64) for r in rows], [np.frombuffer(r["counts"], np.int64) for r in rows])
+
+
+def _train(asked: DataFrame) -> BitMixer:
+    """Learn the mixer from every bit of the learning texts: each step adds up the errors that
+    all tasks find with the same weights, so the result does not depend on how texts are split."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys, counts = added(*_asked(rows))
+        parts = list(_slices(keys))
+        return pa.table({"keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()), "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary())})
+
+    spark = asked.sparkSession
+    merged = asked.where("spelled").select("part", "keys", "counts").groupBy("part").applyInArrow(merge, "keys binary, counts binary")
+    with passing_table(merged, spark, "contexts") as contexts:
+        mixer = BitMixer(_short_contexts(contexts))
+        cost = math.inf
+        for _ in range(STEPS):
+            shared = spark.sparkContext.broadcast((mixer.short, mixer.weights))
+
+            def errors(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                own, sums = BitMixer(*shared.value), np.zeros((ORDERS + 2, ORDERS, GATES))
+                for batch in batches:
+                    for keys, counts in zip(batch.column(0), batch.column(1)):
+                        sums += own.errors(np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["at", "error"])
+
+            total = np.zeros((ORDERS + 2, ORDERS, GATES))
+            for r in contexts.mapInArrow(errors, "at long, error double").groupBy("at").agg(F.sum("error").alias("error")).collect():
+                total.ravel()[r["at"]] = r["error"]
+            shared.unpersist()
+            before, cost = cost, mixer.follow(total)
+            if before - cost <= GAIN * cost:
+                break
+    mixer.settle()
+    return mixer
 
 
 def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``); null counts as empty, other
     columns are ignored, and repeated rows are all returned.
 
-    The model learns from the documents that ``common.held_out`` leaves in. A word's
-    probability mixes how often it occurs in documents of this kind, how often it occurs
-    at all, how often it came before in this text, and how ``BitModel`` spells it, so
-    every text has a probability, unseen words included.
+    The model learns from the documents that ``common.held_out`` leaves in. It predicts a
+    whole text, A-Z in lower case, and its end bit by bit (see ``BitMixer``), so every text
+    has a probability, unseen words included. Counts of words and contexts stay in tables
+    dealt by word and context; each group of texts asks them for what it holds.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those
     seen in learning), ``train_tokens``, ``base_score`` (log10 probability by smoothed word
     counts alone), ``score`` (log10 probability by the model) and ``bits_per_byte``.
     """
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
     texts = with_numbers(
         docs,
         F.col("doc_id").cast("long").alias("doc_id"),
         held_out(F.col("doc_id"), FOLDS).alias("held_out"),
         F.col("text").cast("string").alias("text"),
-    ).withColumn("group", F.shiftright("row", GROUP_BITS))
-    kinds = _usual_words(texts)
-    places = write_table(_word_counts(texts, kinds), spark, "words-by-group")
-    coded = F.col("n") * 64 + F.col("kind")
-    words = (
-        places.repartition("word")
-        .groupBy("word", "kind")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") > 0, coded)).alias("by_kind"))
-    )
-    words = write_table(words, spark, "words")
-    sizes = {r["kind"]: r["n"] for r in places.groupBy("kind").agg(F.sum("n").alias("n")).collect()}
-    total = sum(sizes.values())
-    distinct, single = words.agg(F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1))).first()
-    # As often as learning met a word only once, a text will hold one it never met.
-    spelled_share = min(0.9, max(0.02, single / max(1, total)))
-    of_kind = np.array([max(1, sizes.get(k, 0)) for k in range(len(kinds) + 1)], dtype=np.float64)
-    per_kind = places.where("word = X''").groupBy("kind").agg(F.sum("n").alias("n")).collect()
-    texts_of = np.array([1 + sum(r["n"] for r in per_kind if r["kind"] == k) for k in range(len(kinds) + 1)])
-    model = spark.sparkContext.broadcast(_plain(_train(spark, words, distinct)))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = BitModel(*model.value)
-        for batch in batches:
-            chance = own.log_probability([w or b"" for w in batch.column(0).to_pylist()]) if len(batch) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance, pa.float64())], ["word", "n", "by_kind", "spelled"])
-
-    spelled = words.mapInArrow(spell, "word binary, n long, by_kind array<long>, spelled double")
-    key = F.xxhash64("word").alias("key")
-    needed = places.where("first").select("group", key).join(spelled.select(key, "by_kind", "spelled"), "key")
-    base_floor = total + 0.5 * (distinct + 1)
-
-    def score(texts_: pa.Table, words_: pa.Table) -> pa.Table:
-        index = WordIndex(words_.column("key").to_pylist())
-        by_kind = words_.column("by_kind").combine_chunks()
-        flat, first = by_kind.flatten().to_numpy(), np.append(0, np.cumsum(by_kind.value_lengths().to_numpy()))
-        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        times = np.bincount(owner, flat // 64, len(first) - 1)
-        rare = spelled_share * np.exp(words_.column("spelled").to_numpy())
-        base = np.log10((times + 0.5) / base_floor)
-        within: dict[int, np.ndarray] = {}
-        out = []
-        for text in utf8(texts_.column("text")):
-            words__ = words_of(text)
-            kind = kind_of(words__, kinds)
-            if kind not in within:
-                chosen = flat % 64 == kind
-                seen = np.bincount(owner[chosen], flat[chosen] // 64, len(times)) / of_kind[kind]
-                whole = OF_KIND * seen + (1 - OF_KIND) * times / max(1, total)
-                within[kind] = (1 - spelled_share) * whole + rare
-            at = np.array([index[w] for w in words__] + [index[b""]])
-            order = np.argsort(at, kind="stable")
-            new = np.flatnonzero(np.diff(at[order], prepend=-1))
-            before = np.empty(len(at))
-            before[order] = np.arange(len(at)) - np.repeat(new, np.diff(np.append(new, len(at))))
-            again = np.append(False, at[1:] == at[:-1])
-            here = 0.8 * before / np.maximum(1, np.arange(len(at))) + 0.2 * again
-            chance = (1 - OF_DOCUMENT) * within[kind][at] + OF_DOCUMENT * here
-            chance[0] = within[kind][at[0]]
-            total_ = np.log10(chance).sum() + math.log10(texts_of[kind] / texts_of.sum())
-            out.append((len(at), int((times[at] > 0).sum()), float(base[at].sum()), float(total_), -total_ / math.log10(2) / (len(text) + 1)))
-        columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()))]
+    ).select("doc_id", "held_out", "text", F.when(size > LONG_TEXT, -1 - F.col("row")).otherwise(F.shiftright("row", GROUP_BITS)).alias("group"))
+    parts = max(LEAST_PARTS, (texts.agg(F.sum(size)).first()[0] or 0) // PART_BYTES)
+
+    def ask(key: tuple, texts_: pa.Table) -> pa.Table:
+        rows = Asked(texts_, parts).rows()
+        return rows.append_column("group", pa.array([key[0].as_py()] * len(rows), pa.int64()))
+
+    asks = texts.groupBy("group").applyInArrow(ask, "spelled boolean, part int, keys binary, counts binary, n long, group long")
+    with passing_table(asks, spark, "asked") as asked:
+        mixer = _train(asked)
+        model = spark.sparkContext.broadcast((mixer.short, mixer.weights))
+
+        def answer(rows: pa.Table) -> pa.Table:
+            spelled = rows.column("spelled")[0].as_py()
+            keys, counts = _asked(rows)
+            known, values = added(keys, counts)
+            distinct = int((values > 0).sum())
+            if spelled:
+                own = BitMixer(*model.value)
+                chances = [own.log_probability(known[p], values[p]) for p in _slices(known)]
+                values, distinct = np.minimum(np.rint(np.concatenate(chances) * -STEPS_A_NAT), 65_535).astype(np.uint16), 0
+            told = [packed(values[np.searchsorted(known, k)]) for k in keys]
+            return pa.table({"spelled": rows.column("spelled"), "part": rows.column("part"), "group": rows.column("group"),
+                             "answers": pa.array(told, pa.binary()), "distinct": pa.array([distinct] + [0] * (len(told) - 1), pa.int64())})
+
+        answers = write_table(
+            asked.groupBy("spelled", "part").applyInArrow(answer, "spelled boolean, part int, group long, answers binary, distinct long"), spark, "answers"
+        )
+        total = asked.where("not spelled").agg(F.sum("n")).first()[0] or 0
+    floor = math.log10(total + 0.5 * ((answers.agg(F.sum("distinct")).first()[0] or 0) + 1))
+
+    def score(texts_: pa.Table, answers_: pa.Table) -> pa.Table:
+        asked_ = Asked(texts_, parts)
+        times, chances = asked_.answered(answers_)
+        sums = np.zeros(len(texts_))
+        for found, owner in contexts_of(utf8(texts_.column("text"))):
+            start = owner[0]
+            found = np.sort(found << np.uint64(8) | (owner - start).astype(np.uint64))
+            first = runs(found >> np.uint64(8))
+            chance = chances[np.searchsorted(asked_.contexts, found[first] >> np.uint64(8))]
+            of_text = np.bincount((found & np.uint64(0xFF)).astype(np.int64), np.repeat(chance, np.diff(np.append(first, len(found)))))
+            sums[start : start + len(of_text)] += of_text
+        n_tokens, n_known, base = (
+            np.bincount(asked_.owner, w[asked_.words], len(texts_)) for w in (np.ones(len(times)), times > 0, np.log10(times + 0.5) - floor)
+        )
+        n_bytes = np.array([len(text) for text in utf8(texts_.column("text"))])
+        columns = [n_tokens.astype(np.int64), n_known.astype(np.int64), base, sums / math.log(10), -sums / math.log(2) / (n_bytes + 1)]
         names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"]
-        return pa.table([texts_.column("doc_id"), texts_.column("held_out"), *columns], names=names)
+        return pa.table([texts_.column("doc_id"), texts_.column("held_out"), *map(pa.array, columns)], names=names)
 
-    scored = texts.groupBy("group").cogroup(needed.groupBy("group")).applyInArrow(
+    scored = texts.groupBy("group").cogroup(answers.select("group", "spelled", "part", "answers").groupBy("group")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     )
     return scored.select(
@@ -318,10 +412,6 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
-def _plain(model: BitModel) -> tuple[np.ndarray, np.ndarray]:
-    return model.counts, model.weights
-
-
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The score of every document."""
     return score_texts(spark, documents(spark, folder))

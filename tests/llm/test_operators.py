@@ -409,6 +409,36 @@ def test_scores(spark, docs, nothing):
             learned.update([*(r.text or "").encode().lower().split(), b""])
     assert {r.train_tokens for r in got} == {sum(learned.values())}
     assert scoring.score_texts(spark, nothing).count() == 0
+    texts_of = Counter((r.doc_id, r.text) for r in docs.collect())
+    floor, expected = sum(learned.values()) + 0.5 * (len(learned) + 1), []
+    for (doc_id, text), times in texts_of.items():
+        words = [*(text or "").encode().lower().split(), b""]
+        base = sum(math.log10((learned[w] + 0.5) / floor) for w in words)
+        expected += [(-1 if doc_id is None else doc_id, len(words), sum(learned[w] > 0 for w in words), pytest.approx(base))] * times
+    key = lambda row: row[:3]
+    assert sorted([(-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in got], key=key) == sorted(expected, key=key)
+
+
+def test_scores_follow_the_order_of_a_text(spark):
+    """A text of known words is likelier in the order that learning met them in."""
+    out = [i for i in range(100) if __import__("zlib").crc32(str(i).encode()) % 5 == 1][:2]
+    rows = [(i, "the river runs past green hills") for i in range(100) if i not in out]
+    rows += [(out[0], "the river runs past green hills"), (out[1], "hills past the green runs river")]
+    got = {r.doc_id: r for r in scoring.score_texts(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    usual, mixed = got[out[0]], got[out[1]]
+    assert usual.base_score == pytest.approx(mixed.base_score) and usual.score > mixed.score + 5
+
+
+def test_contexts_reach_over_the_blocks_of_a_text(monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 7)
+    texts_ = [b"", b"A", b"a longer text in many blocks", b"", "é漢字".encode()]
+    expected = []
+    for i, text in enumerate(texts_):
+        whole = b"\xff" * scoring.ORDERS + text.lower() + b"\xff"
+        for at in range(scoring.ORDERS, len(whole)):
+            expected.append((int.from_bytes(whole[at - scoring.ORDERS : at][::-1] + whole[at : at + 1]), i))
+    found = [pair for keys, owners in scoring.contexts_of(iter(texts_)) for pair in zip(keys.tolist(), owners.tolist())]
+    assert found == expected
 
 
 def test_long_runs_of_spaces_have_pieces_in_linear_time():
