@@ -21,7 +21,7 @@ GROUP_BITS, LONG_TEXT = 12, 1 << 15
 # Contexts and words are dealt into one part for each PART_BYTES of text.
 PART_BYTES, LEAST_PARTS = 1 << 23, 16
 # Bytes of text, and contexts, that a task works on at a time, and bytes that it counts together.
-BLOCK_BYTES, BLOCK_CONTEXTS, COUNTED_TOGETHER = 1 << 19, 1 << 16, 1 << 22
+BLOCK_BYTES, BLOCK_CONTEXTS, COUNTED_TOGETHER = 1 << 18, 1 << 16, 1 << 20
 # Log probabilities travel as 16-bit numbers in steps of 1/STEPS_A_NAT.
 STEPS_A_NAT = 1024
 ORDERS = 6
@@ -73,11 +73,21 @@ def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
     """The distinct keys in order, and the sum of each one's counts."""
     if not keys:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    all_keys, all_counts = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
+    all_keys, all_counts = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(all_keys, kind="stable")
     all_keys = all_keys[order]
     first = runs(all_keys)
-    return all_keys[first], np.add.reduceat(all_counts[order], first) if len(first) else all_counts
+    return all_keys[first], np.add.reduceat(all_counts[order], first, dtype=np.int64) if len(first) else all_counts.astype(np.int64)
+
+
+def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``added`` for lists of distinct keys in order, a range at a time to save memory."""
+    longest = max(keys, key=len)
+    edges = longest[:: max(1, len(longest) // 8)][1:]
+    cuts = [np.concatenate(([0], np.searchsorted(k, edges), [len(k)])) for k in keys]
+    ranges = [[slice(c[i], c[i + 1]) for c in cuts] for i in range(len(edges) + 1)]
+    parts = [added([k[r] for k, r in zip(keys, own)], [c[r] for c, r in zip(counts, own)]) for own in ranges]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
 class BitMixer:
@@ -212,17 +222,18 @@ class Asked:
             waiting.append(found << np.uint64(1) | ~held[owner])
             if sum(map(len, waiting)) >= COUNTED_TOGETHER:
                 count()
-                if sum(map(len, keys[1:])) > 2 * max(len(keys[0]), COUNTED_TOGETHER):
-                    keys[:], counts[:] = ([a] for a in added(keys, counts))
+                if sum(map(len, keys[1:])) > max(len(keys[0]), 8 * COUNTED_TOGETHER):
+                    keys[:], counts[:] = ([a] for a in merged(keys, counts))
         if waiting:
             count()
-        self.contexts, times = added(keys, counts)
+        self.contexts, times = merged(keys, counts)
+        del keys[:], counts[:]
         # All contexts with the same last three bytes share a part.
         spread = (self.contexts >> np.uint64(8 * (ORDERS - 2))) * _MIX >> np.uint64(32)
         self._sides = []
         for keys_, counts_, near in ((hashes, learned, hashes), (self.contexts, times, spread)):
-            part = (near % np.uint64(parts)).astype(np.int32)
-            order = np.lexsort((keys_, part))
+            part = (near % np.uint64(parts)).astype(np.min_scalar_type(parts))
+            order = np.argsort(part, kind="stable") if keys_ is self.contexts else np.lexsort((keys_, part))
             self._sides.append((keys_[order], counts_[order], part[order], order))
 
     def rows(self) -> pa.Table:
@@ -305,13 +316,13 @@ def _train(asked: DataFrame) -> BitMixer:
     all tasks find with the same weights, so the result does not depend on how texts are split."""
 
     def merge(rows: pa.Table) -> pa.Table:
-        keys, counts = added(*_asked(rows))
+        keys, counts = merged(*_asked(rows))
         parts = list(_slices(keys))
         return pa.table({"keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()), "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary())})
 
     spark = asked.sparkSession
-    merged = asked.where("spelled").select("part", "keys", "counts").groupBy("part").applyInArrow(merge, "keys binary, counts binary")
-    with passing_table(merged, spark, "contexts") as contexts:
+    grouped = asked.where("spelled").select("part", "keys", "counts").groupBy("part").applyInArrow(merge, "keys binary, counts binary")
+    with passing_table(grouped, spark, "contexts") as contexts:
         mixer = BitMixer(_short_contexts(contexts))
         cost = math.inf
         for _ in range(STEPS):
@@ -369,7 +380,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
         def answer(rows: pa.Table) -> pa.Table:
             spelled = rows.column("spelled")[0].as_py()
             keys, counts = _asked(rows)
-            known, values = added(keys, counts)
+            known, values = merged(keys, counts)
             distinct = int((values > 0).sum())
             if spelled:
                 own = BitMixer(*model.value)
