@@ -4,14 +4,19 @@ merging two differently shaped inputs, and a map with per-task setup and teardow
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger("eventlens")
 
+# Rows that travel together when rows are spread, and the most bytes held to form such runs.
+RUN_ROWS, HELD_BYTES = 10_000, 1 << 26
+
 
 def project(df: DataFrame, *cols: str | Column) -> DataFrame:
     """One row out per row in: fields, constants or computed columns."""
@@ -43,8 +48,58 @@ def write_routes(routed: DataFrame, path: str, col: str = "route", fmt: str = "p
 
 
 def shuffle_rows(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows evenly (round-robin) over ``n`` tasks without changing them."""
-    return df.repartition(n)
+    """Spread rows evenly over ``n`` tasks without changing them.
+
+    Every task that reads ``df`` deals out runs of neighbouring rows in turn. A run travels
+    as compressed columns, which take much less room than single rows.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        # The task that gets a row more than others is another one in every reading task.
+        extra = TaskContext.get().partitionId() % n
+        held: list[pa.RecordBatch] = []
+
+        def runs() -> pa.RecordBatch:
+            nonlocal extra
+            rows = pa.Table.from_batches(held)
+            least, over = divmod(len(rows), n)
+            tasks, packed, at = [], [], 0
+            for task in range(n):
+                size = least + ((task - extra) % n < over)
+                if size:
+                    tasks.append(task)
+                    packed.append(_packed(rows.slice(at, size)))
+                at += size
+            extra = (extra + over) % n
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(tasks, pa.int32()), pa.array(packed, pa.binary())], ["task", "rows"])
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= n * RUN_ROWS or sum(b.nbytes for b in held) >= HELD_BYTES:
+                yield runs()
+        if sum(map(len, held)):
+            yield runs()
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in batch.column(0):
+                yield from pq.read_table(pa.BufferReader(run.as_buffer())).to_batches()
+
+    dealt = df.mapInArrow(deal, "task int, rows binary").repartitionById(n, "task")
+    return dealt.select("rows").mapInArrow(unpack, df.schema)
+
+
+def _packed(rows: pa.Table) -> bytes:
+    """Rows as a small Parquet file: whole numbers and times by their differences, texts by
+    their distinct values."""
+    whole = [f.name for f in rows.schema if pa.types.is_integer(f.type) or pa.types.is_timestamp(f.type)]
+    texts = [f.name for f in rows.schema if pa.types.is_string(f.type)]
+    out = pa.BufferOutputStream()
+    pq.write_table(rows, out, compression="zstd", use_dictionary=texts, column_encoding=dict.fromkeys(whole, "DELTA_BINARY_PACKED"))
+    return out.getvalue().to_pybytes()
 
 
 def co_map(left: DataFrame, right: DataFrame, left_cols: Sequence[Column], right_cols: Sequence[Column]) -> DataFrame:

@@ -201,3 +201,25 @@ def test_rebalance_spreads_evenly(spark, sf_small):
     assert len(sizes) == 4
     counts = [r["count"] for r in sizes]
     assert max(counts) - min(counts) <= 1
+
+
+def _shuffled_bytes(plan):
+    """What the shuffles of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _shuffled_bytes(plan.plan())
+    own = plan.metrics().get("shuffleBytesWritten")
+    children = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(_shuffled_bytes(children.apply(i)) for i in range(children.size()))
+
+
+def test_rebalance_sends_few_bytes_a_row(spark, tmp_path):
+    rows = spark.range(40_000).select(
+        F.col("id").alias("seq"), F.format_string("user%d", F.col("id") % 50).alias("user_name"),
+        F.format_string("./item?id=%d", F.xxhash64("id") % 1000).alias("url"), (F.lit(1_700_000_000_000) + F.col("id") * 977).alias("ts"),
+        F.lit("web").alias("feed"), F.timestamp_millis(F.lit(1_700_000_000_000) + F.col("id") * 977).alias("arrived_at"))
+    rows.write.parquet(str(tmp_path / "page_views.parquet"))
+    out = clicks.view_rebalance(spark, str(tmp_path), 4)
+    assert sorted(out.collect()) == sorted(rows.collect())
+    assert 0 < _shuffled_bytes(out._jdf.queryExecution().executedPlan()) < 15 * 40_000
