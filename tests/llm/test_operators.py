@@ -449,3 +449,14 @@ def test_long_runs_of_spaces_have_pieces_in_linear_time():
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     got = [np.frombuffer(ids, "<i4").tolist() for ids in pieces.PieceModel.load(path).encode(texts)]
     assert got == [library.encode(text) for text in texts]
+
+
+def test_pieces_cut_each_text_once(monkeypatch):
+    model = pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    cut, plain = [], pieces.PieceModel._words
+    monkeypatch.setattr(pieces.PieceModel, "_words", lambda self, text: cut.append(text) or plain(self, text))
+    monkeypatch.setattr(pieces, "_CACHED_WORDS", 3)
+    texts = ["a word and a word", "", "漢 word", "other words"]
+    together = model.encode(texts)
+    assert cut == texts
+    assert together == [model.encode([text])[0] for text in texts]
