@@ -186,6 +186,20 @@ def test_repeats(spark, tmp_path, monkeypatch, shard_bytes):
     assert got == plain_repeats([d[:2] for d in docs])
 
 
+def test_strings_stay_in_place_when_crowded_ones_are_told_apart(spark):
+    strings = [(anchor, bytes([65 + i % 26, 97 + i // 26] * 40), i, i) for anchor, n in ((1, 90), (2, 3)) for i in range(n)]
+    distinct = spark.createDataFrame(strings, "anchor long, string binary, first long, last long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = repeats._marked(distinct, 4000)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert marked.count() == len(strings)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line or "LeftSemi" in line]
+    assert len(joins) >= 2 and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_no_repeats(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeats(docs).collect() == []
