@@ -21,7 +21,7 @@ GROUP_BITS, LONG_TEXT = 12, 1 << 15
 # Contexts and words are dealt into one part for each PART_BYTES of text.
 PART_BYTES, LEAST_PARTS = 1 << 23, 16
 # Bytes of text, and contexts, that a task works on at a time, and bytes that it counts together.
-BLOCK_BYTES, BLOCK_CONTEXTS, COUNTED_TOGETHER = 1 << 18, 1 << 16, 1 << 20
+BLOCK_BYTES, BLOCK_CONTEXTS, COUNTED_TOGETHER = 1 << 20, 1 << 16, 1 << 20
 # Log probabilities travel as 16-bit numbers in steps of 1/STEPS_A_NAT.
 STEPS_A_NAT = 1024
 ORDERS = 6
@@ -31,7 +31,11 @@ LEVELS, START_WEIGHT, PRIOR = 6, 0.3, 50.0
 GATES = LEVELS**3
 # Stands before and after every text; UTF-8 never uses it.
 EDGE = b"\xff"
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+# A context and the byte after it have CONTEXT_BITS bits, of which the last three bytes before it take SPREAD_BITS.
+CONTEXT_BITS, SPREAD_BITS = 8 * (ORDERS + 1), 24
+# An odd number and its inverse modulo 2**SPREAD_BITS.
+_MIX = 0x9E3779
+_UNMIX = pow(_MIX, -1, 1 << SPREAD_BITS)
 
 
 def contexts_of(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -53,10 +57,11 @@ def contexts_of(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _contexts(pieces: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    text = np.frombuffer(b"".join(pieces), dtype=np.uint8).astype(np.uint64)
-    found = text.copy()
-    for back in range(1, ORDERS + 1):
-        found[ORDERS:] |= text[ORDERS - back : len(text) - back] << np.uint64(8 * (ORDERS + 1 - back))
+    # Eight bytes from each place on, read as one number: the byte itself is highest, then those before it.
+    text = np.ndarray(sum(map(len, pieces)), "<u8", b"".join([bytes(7), *pieces]), strides=(1,)).astype(np.uint64)
+    found = text >> np.uint64(56)
+    text &= np.uint64((1 << CONTEXT_BITS) - (1 << 8))
+    found |= text
     lengths = np.array([len(p) for p in pieces])
     told = np.ones(len(text), dtype=bool)
     for k in range(ORDERS):
@@ -64,20 +69,61 @@ def _contexts(pieces: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.nd
     return found[told], np.repeat(np.array(owners), lengths)[told]
 
 
+def scattered(keys: np.ndarray, by: int = _MIX) -> np.ndarray:
+    """Contexts with their last three bytes replaced by another number, one for one, so that
+    equal ranges of all numbers hold similar shares of them. ``gathered`` undoes it."""
+    low = np.uint64(CONTEXT_BITS - SPREAD_BITS)
+    near = (keys >> low) * np.uint64(by) & np.uint64((1 << SPREAD_BITS) - 1)
+    return near << low | keys & np.uint64((1 << int(low)) - 1)
+
+
+def gathered(keys: np.ndarray) -> np.ndarray:
+    """Undo ``scattered``. Contexts in order are no longer so, but those with the same last
+    three bytes stay together and in order."""
+    return scattered(keys, _UNMIX)
+
+
 def runs(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, dtype=np.int64)
 
 
+def sums(counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each run of counts."""
+    return np.diff(np.cumsum(counts, dtype=np.int64)[np.append(first[1:], len(counts)) - 1], prepend=0) if len(first) else np.zeros(0, dtype=np.int64)
+
+
 def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's counts."""
     if not keys:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     all_keys, all_counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(all_keys, kind="stable")
+    order = np.argsort(all_keys)
     all_keys = all_keys[order]
     first = runs(all_keys)
-    return all_keys[first], np.add.reduceat(all_counts[order], first, dtype=np.int64) if len(first) else all_counts.astype(np.int64)
+    return all_keys[first], sums(all_counts[order], first)
+
+
+def totalled(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts in order, and each one's count, of lists of contexts that each
+    have a count in the byte below them. The lists are emptied."""
+    found = np.concatenate(lists)
+    lists.clear()
+    found.sort()
+    counts = found.astype(np.uint8)  # the lowest byte
+    found >>= np.uint64(8)
+    first = runs(found)
+    found = found[first]
+    return found, sums(counts, first)
+
+
+def tallied(lists: list[np.ndarray]) -> np.ndarray:
+    """Join such lists into one. Counts beyond a byte are kept in copies that hold 255 each."""
+    found, counts = totalled(lists)
+    found <<= np.uint64(8)
+    more = np.repeat(found | np.uint64(0xFF), counts // 255)
+    found |= (counts % 255).astype(np.uint64)
+    return np.concatenate([found, more])
 
 
 def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,9 +131,14 @@ def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     longest = max(keys, key=len)
     edges = longest[:: max(1, len(longest) // 8)][1:]
     cuts = [np.concatenate(([0], np.searchsorted(k, edges), [len(k)])) for k in keys]
-    ranges = [[slice(c[i], c[i + 1]) for c in cuts] for i in range(len(edges) + 1)]
-    parts = [added([k[r] for k, r in zip(keys, own)], [c[r] for c, r in zip(counts, own)]) for own in ranges]
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    # The unused ends of these arrays are never touched, so they take no memory.
+    all_keys, all_counts, end = np.empty(sum(map(len, keys)), np.uint64), np.empty(sum(map(len, keys)), np.int64), 0
+    for i in range(len(edges) + 1):
+        own = [slice(c[i], c[i + 1]) for c in cuts]
+        part, times = added([k[r] for k, r in zip(keys, own)], [c[r] for c, r in zip(counts, own)])
+        start, end = end, end + len(part)
+        all_keys[start:end], all_counts[start:end] = part, times
+    return all_keys[:end], all_counts[:end]
 
 
 class BitMixer:
@@ -117,8 +168,8 @@ class BitMixer:
         return out
 
     def seen(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """``_seen`` for the contexts of each order. ``keys`` are in order and hold all there
-        are with the same last three bytes."""
+        """``_seen`` for the contexts of each order. ``keys`` hold all there are with
+        the same last three bytes, together and in order."""
         out = np.empty((ORDERS, 9, len(keys)), dtype=np.float32)
         for order in range(1, ORDERS + 1):
             part = keys >> np.uint64(8 * (ORDERS + 1 - order)) << np.uint64(8) | keys & np.uint64(0xFF)
@@ -186,80 +237,78 @@ class BitMixer:
         self.weights = self._best
 
 
-class WordPlaces(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self)
-        return place
-
-
 class Asked:
     """The distinct words and contexts of a group of texts, each dealt into one of ``parts``
-    parts, and how often those texts hold them that learning may read (``held`` is false)."""
+    parts, and how often those texts hold them that learning may read (``held`` is false).
+
+    Words go by a hash and contexts are ``scattered``. Both stay in the order of these
+    numbers, in which a part is one stretch, so nothing has to be copied to deal them."""
 
     def __init__(self, texts: pa.Table, parts: int):
-        held = texts.column("held_out").to_numpy()
-        places, found = WordPlaces(), []
-        for text in utf8(texts.column("text")):
-            found.append(np.fromiter(map(places.__getitem__, tokens(text)), np.int32))
-        # Every word of every text, as its place among the distinct ones, and whose it is.
-        self.words, self.owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in places), np.uint64, len(places))
+        self._parts, held = parts, texts.column("held_out").to_numpy()
+        self._count_words(texts.column("text"), held)
+        self._count_contexts(texts.column("text"), held)
+
+    def _count_words(self, texts: pa.ChunkedArray, held: np.ndarray) -> None:
+        found = [tokens(texts.slice(at, 200).combine_chunks()) for at in range(0, len(texts), 200)]
+        self.lengths = np.concatenate([pc.list_value_length(f) for f in found]).astype(np.int64)
+        numbered = pa.chunked_array([f.flatten() for f in found]).dictionary_encode()
         del found
-        learned = np.bincount(self.words[~held[self.owner]], minlength=len(places))
-        keys, counts, waiting = [], [], []
-
-        def count() -> None:
-            found = np.concatenate(waiting)
-            found.sort()
-            waiting.clear()
-            first = runs(found >> np.uint64(1))
-            keys.append(found[first] >> np.uint64(1))
-            counts.append(np.add.reduceat((found & np.uint64(1)).astype(np.uint32), first))
-
-        for found, owner in contexts_of(utf8(texts.column("text"))):
-            waiting.append(found << np.uint64(1) | ~held[owner])
-            if sum(map(len, waiting)) >= COUNTED_TOGETHER:
-                count()
-                if sum(map(len, keys[1:])) > max(len(keys[0]), 8 * COUNTED_TOGETHER):
-                    keys[:], counts[:] = ([a] for a in merged(keys, counts))
-        if waiting:
-            count()
-        self.contexts, times = merged(keys, counts)
-        del keys[:], counts[:]
-        # All contexts with the same last three bytes share a part.
-        spread = (self.contexts >> np.uint64(8 * (ORDERS - 2))) * _MIX >> np.uint64(32)
-        self._sides = []
-        for keys_, counts_, near in ((hashes, learned, hashes), (self.contexts, times, spread)):
-            part = (near % np.uint64(parts)).astype(np.min_scalar_type(parts))
-            order = np.argsort(part, kind="stable") if keys_ is self.contexts else np.lexsort((keys_, part))
-            self._sides.append((keys_[order], counts_[order], part[order], order))
+        # Every word of every text, as its place among the distinct ones.
+        distinct, self.words = numbered.chunk(0).dictionary, np.concatenate([c.indices for c in numbered.chunks])
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64, len(distinct))
+        self._order = np.argsort(hashes)
+        learned = np.bincount(self.words[np.repeat(~held, self.lengths)], minlength=len(distinct))
+        self._hashes, self._learned = hashes[self._order], learned[self._order].astype(np.uint32)
+        del distinct, numbered
+        pa.default_memory_pool().release_unused()
+
+    def _count_contexts(self, texts: pa.ChunkedArray, held: np.ndarray) -> None:
+        lists, waiting, size = [], [], 0
+        for found, owner in contexts_of(utf8(texts)):
+            waiting.append(scattered(found) << np.uint64(8) | ~held[owner])
+            size += len(found)
+            if size >= COUNTED_TOGETHER:
+                lists.append(tallied(waiting))
+                size = 0
+                if sum(map(len, lists[1:])) > max(len(lists[0]), 2 * COUNTED_TOGETHER):
+                    lists = [tallied(lists)]
+        lists += waiting
+        del waiting
+        self.contexts, times = totalled(lists)
+        self._times = times.astype(np.uint32)
 
     def rows(self) -> pa.Table:
         """A row for each part that words or contexts fell into."""
-        out = []
-        for spelled, (keys, counts, part, _) in enumerate(self._sides):
+        tables = []
+        for spelled, keys, counts, bits in ((False, self._hashes, self._learned, 64), (True, self.contexts, self._times, CONTEXT_BITS)):
+            part = ((keys >> np.uint64(bits - SPREAD_BITS)) * np.uint64(self._parts) >> np.uint64(SPREAD_BITS)).astype(np.int32)
             first = runs(part)
-            for start, end in zip(first, np.append(first[1:], len(part))):
-                out.append((bool(spelled), part[start], packed(keys[start:end]), packed(counts[start:end].astype(np.uint32)), counts[start:end].sum()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), (pa.bool_(), pa.int32(), pa.binary(), pa.binary(), pa.int64()))], names=["spelled", "part", "keys", "counts", "n"])
+            cuts = [slice(*ends) for ends in zip(first, np.append(first[1:], len(part)))]
+            tables.append(pa.table({
+                "spelled": pa.array([spelled] * len(cuts), pa.bool_()), "part": part[first],
+                "keys": pa.array((packed(keys[c]) for c in cuts), pa.binary(), size=len(cuts)),
+                "counts": pa.array((packed(counts[c]) for c in cuts), pa.binary(), size=len(cuts)),
+                "n": pa.array([int(counts[c].sum()) for c in cuts], pa.int64()),
+            }))
+        return pa.concat_tables(tables)
 
     def answered(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The answers to ``rows``, for the distinct words and for ``contexts``."""
-        answers, out = answers.sort_by("part"), []
-        for spelled, (*_, order) in enumerate(self._sides):
-            told = answers.filter(pc.equal(answers.column("spelled"), bool(spelled))).column("answers")
-            values = np.empty(len(order), dtype=np.uint16 if spelled else np.int64)
-            if len(order):
-                values[order] = np.concatenate([unpacked(t, values.dtype) for t in told.to_pylist()])
-            out.append(values)
-        return out[0], out[1] / -STEPS_A_NAT
+        answers = answers.sort_by("part")
+        told = answers.column("answers")
+        spelled = answers.column("spelled")
+        times, chances = np.empty(len(self._order), dtype=np.int64), np.empty(len(self.contexts), dtype=np.uint16)
+        times[self._order] = np.concatenate([unpacked(t.as_py(), np.int64) for t in told.filter(pc.invert(spelled))])
+        np.concatenate([unpacked(t.as_py(), np.uint16) for t in told.filter(spelled)], out=chances)
+        return times, chances
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words of a text with A-Z in lower case, split at ASCII white space, and its end."""
-    return [*text.lower().split(), b""]
+def tokens(texts: pa.StringArray) -> pa.ListArray:
+    """The words of each text with A-Z in lower case, split at ASCII white space, and its
+    end, an empty word; null counts as empty."""
+    words = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    return pc.ascii_split_whitespace(pc.binary_join_element_wise(words, pc.if_else(pc.equal(words, ""), "", " "), ""))
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -317,6 +366,7 @@ def _train(asked: DataFrame) -> BitMixer:
 
     def merge(rows: pa.Table) -> pa.Table:
         keys, counts = merged(*_asked(rows))
+        keys = gathered(keys)
         parts = list(_slices(keys))
         return pa.table({"keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()), "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary())})
 
@@ -384,7 +434,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
             distinct = int((values > 0).sum())
             if spelled:
                 own = BitMixer(*model.value)
-                chances = [own.log_probability(known[p], values[p]) for p in _slices(known)]
+                chances = [own.log_probability(gathered(known[p]), values[p]) for p in _slices(known)]
                 values, distinct = np.minimum(np.rint(np.concatenate(chances) * -STEPS_A_NAT), 65_535).astype(np.uint16), 0
             told = [packed(values[np.searchsorted(known, k)]) for k in keys]
             return pa.table({"spelled": rows.column("spelled"), "part": rows.column("part"), "group": rows.column("group"),
@@ -402,16 +452,15 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
         sums = np.zeros(len(texts_))
         for found, owner in contexts_of(utf8(texts_.column("text"))):
             start = owner[0]
-            found = np.sort(found << np.uint64(8) | (owner - start).astype(np.uint64))
+            found = np.sort(scattered(found) << np.uint64(8) | (owner - start).astype(np.uint64))
             first = runs(found >> np.uint64(8))
-            chance = chances[np.searchsorted(asked_.contexts, found[first] >> np.uint64(8))]
-            of_text = np.bincount((found & np.uint64(0xFF)).astype(np.int64), np.repeat(chance, np.diff(np.append(first, len(found)))))
+            chance = chances[np.searchsorted(asked_.contexts, found[first] >> np.uint64(8))] / -STEPS_A_NAT
+            of_text = np.bincount(found.astype(np.uint8), np.repeat(chance, np.diff(np.append(first, len(found)))))
             sums[start : start + len(of_text)] += of_text
-        n_tokens, n_known, base = (
-            np.bincount(asked_.owner, w[asked_.words], len(texts_)) for w in (np.ones(len(times)), times > 0, np.log10(times + 0.5) - floor)
-        )
+        owner = np.repeat(np.arange(len(texts_)), asked_.lengths)
+        n_known, base = (np.bincount(owner, w[asked_.words], len(texts_)) for w in (times > 0, np.log10(times + 0.5) - floor))
         n_bytes = np.array([len(text) for text in utf8(texts_.column("text"))])
-        columns = [n_tokens.astype(np.int64), n_known.astype(np.int64), base, sums / math.log(10), -sums / math.log(2) / (n_bytes + 1)]
+        columns = [asked_.lengths, n_known.astype(np.int64), base, sums / math.log(10), -sums / math.log(2) / (n_bytes + 1)]
         names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"]
         return pa.table([texts_.column("doc_id"), texts_.column("held_out"), *map(pa.array, columns)], names=names)
 

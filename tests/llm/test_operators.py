@@ -5,10 +5,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from eventlens.llm import embeddings, exact, licences, packing, personal, pieces, quality, scoring, sharding, simhash
@@ -441,6 +444,38 @@ def test_contexts_reach_over_the_blocks_of_a_text(monkeypatch):
     assert found == expected
 
 
+def _group(texts_, held=False):
+    return pa.table({"text": pa.array(texts_, pa.string()), "held_out": [held] * len(texts_)})
+
+
+def test_a_group_of_texts_is_counted_in_little_memory():
+    """Counting may take a few times the size of the texts, not dozens of bytes for each one."""
+    rng = random.Random(5)
+    # Made-up words, most of them used once.
+    texts_ = _group([" ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(400)) for _ in range(1000)])
+    tracemalloc.start()
+    try:
+        scoring.Asked(texts_, 16)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * texts_.nbytes
+
+
+def test_contexts_are_counted_alike_in_any_number_of_steps(monkeypatch):
+    texts_ = ["a b  A\tb " * 300, "", None, "é漢字 b", " a b"]
+    expected = Counter(key for keys, _ in scoring.contexts_of((t or "").encode() for t in texts_) for key in keys.tolist())
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 50)
+    for together in (100, 1 << 20):
+        monkeypatch.setattr(scoring, "COUNTED_TOGETHER", together)
+        asked = scoring.Asked(_group(texts_), 5)
+        rows = asked.rows().filter(pc.field("spelled"))
+        keys = np.concatenate([scoring.unpacked(k, np.uint64) for k in rows["keys"].to_pylist()])
+        counts = np.concatenate([scoring.unpacked(c, np.uint32) for c in rows["counts"].to_pylist()])
+        assert len(keys) == len(expected) and dict(zip(scoring.gathered(keys).tolist(), counts.tolist())) == expected
+        assert max(counts) > 255 and asked.lengths.tolist() == [len((t or "").split()) + 1 for t in texts_]
+
+
 def test_long_runs_of_spaces_have_pieces_in_linear_time():
     import sentencepiece
 
